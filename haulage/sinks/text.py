@@ -240,3 +240,24 @@ def typed_from_text(text: Column, data_type: str, *, date_preset: str = "export_
     if t.startswith(("varchar", "char", "string")):
         return v
     return v.cast(T._parse_datatype_string(t))
+
+
+def load_export(spark: SparkSession, path: str) -> DataFrame:
+    """Rebuild the typed rows of an export from its files and manifest alone.
+
+    The CSV reader splits on the recorded separator with quoting disabled and
+    drops the header line at the top of every file; empty fields are NULL and
+    each column is converted back to the type the manifest records.
+    """
+    m = read_manifest(spark, path)
+    names = [c["name"] for c in m["columns"]]
+    reader = (spark.read.schema(", ".join(f"`{n}` string" for n in names))
+              .option("sep", m["separator"]).option("header", bool(m["header"]))
+              .option("quote", "\u0000").option("escape", "\u0001").option("lineSep", "\n")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("mode", "FAILFAST").option("enforceSchema", True))
+    raw = reader.csv(path)
+    return raw.select(*[typed_from_text(F.col(f"`{c['name']}`"), c["data_type"],
+                                        date_preset=m.get("date_preset", "export_date"),
+                                        ts_preset=m.get("timestamp_preset", "export_ts")).alias(c["name"])
+                        for c in m["columns"]])

@@ -82,7 +82,7 @@ def classify(df: DataFrame, layout: Sequence[Field], *, n_fields: str = "n_field
 
 
 def load_classified(classified: DataFrame, layout: Sequence[Field], target: str, reject_table: str, *,
-                    budget: int | None = 10, reject_columns: Sequence[str] = ()) -> LoadReport:
+                    budget: int | None = 10) -> LoadReport:
     """Load good rows into ``target`` and rejects into ``reject_table`` under an error budget.
 
     The classified rows are staged once (one pass over the input, counted
@@ -107,9 +107,10 @@ def load_classified(classified: DataFrame, layout: Sequence[Field], target: str,
         staged.where(ok).select(
             *[F.col(c) if c in names else F.lit(None).alias(c) for c in target_cols]).write.insertInto(target)
         if reject_table:
-            rcols = [f.name for f in spark.table(reject_table).schema.fields]
+            rfields = spark.table(reject_table).schema.fields
             staged.where(~ok).select(
-                *[F.col(c).cast("string") if c in staged.columns else F.lit(None).alias(c) for c in rcols]) \
+                *[F.col(f.name).cast(f.dataType) if f.name in staged.columns
+                  else F.lit(None).cast(f.dataType).alias(f.name) for f in rfields]) \
                 .write.insertInto(reject_table)
     finally:
         remove_own_path(spark, path)

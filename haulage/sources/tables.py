@@ -156,3 +156,10 @@ def scan_recent_partitions(df: DataFrame, column: str, spec: str, as_of: date,
     750 entries, so it is an ``IN`` list that prunes partitions at the scan.
     """
     return df.where(F.col(column).isin(day_labels(spec, as_of, label_format)))
+
+
+def recent_predicate(column: str, as_of, days: int, *, truncate: bool = True) -> str:
+    """SQL text ``column > trunc(as_of) - days`` (or without truncation), as_of a parameter."""
+    at = f"timestamp_ntz'{as_of.isoformat(sep=' ')}'"
+    base = f"cast(date_trunc('DAY', {at}) as timestamp_ntz)" if truncate else at
+    return f"{column} > {base} - INTERVAL {int(days)} DAYS"

@@ -35,7 +35,20 @@ def _ranged(df: DataFrame, order: Sequence[str | Column], num_partitions: int |
 
 
 def _offsets(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Exclusive prefix sums of per-partition totals, one row per partition (and group)."""
+    """Exclusive prefix sums of per-partition totals, one row per partition (and group).
+
+    Without groups the table has one row per partition, so it is summed on the
+    driver (a bounded list); with groups the prefix sums run per group.
+    """
+    if not by:
+        rows = sorted((r[_PID], r[value]) for r in counts.select(_PID, value).collect())
+        running, out = 0, []
+        for pid, total in rows:
+            out.append((pid, running))
+            running += total or 0
+        vtype = counts.schema[value].dataType
+        schema = T.StructType([T.StructField(_PID, T.IntegerType()), T.StructField("_hl_offset", vtype)])
+        return counts.sparkSession.createDataFrame(out, schema)
     w = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn("_hl_offset", F.coalesce(F.sum(value).over(w), F.lit(0)))
 

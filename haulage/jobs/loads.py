@@ -126,3 +126,20 @@ select coalesce(s.column_name, t.column_name) as column_name, s.source_type, t.t
   case when s.source_type is null then 'target_only' when t.target_type is null then 'source_only'
        when s.source_type = t.target_type then 'same' else 'type_differs' end as status
 from s full join t on s.column_name = t.column_name"""
+
+
+def _landing_typed_sql() -> str:
+    from haulage.jobs.records import LANDING_FIELDS_SQL, landing_date_sql
+    v = {i: f"nullif(f[{i}], '')" for i in range(1, 8)}
+    return f"""with p as ({LANDING_FIELDS_SQL}),
+t as (select *, {landing_date_sql(v[2])} as dt, try_cast({v[4]} as decimal(20,2)) as amt,
+  try_cast({v[5]} as double) as rate from p)
+select {v[1]} as trade_ref, dt as trade_dt, {v[3]} as buy_curr, amt as buy_amt, rate as deal_rate,
+  {v[6]} as trader_cd, {v[7]} as note
+from t where len(f) <= 7 and coalesce(length({v[1]}), 0) <= 16 and coalesce(length({v[3]}), 0) <= 3
+  and coalesce(length({v[6]}), 0) <= 8 and coalesce(length({v[7]}), 0) <= 2000
+  and not ({v[4]} is not null and amt is null) and not ({v[5]} is not null and rate is null)
+  and not ({v[2]} is not null and dt is null)"""
+
+
+LOAD_DELIMITED_WITH_REJECTS_SQL = _landing_typed_sql()

@@ -227,3 +227,15 @@ def filter_like(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FILTER_LIKE_SQL = "select account_id, acct_nam from accounts where acct_nam like '%Capital%'"
+
+
+def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """trade_volume's columns: name, 1-based position, SQL type and nullability."""
+    from haulage.operators.align import describe_columns as describe
+    return describe(spark, src.read_table(spark, tables_dir, "trade_volume"))
+
+
+DESCRIBE_COLUMNS_SQL = """select column_name, (row_number() over ())::int as ordinal,
+case column_type when 'VARCHAR' then 'string' when 'BIGINT' then 'bigint' when 'DATE' then 'date'
+  when 'TIMESTAMP' then 'timestamp_ntz' when 'INTEGER' then 'int' else lower(replace(column_type, ' ', '')) end
+  as data_type, "null" = 'YES' as nullable from (describe trade_volume)"""

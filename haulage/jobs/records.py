@@ -147,3 +147,36 @@ def numeric_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NUMERIC_BUCKET_SQL = """select oid, oid // 72 as page, trunc(buy_amt / 1000)::bigint * 1000 as amt_bucket,
 trunc(deal_rate * 10000)::bigint as rate_bp from fx_trades"""
+
+
+def landing_date_sql(raw: str) -> str:
+    """DuckDB statement of ``parse_date_text`` (pivot 50) for comparison queries."""
+    abbr = "[" + ", ".join(f"'{m}'" for m in fmt.MONTH_ABBREVIATIONS) + "]"
+    full = "[" + ", ".join(f"'{m}'" for m in fmt.MONTH_NAMES) + "]"
+    named = r"^(\d{1,2})([- ])([A-Za-z]+)([- ])(\d{2}|\d{4})$"
+    iso = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({raw}, '{named}', {i})"
+
+    a = f"coalesce(list_position({abbr}, upper({g(3)})), 0)"
+    f = f"coalesce(list_position({full}, upper({g(3)})), 0)"
+    four = f"length({g(5)}) = 4"
+    month = (f"case when {g(2)} = '-' and {g(4)} = '-' then (case when {a} > 0 then {a} "
+             f"when {four} and {f} > 0 then {f} end) "
+             f"when {g(2)} = ' ' and {g(4)} = ' ' and {four} and {a} > 0 then {a} end")
+    year = (f"case when {four} then try_cast({g(5)} as int) when try_cast({g(5)} as int) < 50 "
+            f"then 2000 + try_cast({g(5)} as int) else 1900 + try_cast({g(5)} as int) end")
+    named_date = (f"case when regexp_full_match({raw}, '{named[1:-1]}') and ({month}) is not null then "
+                  f"try_cast(printf('%04d-%02d-%02d', {year}, {month}, try_cast({g(1)} as int)) as date) end")
+    iso_date = (f"case when regexp_full_match({raw}, '{iso[1:-1]}') then try_cast(printf('%04d-%02d-%02d', "
+                f"try_cast(regexp_extract({raw}, '{iso}', 1) as int), try_cast(regexp_extract({raw}, '{iso}', 2) as int), "
+                f"try_cast(regexp_extract({raw}, '{iso}', 3) as int)) as date) end")
+    return f"coalesce({named_date}, {iso_date})"
+
+
+LANDING_FIELDS_SQL = """select line_id, file_name, line_no, string_split(regexp_replace(line, '~$', ''), '#|') as f
+from landing_lines where file_name like '%.dat' and line_no <> 1 and length(regexp_replace(line, '~$', '')) > 0"""
+
+PARSE_DATES_SQL = f"""with p as ({LANDING_FIELDS_SQL})
+select line_id, f[2] as raw_dt, {landing_date_sql('f[2]')} as trade_dt from p where len(f) >= 2"""

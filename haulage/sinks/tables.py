@@ -393,22 +393,20 @@ def copy_tables(spark: SparkSession, names: Sequence[str], source: Callable[[str
     return result
 
 
-def sharded_source(df: DataFrame, key: str, ranges: Sequence[tuple[int, object, object]]) -> DataFrame:
-    """Union of one range-filtered read per shard, tagged with its shard number.
+def shard_of(key: str, ranges: Sequence[tuple[int, object, object]]) -> "F.Column":
+    """The shard number of each row's key: a bounded CASE over at most a few dozen ranges."""
+    expr = None
+    for shard_no, low, high in ranges:
+        cond = F.col(key).isNull() if shard_no == 0 else F.col(key).between(F.lit(low), F.lit(high))
+        expr = F.when(cond, F.lit(shard_no)) if expr is None else expr.when(cond, F.lit(shard_no))
+    return expr
 
-    Each shard's filter is pushed into the scan (or becomes a JDBC predicate),
-    and all shards are read side by side within one Spark job.
-    """
-    parts = []
+
+def shard_predicates(key: str, ranges: Sequence[tuple[int, object, object]]) -> list[str]:
+    """One SQL predicate per shard, e.g. for a parallel JDBC read (one query per shard)."""
+    out = []
     for shard_no, low, high in ranges:
-        if shard_no == 0:
-            cond = F.col(key).isNull()
-        else:
-            cond = (F.col(key) >= F.lit(low)) & (F.col(key) <= F.lit(high))
-        parts.append(df.where(cond).withColumn("_hl_shard", F.lit(shard_no)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out.append(f"{key} IS NULL" if shard_no == 0 else f"{key} >= {low!r} AND {key} <= {high!r}")
     return out
 
 
@@ -416,13 +414,18 @@ def copy_sharded(df: DataFrame, target: str, *, key: str, ranges: Sequence[tuple
                  max_shards: int = 20, align: str = "by_name") -> LoadReport:
     """Copy a table as concurrent key-range shards with the result of a plain copy.
 
-    Any failed shard fails the whole write, so the job never reports success
-    for a partial copy.  The report holds the rows written per shard.
+    The table is read once: each row is tagged with its shard by a range
+    lookup and all shards are written side by side in one Spark job (a file
+    source is split by Spark anyway; for a JDBC source read it with
+    ``shard_predicates`` so each shard is its own query).  Any failed shard
+    fails the whole write, so the job never reports success for a partial
+    copy.  The report holds the rows written per shard, counted during the
+    write.
     """
     if len([r for r in ranges if r[0] != 0]) > max_shards:
         raise LoadError(f"at most {max_shards} shards are allowed")
     spark = df.sparkSession
-    tagged = sharded_source(df, key, ranges)
+    tagged = df.withColumn("_hl_shard", shard_of(key, ranges))
     obs = Observation(f"shards_{uuid.uuid4().hex[:8]}")
     counted = tagged.observe(obs, *[F.sum(F.when(F.col("_hl_shard") == s, 1).otherwise(0)).alias(f"s{s}")
                                     for s, _, _ in ranges])

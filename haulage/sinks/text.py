@@ -193,7 +193,8 @@ def export_numbered(df: DataFrame, path: str, key: str, columns: Sequence[str],
     line = guard_fields(encode_record(fields, separator),
                         [(c, f) for c, f in zip(columns, fields[1:])], separator)
     obs = Observation(f"numbered_{uuid.uuid4().hex[:8]}")
-    lines = numbered.orderBy("_hl_rn").select(line.alias("value")).observe(obs, F.count(F.lit(1)).alias("rows"))
+    # The numbering range-partitions by key, so part files are already in key order.
+    lines = numbered.select(line.alias("value")).observe(obs, F.count(F.lit(1)).alias("rows"))
     write_lines(lines, path, mode=mode)
     return ExportReport(path, int(obs.get["rows"] or 0), [(c, declared_type(df.schema[c])) for c in columns],
                         separator, False)

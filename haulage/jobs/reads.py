@@ -239,3 +239,23 @@ DESCRIBE_COLUMNS_SQL = """select column_name, (row_number() over ())::int as ord
 case column_type when 'VARCHAR' then 'string' when 'BIGINT' then 'bigint' when 'DATE' then 'date'
   when 'TIMESTAMP' then 'timestamp_ntz' when 'INTEGER' then 'int' else lower(replace(column_type, ' ', '')) end
   as data_type, "null" = 'YES' as nullable from (describe trade_volume)"""
+
+
+def record_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-width layout of fails_history: widths, positions and the record width."""
+    from haulage.operators.layout import record_layout as layout
+    return layout(spark, src.read_table(spark, tables_dir, "fails_history"))
+
+
+RECORD_LAYOUT_SQL = """with m as (select max(length(src_sys)) as src_sys, max(length(part_name)) as part_name,
+  max(length(subpart_name)) as subpart_name, max(length(trade_ref)) as trade_ref, max(length(ccy)) as ccy,
+  max(length(reason)) as reason from fails_history),
+w as (select * from (values
+  (1, 'fail_id', 'bigint', 32), (2, 'cob_date', 'date', 28), (3, 'src_sys', 'string', (select src_sys from m)),
+  (4, 'part_name', 'string', (select part_name from m)), (5, 'subpart_name', 'string', (select subpart_name from m)),
+  (6, 'trade_ref', 'string', (select trade_ref from m)), (7, 'ccy', 'string', (select ccy from m)),
+  (8, 'fail_amt', 'decimal(20,2)', 32), (9, 'age_days', 'int', 32), (10, 'reason', 'string', (select reason from m)),
+  (11, 'crtd_ts', 'timestamp_ntz', 28)) v(pos, column_name, data_type, width))
+select column_name, data_type, width::int as width,
+  (sum(width) over (order by pos) - width + 1)::int as start_pos, (sum(width) over (order by pos))::int as end_pos,
+  (sum(width) over ())::int as record_width from w"""

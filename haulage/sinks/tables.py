@@ -53,6 +53,14 @@ def sql_literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def resolve_target(source: str, *, to_schema: str | None = None, to_table: str | None = None) -> str:
+    """Target name of a copy: the source's own schema and table unless overridden."""
+    schema, _, table = source.rpartition(".")
+    schema = to_schema if to_schema is not None else schema
+    table = to_table if to_table is not None else table
+    return f"{schema}.{table}" if schema else table
+
+
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
@@ -96,13 +104,26 @@ def _staged(spark: SparkSession, path: str, target: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
+def for_partitioned_write(df: DataFrame, spark: SparkSession, target: str) -> DataFrame:
+    """Group rows by the target's partition columns before a write.
+
+    Without it every task writes one file into every partition it touches.
+    The rebalance hint lets adaptive execution split a hot partition over
+    several tasks and merge small ones, so file counts stay proportional to
+    the data, not to tasks x partitions.
+    """
+    parts = partition_columns(spark, target)
+    return df.hint("rebalance", *parts) if parts else df
+
+
 def _publish(spark: SparkSession, path: str, target: str, *, overwrite: bool, dynamic: bool) -> None:
     # insertInto reads the overwrite mode from the session, not from write options.
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic" if dynamic else "static")
     try:
-        _staged(spark, path, target).write.insertInto(target, overwrite=overwrite)
+        for_partitioned_write(_staged(spark, path, target), spark, target).write \
+            .insertInto(target, overwrite=overwrite)
     finally:
         spark.conf.set(key, before)
 
@@ -117,7 +138,8 @@ def append(df: DataFrame, target: str, *, align: str = "by_name") -> LoadReport:
     spark = df.sparkSession
     aligned, alignment = align_to(df, spark, target, align)
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
-    aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(target)
+    for_partitioned_write(aligned.observe(obs, F.count(F.lit(1)).alias("rows")), spark, target) \
+        .write.insertInto(target)
     return LoadReport(target, int(obs.get["rows"]), dropped_columns=alignment.dropped)
 
 

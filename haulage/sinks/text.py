@@ -81,6 +81,10 @@ def write_lines(lines: DataFrame, path: str, *, mode: str = "errorifexists",
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:
+        # One set of files per partition value, rebalanced so a hot value spans tasks.
+        writer = lines.hint("rebalance", *partition_by).write.mode(mode).option("lineSep", "\n")
+        if compression:
+            writer = writer.option("compression", compression)
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
 

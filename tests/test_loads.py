@@ -125,7 +125,7 @@ def test_staged_append_drops_twin(spark, db):
     t = _target(spark, db)
     sink.staged_append(_source(spark), t)
     assert _ids(spark, t) == [1, 1, 2, 3, 4, 5, 6]
-    assert [x.name for x in spark.catalog.listTables(db)] == ["t"]
+    assert [x.name for x in spark.catalog.listTables(db) if not x.isTemporary] == ["t"]
 
 
 def test_copy_tables_collapses_names(spark, db):
@@ -144,3 +144,15 @@ def test_sharded_copy_equals_plain_copy(spark, db):
     report = sink.copy_sharded(df, f"{db}.s", key="k", ranges=ranges)
     assert sorted(tuple(r) for r in spark.table(f"{db}.s").collect()) == sorted(tuple(r) for r in df.collect())
     assert sorted(report.rows_per_shard.values()) == [12, 12, 12, 12, 13, 13, 13, 13]
+
+
+def test_resolve_target():
+    assert sink.resolve_target("src.trades") == "src.trades"
+    assert sink.resolve_target("src.trades", to_schema="dst") == "dst.trades"
+    assert sink.resolve_target("src.trades", to_table="t2") == "src.t2"
+
+
+def test_partitioned_writes_are_rebalanced(spark, db):
+    t = _target(spark, db)
+    plan = sink.for_partitioned_write(_source(spark), spark, t)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan

@@ -80,3 +80,10 @@ def test_no_single_partition_exchange(spark):
     df = spark.range(1000).withColumnRenamed("id", "k")
     plan = numbering.ntile(df, "k", 8)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_record_layout(spark):
+    from haulage.operators.layout import record_layout
+    df = spark.createDataFrame([("abc", 1, None), ("a", 2, None)], "s string, n int, d date")
+    rows = [tuple(r) for r in record_layout(spark, df).collect()]
+    assert rows == [("s", "string", 3, 1, 3, 63), ("n", "int", 32, 4, 35, 63), ("d", "date", 28, 36, 63, 63)]

@@ -2,7 +2,7 @@
 
 A window with no partition key (``row_number() OVER (ORDER BY k)``) runs in
 one task.  These operators instead range-partition on the order key, fix the
-partition boundaries once with a reliable checkpoint, number or sum rows
+partition boundaries once by writing the rows to the shared checkpoint folder, number or sum rows
 inside each partition, and add per-partition offsets computed from a table
 with one row per partition.  Every step is distributed; the only data that
 meets in one place is that per-partition table, whose size is bounded by the
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from haulage.workspace import materialize
+
 _PID = "_hl_pid"
 _MID = "_hl_mid"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -60,7 +62,7 @@ def with_row_number(df: DataFrame, order: Sequence[str | Column], name: str = "r
     The range-partitioned rows are checkpointed so the sampled boundaries used
     for counting are the same ones used for numbering.
     """
-    ranged = _ranged(df, order, num_partitions).checkpoint()
+    ranged = materialize(_ranged(df, order, num_partitions), "numbered")
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_hl_n"))
     offsets = _offsets(counts, "_hl_n").select(_PID, "_hl_offset")
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), _ROW_BITS)
@@ -83,7 +85,7 @@ def with_running_sum(df: DataFrame, order: Sequence[str], value: str, name: str,
     ranged = _ranged(df, [*by, *order], num_partitions)
     within = Window.partitionBy(_PID, *by).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0)
     vcol = F.coalesce(F.col(value), F.lit(0).cast(ranged.schema[value].dataType))
-    local = ranged.withColumn("_hl_local", F.sum(vcol).over(within)).checkpoint()
+    local = materialize(ranged.withColumn("_hl_local", F.sum(vcol).over(within)), "running")
     totals = local.groupBy(_PID, *by).agg(F.sum(vcol).alias("_hl_t"))
     offsets = _offsets(totals, "_hl_t", by).select(_PID, *by, "_hl_offset")
     # One row per (partition, group) slice: small, so AQE broadcasts it.

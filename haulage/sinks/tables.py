@@ -182,6 +182,22 @@ def load(df: DataFrame, target: str, mode: str = "APPEND", **kwargs) -> LoadRepo
     return fn(df, target, **kwargs)
 
 
+def stage_with_labels(df: DataFrame, label: str, column: str) -> tuple[str, int, list[str]]:
+    """Stage rows and, in the same pass, collect the distinct labels of ``column``.
+
+    The label set is an observed metric of the write, bounded by the number
+    of partitions, so no second pass over the data is needed to learn which
+    partitions the rows fall into.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"stage-{label}")
+    obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(column)).alias("labels")) \
+        .write.mode("errorifexists").parquet(path)
+    got = obs.get
+    return path, int(got["rows"]), sorted(got["labels"] or [])
+
+
 def replace_partitions(df: DataFrame, target: str, *, column: str, mask: str | None = None,
                        labels: Iterable[str] | None = None, source_column: str | None = None,
                        remap_to: str | None = None, truncate: bool = True, align: str = "by_name",
@@ -194,47 +210,51 @@ def replace_partitions(df: DataFrame, target: str, *, column: str, mask: str | N
     Selected partitions come from the request, not from the rows: a selected
     partition that receives no rows is truncated (unless ``only_nonempty``,
     which selects only labels the source has rows for).  A mask matching
-    nothing is an error and changes nothing.
+    nothing is an error and changes nothing.  The source is read once: the
+    matching rows are staged and their labels observed during that write.
     """
     spark = df.sparkSession
     source_column = source_column or column
     existing = [p[column] for p in list_partitions(spark, target)]
     if mask is not None:
+        rows_in = df.where(F.col(source_column).rlike(f"^(?:{mask})$"))
         match = full_match(mask)
-        src_labels = [r[0] for r in df.select(source_column).distinct()
-                      .where(F.col(source_column).rlike(f"^(?:{mask})$")).collect()]
-        chosen = sorted(set(src_labels) | {p for p in existing if match(p)})
+        requested = [p for p in existing if match(p)]
     else:
-        chosen = sorted(set(labels or []))
-    if not chosen:
-        raise LoadError(f"no partition of {target} or its source matches {mask!r}")
-    if remap_to is not None and len(chosen) != 1:
-        raise LoadError("a partition remap needs exactly one source partition")
-    rows_in = df.where(F.col(source_column).isin(chosen))
+        requested = sorted(set(labels or []))
+        if not requested:
+            raise LoadError("no partition labels given")
+        rows_in = df.where(F.col(source_column).isin(requested))
     if remap_to is not None:
         rows_in = rows_in.withColumn(source_column, F.lit(remap_to))
-        chosen_target = [remap_to]
-    else:
-        chosen_target = chosen
-    aligned, alignment = align_to(rows_in, spark, target, align)
     if not truncate:
         report = append(rows_in, target, align=align)
         report.partitions_replaced = []
         return report
-    path, rows = stage(aligned, "partitions")
+    aligned, alignment = align_to(rows_in, spark, target, align)
+    path, rows, present = stage_with_labels(aligned, "partitions", column)
     try:
-        staged = _staged(spark, path, target)
+        if mask is not None and not present and not requested:
+            raise LoadError(f"no partition of {target} or its source matches {mask!r}")
+        if remap_to is not None:
+            chosen = [remap_to]
+        elif mask is not None:
+            chosen = sorted(set(present) | set(requested))
+        else:
+            chosen = requested
+        stray = sorted(set(present) - set(chosen))
+        if stray:
+            raise LoadError(f"staged rows fall outside the selected partitions: {stray[:5]}")
         if validate is not None:
-            validate(staged)
-        present = {r[0] for r in staged.select(column).distinct().collect()}
+            validate(_staged(spark, path, target))
         if rows:
             _publish(spark, path, target, overwrite=True, dynamic=True)
         replaced = sorted(present)
         if not only_nonempty:
-            for label in chosen_target:
+            for label in chosen:
                 if label not in present and label in existing:
                     _truncate_partition(spark, target, {column: label})
-            replaced = sorted(set(chosen_target))
+            replaced = sorted(set(chosen))
     finally:
         remove_own_path(spark, path)
     return LoadReport(target, rows, dropped_columns=alignment.dropped, partitions_replaced=replaced)

@@ -86,3 +86,16 @@ def new_database(spark: SparkSession, label: str) -> str:
     location = f"{checkpoint_root(spark)}/haulage/db/{name}"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
+
+
+def materialize(df, label: str):
+    """Write a DataFrame under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    once (a checkpoint runs it a second time to write its files), and the
+    files live in the shared folder, so a lost executor costs nothing.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"mat-{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

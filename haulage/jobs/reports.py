@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.jobs.reads import HALF_MONTHS_2014
+from haulage.operators.numbering import page
 from haulage.plans.joins import bounded_broadcast
 from haulage.sinks.tables import create_from_query
 from haulage.sources.tables import read_table
@@ -154,9 +155,7 @@ TOP_K_SQL = """select oid, crtd_ts, buy_amt, rank from (
 def page_offset(spark: SparkSession, tables_dir: str, offset: int = 200, size: int = 100) -> DataFrame:
     """One page of fx_trades in oid order after skipping ``offset`` rows."""
     fx = read_table(spark, tables_dir, "fx_trades")
-    page = fx.select("oid", "trade_ref").orderBy("oid").offset(offset).limit(size)
-    # The page holds at most ``size`` rows; numbering it in one window is bounded.
-    return page.withColumn("pos", F.row_number().over(Window.orderBy("oid")) + F.lit(offset))
+    return page(fx.select("oid", "trade_ref"), "oid", offset, size)
 
 
 PAGE_OFFSET_SQL = """select oid, trade_ref, pos from (

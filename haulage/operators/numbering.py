@@ -179,3 +179,50 @@ def weight_groups(df: DataFrame, key: str, weight: Column, n: int) -> DataFrame:
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     """Bucket id (0..buckets-1) of a row's key; equal keys share a bucket."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+SMALL_LIMIT = 1_000_000
+
+
+def any_rows(df: DataFrame, n: int, *, small_limit: int = SMALL_LIMIT) -> DataFrame:
+    """Any ``n`` rows of a DataFrame (0 means all), without a single-task limit for large n.
+
+    Small limits use ``limit``.  A large one would pull up to n rows through
+    one task, so instead each row's position within its partition is kept,
+    the rows are written once to the shared folder, and rows are kept while
+    the per-partition offset plus their position stays within n.
+    """
+    if n <= 0:
+        return df
+    if n <= small_limit:
+        return df.limit(n)
+    tagged = materialize(df.withColumn(_PID, F.spark_partition_id())
+                         .withColumn(_MID, F.monotonically_increasing_id()), "any-rows")
+    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_hl_n"))
+    offsets = _offsets(counts, "_hl_n").select(_PID, "_hl_offset")
+    local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), _ROW_BITS)
+    # One row per partition: broadcasting it is bounded.
+    return (tagged.join(F.broadcast(offsets), _PID).where(F.col("_hl_offset") + local < n)
+            .drop(_PID, _MID, "_hl_offset"))
+
+
+def page(df: DataFrame, key: str, offset: int, size: int, *, small_limit: int = SMALL_LIMIT,
+         position: str = "pos") -> DataFrame:
+    """Rows ``offset + 1 .. offset + size`` in ``key`` order, with their 1-based position.
+
+    A shallow page is a top-k (each task keeps offset + size rows).  A deep
+    page numbers the rows without a single-task window and filters the
+    positions, so the work stays spread over the cluster.
+    """
+    if offset + size <= small_limit:
+        top = df.orderBy(F.col(key).asc_nulls_first()).offset(offset).limit(size)
+        # At most ``size`` rows remain, so numbering them in one window is bounded.
+        return top.withColumn(position, F.row_number().over(Window.orderBy(F.col(key).asc_nulls_first()))
+                              + F.lit(offset))
+    numbered = with_row_number(df, [key], position)
+    return numbered.where((F.col(position) > offset) & (F.col(position) <= offset + size))
+
+
+def page_after(df: DataFrame, key: str, last_key: object, size: int) -> DataFrame:
+    """The next ``size`` rows after ``last_key`` in key order (keyset paging for deep pages)."""
+    return df.where(F.col(key) > F.lit(last_key)).orderBy(key).limit(size)

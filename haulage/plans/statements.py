@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.sinks.tables import _publish, partition_columns
+from haulage.sinks.tables import _publish
 from haulage.workspace import remove_own_path, scratch_path
 
 _DELETE = re.compile(r"^\s*delete\s+from\s+([\w.`]+)(?:\s+where\s+(.+))?$", re.I | re.S)
@@ -129,5 +129,3 @@ def run_statements(spark: SparkSession, statements: Sequence[str]) -> DataFrame:
             break
     return spark.createDataFrame(rows, "stmt_no int, status string, num_rows bigint")
 
-
-__all__ = ["delete_rows", "update_rows", "run_statement", "run_statements", "partition_columns"]

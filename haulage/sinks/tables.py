@@ -19,13 +19,14 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.operators.align import Alignment, align_by_name, align_simple_types, align_strict
+from haulage.operators.align import Alignment, align_by_name, align_simple_types, align_strict, declared_type
 from haulage.workspace import remove_own_path, scratch_path
 
 Validator = Callable[[DataFrame], None]
@@ -392,7 +393,6 @@ def clone_table(spark: SparkSession, source: str, target: str, *, drop_first: bo
         spark.sql(f"DROP TABLE IF EXISTS {target}")
     spark.sql(f"CREATE TABLE {target} LIKE {source}")
     parts = set(partition_columns(spark, target))
-    from haulage.operators.align import declared_type
     rows = [(f.name, i + 1, declared_type(f), f.name in parts)
             for i, f in enumerate(spark.table(target).schema.fields)]
     return spark.createDataFrame(rows, "column_name string, ordinal int, data_type string, is_partition boolean")
@@ -410,25 +410,30 @@ def create_from_query(df: DataFrame, target: str) -> LoadReport:
 
 def copy_tables(spark: SparkSession, names: Sequence[str], source: Callable[[str], DataFrame],
                 target: Callable[[str], str], *, mode: str = "TRUNCATE",
-                raise_on_failure: bool = True) -> DataFrame:
+                raise_on_failure: bool = True, parallelism: int = 1) -> DataFrame:
     """Copy a list of tables with the same options; repeated names collapse.
 
     Returns one report row per distinct name (lower case): table_name,
-    rows_written, status.  A failed table keeps its old target; with
-    ``raise_on_failure`` the job then fails after the report is built.
+    rows_written, status.  With ``parallelism`` > 1 the loads are submitted
+    as concurrent Spark jobs that share the cluster.  A failed table keeps
+    its old target; with ``raise_on_failure`` the job then fails after the
+    report is built.
     """
     seen: list[str] = []
     for n in names:
         if n.lower() not in seen:
             seen.append(n.lower())
-    rows, failures = [], []
-    for name in seen:
+
+    def one(name: str):
         try:
-            report = load(source(name), target(name), mode)
-            rows.append((name, report.rows_written, "OK"))
+            return (name, load(source(name), target(name), mode).rows_written, "OK"), None
         except Exception as exc:
-            rows.append((name, None, "FAILED"))
-            failures.append((name, exc))
+            return (name, None, "FAILED"), exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, seen))
+    rows = [r for r, _ in results]
+    failures = [(r[0], e) for r, e in results if e is not None]
     result = spark.createDataFrame(rows, "table_name string, rows_written bigint, status string")
     if failures and raise_on_failure:
         raise LoadError(f"copy failed for {[n for n, _ in failures]}") from failures[0][1]

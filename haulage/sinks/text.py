@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulage.functions.formats import encode_record, guard_fields, render_text
+from haulage.functions.formats import DATE_PRESETS, encode_record, guard_fields, render_text
 from haulage.operators.align import declared_type
-from haulage.operators.numbering import with_row_number
+from haulage.operators.numbering import any_rows, with_row_number
 from haulage.workspace import path_exists, read_small_text, write_small_text
 
 MANIFEST = "_manifest.json"
@@ -107,7 +107,7 @@ def export_delimited(df: DataFrame, path: str, *, separator: str = "|", header:
     spark = df.sparkSession
     data_cols = [c for c in df.columns if c not in partition_by]
     appending = mode == "append" and path_exists(spark, path)
-    out = df.limit(limit) if limit else df
+    out = any_rows(df, limit) if limit else df
     line = record_column(out, data_cols, separator, date_preset=date_preset, ts_preset=ts_preset)
     obs = Observation(f"export_{uuid.uuid4().hex[:8]}")
     lines = out.select(line.alias("value"), *[F.col(p) for p in partition_by])
@@ -234,7 +234,6 @@ def read_export_in_order(spark: SparkSession, path: str) -> DataFrame:
 def typed_from_text(text: Column, data_type: str, *, date_preset: str = "export_date",
                     ts_preset: str = "export_ts") -> Column:
     """Convert exported text back to its SQL type; an empty field is NULL."""
-    from haulage.functions.formats import DATE_PRESETS
     v = F.when(F.length(text) > 0, text)
     t = data_type.lower()
     if t == "date":

@@ -1,6 +1,5 @@
 import glob
 import gzip
-import os
 from datetime import date, datetime
 from decimal import Decimal
 

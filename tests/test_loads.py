@@ -132,7 +132,7 @@ def test_copy_tables_collapses_names(spark, db):
     for n in ["x", "y"]:
         spark.sql(f"CREATE TABLE {db}.{n} (id int) USING parquet")
     src = {"x": spark.range(3).select(F.col("id").cast("int")), "y": spark.range(5).select(F.col("id").cast("int"))}
-    report = sink.copy_tables(spark, ["x", "Y", "x"], lambda n: src[n], lambda n: f"{db}.{n}")
+    report = sink.copy_tables(spark, ["x", "Y", "x"], lambda n: src[n], lambda n: f"{db}.{n}", parallelism=2)
     assert sorted(tuple(r) for r in report.collect()) == [("x", 3, "OK"), ("y", 5, "OK")]
 
 

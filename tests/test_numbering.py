@@ -87,3 +87,12 @@ def test_record_layout(spark):
     df = spark.createDataFrame([("abc", 1, None), ("a", 2, None)], "s string, n int, d date")
     rows = [tuple(r) for r in record_layout(spark, df).collect()]
     assert rows == [("s", "string", 3, 1, 3, 63), ("n", "int", 32, 4, 35, 63), ("d", "date", 28, 36, 63, 63)]
+
+
+def test_deep_page_and_large_limit_paths(spark):
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    shallow = [tuple(r) for r in numbering.page(df, "k", 200, 5).collect()]
+    deep = [tuple(r) for r in numbering.page(df, "k", 200, 5, small_limit=10).orderBy("pos").collect()]
+    assert shallow == deep == [(200 + i, 201 + i) for i in range(5)]
+    assert numbering.any_rows(df, 333, small_limit=10).count() == 333
+    assert [r.k for r in numbering.page_after(df, "k", 990, 3).collect()] == [991, 992, 993]

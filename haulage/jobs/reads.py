@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.operators.align import describe_columns as describe
 from haulage.operators.layout import record_layout as layout
-from haulage.operators.numbering import hash_bucket
+from haulage.operators.numbering import hash_bucket, limit_per_label
 from haulage.sources import tables as src
 
 FAIL_COLUMNS = ["fail_id", "cob_date", "src_sys", "part_name", "subpart_name", "trade_ref", "ccy",
@@ -111,10 +111,7 @@ def limit_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """
     tv = src.read_table(spark, tables_dir, "trade_volume") \
         .select("trd_vol_sid", "cob_dt", "src_file_cd", "part_name")
-    if n <= 0:
-        return tv
-    w = Window.partitionBy("part_name").orderBy("trd_vol_sid", "cob_dt", "src_file_cd")
-    return tv.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    return limit_per_label(tv, "part_name", n, ["trd_vol_sid", "cob_dt", "src_file_cd"])
 
 
 def point_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -206,6 +206,24 @@ def any_rows(df: DataFrame, n: int, *, small_limit: int = SMALL_LIMIT) -> DataFr
             .drop(_PID, _MID, "_hl_offset"))
 
 
+def limit_per_label(df: DataFrame, label: str, n: int, order: Sequence[str]) -> DataFrame:
+    """Any ``n`` rows per label value (0 means all rows), for trial copies.
+
+    ``row_number() <= n`` over the label is planned with a partial group limit
+    before its shuffle, so each task sends at most n rows per label and a hot
+    label never reaches one task whole.
+    """
+    if n <= 0:
+        return df
+    w = Window.partitionBy(label).orderBy(*order)
+    return df.withColumn("_hl_rn", F.row_number().over(w)).where(F.col("_hl_rn") <= n).drop("_hl_rn")
+
+
+def rownum_below(n: int) -> int:
+    """Rows kept by a ``ROWNUM < n`` condition: n - 1 (never negative)."""
+    return max(n - 1, 0)
+
+
 def page(df: DataFrame, key: str, offset: int, size: int, *, small_limit: int = SMALL_LIMIT,
          position: str = "pos") -> DataFrame:
     """Rows ``offset + 1 .. offset + size`` in ``key`` order, with their 1-based position.

@@ -6,7 +6,7 @@ import time
 import traceback
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
 
@@ -61,6 +61,8 @@ class RunLog:
     spark: SparkSession
     table: str
     etlflow: str
+    deferred: bool = False
+    pending: list = field(default_factory=list)
 
     def ensure(self) -> None:
         if not self.spark.catalog.tableExists(self.table):
@@ -91,6 +93,19 @@ class RunLog:
         return record
 
     def append(self, records: list[dict]) -> None:
+        """Write log rows now, or keep them until ``flush`` when the log is deferred."""
+        if self.deferred:
+            self.pending.extend(records)
+            return
+        self._write(records)
+
+    def flush(self) -> None:
+        """Write the log rows a deferred log has kept back, in one insert."""
+        if self.pending:
+            self._write(self.pending)
+            self.pending = []
+
+    def _write(self, records: list[dict]) -> None:
         self.ensure()
         df = self.spark.createDataFrame([tuple(r[k] for k in
                                                ["etlflow", "worker", "num_rows", "status", "err_msg",

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.sinks.tables import _publish
+from haulage.sinks.tables import publish_staged
 from haulage.workspace import remove_own_path, scratch_path
 
 _DELETE = re.compile(r"^\s*delete\s+from\s+([\w.`]+)(?:\s+where\s+(.+))?$", re.I | re.S)
@@ -53,7 +53,7 @@ def _rewrite(spark: SparkSession, table: str, rows: DataFrame) -> None:
     path = scratch_path(spark, "rewrite")
     try:
         rows.write.parquet(path)
-        _publish(spark, path, table, overwrite=True, dynamic=False)
+        publish_staged(spark, path, table, overwrite=True, dynamic=False)
     finally:
         remove_own_path(spark, path)
 

@@ -117,7 +117,7 @@ def for_partitioned_write(df: DataFrame, spark: SparkSession, target: str) -> Da
     return df.hint("rebalance", *parts) if parts else df
 
 
-def _publish(spark: SparkSession, path: str, target: str, *, overwrite: bool, dynamic: bool) -> None:
+def publish_staged(spark: SparkSession, path: str, target: str, *, overwrite: bool, dynamic: bool) -> None:
     # insertInto reads the overwrite mode from the session, not from write options.
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
@@ -157,7 +157,7 @@ def replace(df: DataFrame, target: str, *, align: str = "by_name",
     try:
         if validate is not None:
             validate(_staged(spark, path, target))
-        _publish(spark, path, target, overwrite=True, dynamic=False)
+        publish_staged(spark, path, target, overwrite=True, dynamic=False)
     finally:
         remove_own_path(spark, path)
     return LoadReport(target, rows, dropped_columns=alignment.dropped)
@@ -249,7 +249,7 @@ def replace_partitions(df: DataFrame, target: str, *, column: str, mask: str | N
         if validate is not None:
             validate(_staged(spark, path, target))
         if rows:
-            _publish(spark, path, target, overwrite=True, dynamic=True)
+            publish_staged(spark, path, target, overwrite=True, dynamic=True)
         replaced = sorted(present)
         if not only_nonempty:
             for label in chosen:
@@ -284,7 +284,7 @@ def replace_subpartitions(df: DataFrame, target: str, *, column: str, sub_column
         if not present and not existing:
             raise LoadError(f"no subpartition matches {sub_mask!r}")
         if rows:
-            _publish(spark, path, target, overwrite=True, dynamic=True)
+            publish_staged(spark, path, target, overwrite=True, dynamic=True)
         for spec in existing:
             if (spec[column], spec[sub_column]) not in present:
                 _truncate_partition(spark, target, {column: spec[column], sub_column: spec[sub_column]})
@@ -319,11 +319,11 @@ def delete_and_reload(df: DataFrame, target: str, predicate: str, *, column: str
         if column is not None:
             staged_rows = spark.read.parquet(path).limit(1).count()
             if staged_rows:
-                _publish(spark, path, target, overwrite=True, dynamic=True)
+                publish_staged(spark, path, target, overwrite=True, dynamic=True)
             else:
                 _truncate_partition(spark, target, {column: label})
         else:
-            _publish(spark, path, target, overwrite=True, dynamic=False)
+            publish_staged(spark, path, target, overwrite=True, dynamic=False)
     finally:
         remove_own_path(spark, path)
     replaced = [label] if label is not None else []

@@ -96,3 +96,12 @@ def test_deep_page_and_large_limit_paths(spark):
     assert shallow == deep == [(200 + i, 201 + i) for i in range(5)]
     assert numbering.any_rows(df, 333, small_limit=10).count() == 333
     assert [r.k for r in numbering.page_after(df, "k", 990, 3).collect()] == [991, 992, 993]
+
+
+def test_limit_per_label_and_rownum(spark):
+    df = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1)], "g string, k int")
+    got = {r.g: r.n for r in numbering.limit_per_label(df, "g", 10, ["k"]).groupBy("g").count()
+           .withColumnRenamed("count", "n").collect()}
+    assert got == {"a": 10, "b": 1}
+    assert numbering.limit_per_label(df, "g", 0, ["k"]).count() == 51
+    assert numbering.rownum_below(101) == 100

@@ -35,3 +35,11 @@ def test_reconcile_flags_missing_target(spark):
                                       ("c", src, None)])
     assert sorted(tuple(r) for r in report.collect()) == [("a", 5, 5, True), ("b", 5, 4, False),
                                                          ("c", 5, None, False)]
+
+
+def test_deferred_run_log_writes_on_flush(spark, db):
+    log = RunLog(spark, f"{db}.dlog", "job", deferred=True)
+    log.run("ok", lambda counted: counted(spark.range(2)).write.format("noop").mode("overwrite").save())
+    assert not spark.catalog.tableExists(f"{db}.dlog")
+    log.flush()
+    assert spark.table(f"{db}.dlog").count() == 1

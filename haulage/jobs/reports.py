@@ -200,7 +200,9 @@ def volume_report_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     accounts = read_table(spark, tables_dir, "accounts").where(~F.col("mnemonic").isin("HOTMNEM01")) \
         .select("account_id", "mnemonic")
     with_acct = pre.join(accounts, pre.ctp_uid_grd == accounts.account_id, "left")
-    return with_acct.groupBy(*REPORT_GROUP).agg(*[F.sum(c).alias(f"{c}_sum") for c in REPORT_SUMS])
+    # Re-summing partial sums widens the type; the report keeps the single-sum types.
+    types = {c: pre.schema[c].dataType for c in REPORT_SUMS}
+    return with_acct.groupBy(*REPORT_GROUP).agg(*[F.sum(c).cast(types[c]).alias(f"{c}_sum") for c in REPORT_SUMS])
 
 
 def volume_report(spark: SparkSession, tables_dir: str) -> DataFrame:

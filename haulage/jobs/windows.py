@@ -35,11 +35,12 @@ def window_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     within = Window.partitionBy("src_sys", "fail_id").orderBy("fail_amt") \
         .rowsBetween(Window.unboundedPreceding, 0)
     rows = fh.withColumn("_w", F.sum(amt).over(within))
-    out_type = ranged.schema["run_range"].dataType
+    # A running sum of one sum per peer group keeps the type of a single sum.
+    out_type = groups.schema["_g"].dataType
     return (rows.join(ranged, ["src_sys", "fail_id"])
             .select("fail_id", "src_sys", "fail_amt",
                     (F.col("run_range") - F.col("_g") + F.col("_w")).cast(out_type).alias("run_rows"),
-                    "run_range"))
+                    F.col("run_range").cast(out_type).alias("run_range")))
 
 
 WINDOW_RUNNING_SUM_SQL = """select fail_id, src_sys, fail_amt,

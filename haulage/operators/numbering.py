@@ -235,8 +235,8 @@ def page(df: DataFrame, key: str, offset: int, size: int, *, small_limit: int =
     if offset + size <= small_limit:
         top = df.orderBy(F.col(key).asc_nulls_first()).offset(offset).limit(size)
         # At most ``size`` rows remain, so numbering them in one window is bounded.
-        return top.withColumn(position, F.row_number().over(Window.orderBy(F.col(key).asc_nulls_first()))
-                              + F.lit(offset))
+        return top.withColumn(position, (F.row_number().over(Window.orderBy(F.col(key).asc_nulls_first()))
+                                         + F.lit(offset)).cast("long"))
     numbered = with_row_number(df, [key], position)
     return numbered.where((F.col(position) > offset) & (F.col(position) <= offset + size))
 

@@ -277,10 +277,10 @@ def replace_subpartitions(df: DataFrame, target: str, *, column: str, sub_column
     existing = [p for p in list_partitions(spark, target) if match(p.get(sub_column))]
     rows_in = df.where(F.col(sub_column).rlike(f"^(?:{sub_mask})$"))
     aligned, alignment = align_to(rows_in, spark, target, align)
-    path, rows = stage(aligned, "subpartitions")
+    pair = F.concat_ws("\u0000", F.col(column), F.col(sub_column))
+    path, rows, pairs = stage_with_labels(aligned.withColumn("_hl_pair", pair), "subpartitions", "_hl_pair")
     try:
-        staged = _staged(spark, path, target)
-        present = {(r[0], r[1]) for r in staged.select(column, sub_column).distinct().collect()}
+        present = {tuple(p.split("\u0000", 1)) for p in pairs}
         if not present and not existing:
             raise LoadError(f"no subpartition matches {sub_mask!r}")
         if rows:
@@ -449,11 +449,16 @@ def shard_of(key: str, ranges: Sequence[tuple[int, object, object]]) -> "F.Colum
     return expr
 
 
-def shard_predicates(key: str, ranges: Sequence[tuple[int, object, object]]) -> list[str]:
-    """One SQL predicate per shard, e.g. for a parallel JDBC read (one query per shard)."""
+def shard_predicates(key: str, ranges: Sequence[tuple[int, object, object]], *, quote: str = '"') -> list[str]:
+    """One SQL predicate per shard, e.g. for a parallel JDBC read (one query per shard).
+
+    The key is quoted (``quote``, standard SQL double quotes by default) so a
+    database that folds unquoted names to upper case still finds it.
+    """
+    col = f"{quote}{key}{quote}"
     out = []
     for shard_no, low, high in ranges:
-        out.append(f"{key} IS NULL" if shard_no == 0 else f"{key} >= {low!r} AND {key} <= {high!r}")
+        out.append(f"{col} IS NULL" if shard_no == 0 else f"{col} >= {low!r} AND {col} <= {high!r}")
     return out
 
 

@@ -151,10 +151,13 @@ def parse_date_text(col: Column | str, pivot: int = 50) -> Column:
 def parse_timestamp_text(col: Column | str) -> Column:
     """Parse ``YYYY/MM/DD HH24:MI:SS[.FFFFFF]`` into TIMESTAMP_NTZ; bad text is NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    pattern = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-    return F.when(F.regexp_like(c, F.lit(pattern)),
-                  F.try_to_timestamp(F.translate(c, "/", "-"),
-                                     F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz"))
+    pattern = r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
+    day_ok = F.try_to_date(F.substring(c, 1, 10), "yyyy/MM/dd").isNotNull()
+    part = [F.regexp_extract(c, pattern, i).cast("int") for i in (4, 5, 6)]
+    time_ok = (part[0] < 24) & (part[1] < 60) & (part[2] < 60)
+    # Parsed without a time zone, so no wall-clock time shifts around daylight-saving changes.
+    return F.when(F.regexp_like(c, F.lit(pattern)) & day_ok & time_ok,
+                  F.to_timestamp_ntz(c, F.lit("yyyy/MM/dd HH:mm:ss[.SSSSSS]")))
 
 
 def parse_signed_integer(col: Column | str) -> Column:

@@ -101,7 +101,7 @@ def date_offset(spark: SparkSession, tables_dir: str,
                 as_of: datetime = datetime(2015, 6, 30, 14, 25)) -> DataFrame:
     """Creation times compared with as_of minus two days, truncated to midnight or not."""
     sr = read_table(spark, tables_dir, "security_ref")
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     trunc_cut = F.date_trunc("day", at).cast("timestamp_ntz") - F.expr("INTERVAL 2 DAYS")
     plain_cut = at - F.expr("INTERVAL 2 DAYS")
     return sr.select("sec_id", "crtd_ts", (F.col("crtd_ts") > trunc_cut).alias("after_trunc"),

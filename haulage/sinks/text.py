@@ -237,10 +237,11 @@ def typed_from_text(text: Column, data_type: str, *, date_preset: str = "export_
     v = F.when(F.length(text) > 0, text)
     t = data_type.lower()
     if t == "date":
-        return F.to_date(F.to_timestamp(v, DATE_PRESETS[date_preset]))
+        return F.to_date(F.to_timestamp_ntz(v, F.lit(DATE_PRESETS[date_preset])))
     if t.startswith("timestamp"):
-        ts = F.to_timestamp(v, DATE_PRESETS[ts_preset])
-        return ts.cast("timestamp_ntz") if t == "timestamp_ntz" else ts
+        if t == "timestamp_ntz":
+            return F.to_timestamp_ntz(v, F.lit(DATE_PRESETS[ts_preset]))
+        return F.to_timestamp(v, DATE_PRESETS[ts_preset])
     if t.startswith(("varchar", "char", "string")):
         return v
     return v.cast(T._parse_datatype_string(t))

@@ -7,6 +7,7 @@ Nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,15 +16,19 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: staging on a local disk would break as
-    soon as a second executor takes part.
+    On a cluster the setting is required: staging on one machine's disk would
+    break as soon as a second executor takes part.  A local-mode session (one
+    machine, e.g. a notebook or a test) without the setting gets a fresh
+    folder of its own, set as its checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; haulage stages data under it")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; haulage stages data under it")
+        root = tempfile.mkdtemp(prefix="haulage-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -209,3 +209,18 @@ def export_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXPORT_SORTED_SQL = "select row_number() over (order by sell_amt desc nulls last, oid) as line_no, " + \
     _sql_line([("oid", ""), ("trade_dt", "date"), ("buy_curr", ""), ("sell_amt", "")], "|") + \
     " as line from fx_trades"
+
+
+def export_quoted_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """documents exported as quoted CSV and read back: newlines, separators and long texts intact.
+
+    The unquoted record format refuses these texts (newlines, '|'), so
+    free text goes through quoted CSV, which has no line-length cap.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    path = scratch_path(spark, "export-csv")
+    text.export_quoted_csv(docs, path, separator="|")
+    return text.read_quoted_csv(spark, path, docs.schema, separator="|")
+
+
+EXPORT_QUOTED_CSV_SQL = "select * from documents"

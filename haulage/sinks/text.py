@@ -266,3 +266,39 @@ def load_export(spark: SparkSession, path: str) -> DataFrame:
                                         date_preset=m.get("date_preset", "export_date"),
                                         ts_preset=m.get("timestamp_preset", "export_ts")).alias(c["name"])
                         for c in m["columns"]])
+
+
+# Quoted CSV keeps any text: separators, quotes, newlines, blanks, empty strings.
+_CSV_NULL_SENTINEL = "\u0000null\u0000"
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                "lineSep": "\n", "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
+
+def export_quoted_csv(df: DataFrame, path: str, *, separator: str = ",", header: bool = True,
+                      mode: str = "errorifexists", compression: str | None = None) -> ExportReport:
+    """Export rows as quoted CSV, for text the unquoted format cannot carry.
+
+    Values holding the separator, quotes or newlines are quoted (quotes
+    doubled); an empty string is written as ``""`` and NULL as an empty field,
+    so the two stay distinct.  Dates and timestamps keep full precision.
+    """
+    obs = Observation(f"csv_{uuid.uuid4().hex[:8]}")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    for k, v in {**_CSV_OPTIONS, "sep": separator, "header": header, "emptyValue": '""', "nullValue": ""}.items():
+        writer = writer.option(k, v)
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.csv(path)
+    return ExportReport(path, int(obs.get["rows"] or 0), [(f.name, declared_type(f)) for f in df.schema.fields],
+                        separator, header)
+
+
+def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | str, *, separator: str = ",",
+                    header: bool = True) -> DataFrame:
+    """Read a quoted CSV export back exactly, given the schema it was written with."""
+    reader = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
+    for k, v in {**_CSV_OPTIONS, "sep": separator, "header": header, "emptyValue": "",
+                 "nullValue": _CSV_NULL_SENTINEL}.items():
+        reader = reader.option(k, v)
+    return reader.csv(path)

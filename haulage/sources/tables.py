@@ -163,3 +163,15 @@ def recent_predicate(column: str, as_of, days: int, *, truncate: bool = True) ->
     at = f"timestamp_ntz'{as_of.isoformat(sep=' ')}'"
     base = f"cast(date_trunc('DAY', {at}) as timestamp_ntz)" if truncate else at
     return f"{column} > {base} - INTERVAL {int(days)} DAYS"
+
+
+def scan_bucket(df: DataFrame, keys: Sequence[str], buckets: int, bucket: int) -> DataFrame:
+    """The rows whose key hashes to one of ``buckets`` buckets (disjoint, together complete).
+
+    Rows with equal keys always share a bucket, so a table can be copied or
+    checked bucket by bucket; reading all buckets at once is one scan tagged
+    with ``hash_bucket``.
+    """
+    if not 0 <= bucket < buckets:
+        raise ValueError(f"bucket must be in [0, {buckets})")
+    return df.where(F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)) == bucket)

@@ -102,3 +102,20 @@ def test_numbered_export(spark):
     path = scratch_path(spark, "num")
     text.export_numbered(df, path, "k", ["k", "s"])
     assert sorted(r.value for r in spark.read.text(path).collect()) == ["1|1|r1", "2|3|r3", "3|5|r5", "4|9|r9"]
+
+
+def test_quoted_csv_round_trip(spark):
+    # Made-up text with newlines, quotes, separators, blanks and an empty string.
+    rows = ROWS + [(5, 'line1\nline2 "q", |', Decimal("1.00"), date(2020, 1, 1), datetime(2020, 1, 1)),
+                   (6, "", Decimal("2.00"), None, None), (7, "x" * 40000, None, None, None)]
+    df = spark.createDataFrame(rows, DDL).repartition(3)
+    path = scratch_path(spark, "csv")
+    assert text.export_quoted_csv(df, path, separator="|").rows_written == len(rows)
+    back = text.read_quoted_csv(spark, path, df.schema, separator="|")
+    assert sorted(back.collect()) == sorted(spark.createDataFrame(rows, DDL).collect())
+
+
+def test_unquoted_export_refuses_documents_text(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(Exception):
+        text.export_delimited(docs.select("doc_id", "text"), scratch_path(spark, "docs"), separator="|")

@@ -40,3 +40,12 @@ def test_partition_and_subpartition_together_is_an_error(spark):
     df = spark.createDataFrame([("a", "a_1")], "p string, s string")
     with pytest.raises(ValueError):
         src.scan_subpartition(df, "s", "a_1", partition="a")
+
+
+def test_bucket_scans_are_disjoint_and_complete(spark):
+    from haulage.operators.numbering import hash_bucket
+    df = spark.createDataFrame([(i % 37, f"k{i % 5}") for i in range(500)], "a long, b string")
+    parts = [src.scan_bucket(df, ["a", "b"], 4, b).count() for b in range(4)]
+    assert sum(parts) == 500
+    tagged = df.select("a", "b", hash_bucket(["a", "b"], 4).alias("bucket"))
+    assert [tagged.where(f"bucket = {b}").count() for b in range(4)] == parts

@@ -17,6 +17,7 @@ partitions is one Spark write but is not atomic across partitions.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -117,16 +118,31 @@ def for_partitioned_write(df: DataFrame, spark: SparkSession, target: str) -> Da
     return df.hint("rebalance", *parts) if parts else df
 
 
-def publish_staged(spark: SparkSession, path: str, target: str, *, overwrite: bool, dynamic: bool) -> None:
-    # insertInto reads the overwrite mode from the session, not from write options.
+OVERWRITE_MODE_LOCK = threading.Lock()
+
+
+def insert_with_mode(df: DataFrame, target: str, *, overwrite: bool, dynamic: bool) -> None:
+    """``insertInto`` with a chosen partition overwrite mode.
+
+    ``insertInto`` reads the mode from the session, not from write options, so
+    it is set for the duration of the write; the lock keeps concurrent loads
+    in one process from seeing each other's mode.
+    """
+    spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic" if dynamic else "static")
-    try:
-        for_partitioned_write(_staged(spark, path, target), spark, target).write \
-            .insertInto(target, overwrite=overwrite)
-    finally:
-        spark.conf.set(key, before)
+    with OVERWRITE_MODE_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, "dynamic" if dynamic else "static")
+        try:
+            df.write.insertInto(target, overwrite=overwrite)
+        finally:
+            spark.conf.set(key, before)
+
+
+def publish_staged(spark: SparkSession, path: str, target: str, *, overwrite: bool, dynamic: bool) -> None:
+    """Write staged rows into the target (static or dynamic partition overwrite)."""
+    insert_with_mode(for_partitioned_write(_staged(spark, path, target), spark, target), target,
+                     overwrite=overwrite, dynamic=dynamic)
 
 
 def _truncate_partition(spark: SparkSession, target: str, spec: dict[str, str]) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from haulage.operators.rejects import REASON
+from haulage.sinks.tables import insert_with_mode
 
 BATCH_COLUMN = "ingest_batch"
 
@@ -30,13 +31,7 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     out = df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns
                       else F.lit(None).cast(f.dataType).alias(f.name) for f in fields],
                     F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        out.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
+    insert_with_mode(out, table, overwrite=True, dynamic=True)
 
 
 def create_batch_table(spark: SparkSession, table: str, ddl: str) -> None:

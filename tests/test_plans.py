@@ -38,3 +38,14 @@ def test_windows_avoid_single_partition(spark, data_dir):
 def test_limit_rows_uses_partial_group_limit(spark, data_dir):
     plan = _plan(reads.limit_rows(spark, data_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_partition_read_prunes_a_partitioned_table(spark, db):
+    from haulage.sources.tables import scan_partition
+    t = f"{db}.parts"
+    spark.sql(f"CREATE TABLE {t} (id int, p string) USING parquet PARTITIONED BY (p)")
+    spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "id int, p string").write.insertInto(t)
+    df = scan_partition(spark.table(t), "p", "B")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(p" in plan and "(p#" in plan and "= B)" in plan
+    assert [r.id for r in df.collect()] == [2]

@@ -37,8 +37,10 @@ def window_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = fh.withColumn("_w", F.sum(amt).over(within))
     # A running sum of one sum per peer group keeps the type of a single sum.
     out_type = groups.schema["_g"].dataType
-    return (rows.join(ranged, ["src_sys", "fail_id"])
-            .select("fail_id", "src_sys", "fail_amt",
+    r, g = rows.alias("r"), ranged.alias("g")
+    keys = F.col("r.src_sys").eqNullSafe(F.col("g.src_sys")) & F.col("r.fail_id").eqNullSafe(F.col("g.fail_id"))
+    return (r.join(g, keys)
+            .select("r.fail_id", "r.src_sys", "r.fail_amt",
                     (F.col("run_range") - F.col("_g") + F.col("_w")).cast(out_type).alias("run_rows"),
                     F.col("run_range").cast(out_type).alias("run_range")))
 

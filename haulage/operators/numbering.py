@@ -88,9 +88,16 @@ def with_running_sum(df: DataFrame, order: Sequence[str], value: str, name: str,
     local = materialize(ranged.withColumn("_hl_local", F.sum(vcol).over(within)), "running")
     totals = local.groupBy(_PID, *by).agg(F.sum(vcol).alias("_hl_t"))
     offsets = _offsets(totals, "_hl_t", by).select(_PID, *by, "_hl_offset")
-    # One row per (partition, group) slice: small, so AQE broadcasts it.
-    joined = local.join(offsets, [_PID, *by], "left") if by else \
-        local.join(F.broadcast(offsets), _PID)
+    if by:
+        # One row per (partition, group) slice: small, so AQE broadcasts it.
+        # Group keys are matched null-safely: a NULL group is a group too.
+        offsets = offsets.select(F.col(_PID).alias("_hl_opid"),
+                                 *[F.col(b).alias(f"_hl_o{i}") for i, b in enumerate(by)], "_hl_offset")
+        cond = [F.col(_PID) == F.col("_hl_opid")] + [F.col(b).eqNullSafe(F.col(f"_hl_o{i}"))
+                                                     for i, b in enumerate(by)]
+        joined = local.join(offsets, cond, "left").drop("_hl_opid", *[f"_hl_o{i}" for i in range(len(by))])
+    else:
+        joined = local.join(F.broadcast(offsets), _PID)
     out_type = local.schema["_hl_local"].dataType
     return (joined.withColumn(name, (F.col("_hl_local") + F.col("_hl_offset")).cast(out_type))
             .drop(_PID, _MID, "_hl_local", "_hl_offset"))

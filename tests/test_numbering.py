@@ -105,3 +105,10 @@ def test_limit_per_label_and_rownum(spark):
     assert got == {"a": 10, "b": 1}
     assert numbering.limit_per_label(df, "g", 0, ["k"]).count() == 51
     assert numbering.rownum_below(101) == 100
+
+
+def test_running_sum_keeps_null_groups(spark):
+    rows = [(None, 1, 5), (None, 2, 7), ("a", 1, 1)]
+    df = spark.createDataFrame(rows, "g string, k long, v long")
+    got = sorted((r.g or "", r.k, r.run) for r in numbering.with_running_sum(df, ["k"], "v", "run", by=["g"]).collect())
+    assert got == [("", 1, 5), ("", 2, 12), ("a", 1, 1)]

@@ -21,6 +21,7 @@ from haulage.workspace import materialize
 
 _PID = "_hl_pid"
 _MID = "_hl_mid"
+_TIE = "_hl_tie"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -29,9 +30,16 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
 
 
 def _ranged(df: DataFrame, order: Sequence[str | Column], num_partitions: int | None) -> DataFrame:
-    cols = _order_cols(order)
+    """Rows range-partitioned and sorted on ``order``, tagged with partition and row ids.
+
+    Ties in ``order`` are broken by each row's position in its input, so a key
+    (or a run of identical rows) holding a large share of the data is cut
+    across several range partitions instead of landing in one task.
+    """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    cols = [*_order_cols(order), F.col(_TIE)]
+    ranged = (df.withColumn(_TIE, F.monotonically_increasing_id())
+              .repartitionByRange(n, *cols).sortWithinPartitions(*cols).drop(_TIE))
     return (ranged.withColumn(_PID, F.spark_partition_id())
             .withColumn(_MID, F.monotonically_increasing_id()))
 

@@ -112,3 +112,18 @@ def test_running_sum_keeps_null_groups(spark):
     df = spark.createDataFrame(rows, "g string, k long, v long")
     got = sorted((r.g or "", r.k, r.run) for r in numbering.with_running_sum(df, ["k"], "v", "run", by=["g"]).collect())
     assert got == [("", 1, 5), ("", 2, 12), ("a", 1, 1)]
+
+
+def test_hot_key_spreads_over_range_partitions(spark):
+    # Half the rows share one key and 200 of them are identical copies; the
+    # range cut must still split that key across several partitions.
+    rows = [(1, 0)] * 200 + [(1, i) for i in range(1, 801)] + [(k, k) for k in range(2, 1002)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(4)
+    ranged = numbering._ranged(df, ["k"], 8)
+    per_part = {r[0]: r[1] for r in ranged.where(F.col("k") == 1)
+                .groupBy(numbering._PID).count().collect()}
+    assert len(per_part) >= 3
+    assert max(per_part.values()) < 1000
+    numbered = numbering.with_row_number(df, ["k"], "rn", num_partitions=8).collect()
+    assert sorted(r.rn for r in numbered) == list(range(1, len(rows) + 1))
+    assert [r.k for r in sorted(numbered, key=lambda r: r.rn)] == sorted(k for k, _ in rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.operators import numbering
@@ -21,27 +21,23 @@ WINDOW_NTILE_SQL = "select oid, ntile(8) over (order by oid)::int as tile from f
 def window_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running fail amounts per source system in fail_id order, row and range frames.
 
-    Peers (rows with equal fail_id) are first summed into one row each; a
-    distributed running sum over those gives the range frame directly, and a
-    hot source system is spread over many range partitions.  The row frame
-    adds, within each peer group, the running sum of the group's own rows in
-    an arbitrary but fixed order.  Peer groups are copies of one record, so
-    that last window is small.
+    The row frame is a distributed running sum over the rows (ties in fail_id
+    in an arbitrary but fixed order), so neither a hot source system nor a
+    large group of copies of one record lands in one task.  The range frame
+    of a row is the row frame at the last of its peers (rows with equal
+    src_sys and fail_id): a partial-then-final ``max_by`` per peer group,
+    joined back.
     """
     fh = read_table(spark, tables_dir, "fails_history").select("fail_id", "src_sys", "fail_amt")
-    amt = F.coalesce(F.col("fail_amt"), F.lit(0).cast(fh.schema["fail_amt"].dataType))
-    groups = fh.groupBy("src_sys", "fail_id").agg(F.sum(amt).alias("_g"))
-    ranged = numbering.with_running_sum(groups, ["fail_id"], "_g", "run_range", by=["src_sys"])
-    within = Window.partitionBy("src_sys", "fail_id").orderBy("fail_amt") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    rows = fh.withColumn("_w", F.sum(amt).over(within))
-    # A running sum of one sum per peer group keeps the type of a single sum.
-    out_type = groups.schema["_g"].dataType
-    r, g = rows.alias("r"), ranged.alias("g")
+    # Both frames keep the type of a single sum of fail_amt.
+    out_type = fh.agg(F.sum("fail_amt")).schema[0].dataType
+    rows = numbering.with_running_sum(fh, ["fail_id"], "fail_amt", "_w", by=["src_sys"], position="_pos")
+    ends = rows.groupBy("src_sys", "fail_id").agg(F.max_by("_w", "_pos").alias("run_range"))
+    r, g = rows.alias("r"), ends.alias("g")
     keys = F.col("r.src_sys").eqNullSafe(F.col("g.src_sys")) & F.col("r.fail_id").eqNullSafe(F.col("g.fail_id"))
     return (r.join(g, keys)
             .select("r.fail_id", "r.src_sys", "r.fail_amt",
-                    (F.col("run_range") - F.col("_g") + F.col("_w")).cast(out_type).alias("run_rows"),
+                    F.col("_w").cast(out_type).alias("run_rows"),
                     F.col("run_range").cast(out_type).alias("run_range")))
 
 

@@ -81,13 +81,17 @@ def with_row_number(df: DataFrame, order: Sequence[str | Column], name: str = "r
 
 
 def with_running_sum(df: DataFrame, order: Sequence[str], value: str, name: str,
-                     by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+                     by: Sequence[str] = (), num_partitions: int | None = None,
+                     position: str | None = None) -> DataFrame:
     """Add a running sum of ``value`` in ``order`` within each ``by`` group (row frame).
 
     Unlike ``sum().over(Window.partitionBy(by).orderBy(order))`` a hot group is
     spread over many range partitions instead of landing in one task: the sum
     runs inside each (range partition, group) slice, and per-slice offsets are
     added afterwards.  NULL values count as zero in the running total.
+    ``position``, if given, names a kept column that increases with each row's
+    place in the (by, order) sequence, so the last row of any run of rows can
+    be picked by an aggregation.
     """
     by = list(by)
     ranged = _ranged(df, [*by, *order], num_partitions)
@@ -107,8 +111,11 @@ def with_running_sum(df: DataFrame, order: Sequence[str], value: str, name: str,
     else:
         joined = local.join(F.broadcast(offsets), _PID)
     out_type = local.schema["_hl_local"].dataType
-    return (joined.withColumn(name, (F.col("_hl_local") + F.col("_hl_offset")).cast(out_type))
-            .drop(_PID, _MID, "_hl_local", "_hl_offset"))
+    out = joined.withColumn(name, (F.col("_hl_local") + F.col("_hl_offset")).cast(out_type))
+    if position:
+        # Range partitions are in order and the id carries the partition in its high bits.
+        out = out.withColumn(position, F.col(_MID))
+    return out.drop(_PID, _MID, "_hl_local", "_hl_offset")
 
 
 def _count(ranked: DataFrame) -> int:

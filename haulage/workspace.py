@@ -103,4 +103,5 @@ def materialize(df, label: str):
     spark = df.sparkSession
     path = scratch_path(spark, f"mat-{label}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back needs no pass over the file footers.
+    return spark.read.schema(df.schema).parquet(path)

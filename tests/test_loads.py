@@ -136,6 +136,25 @@ def test_copy_tables_collapses_names(spark, db):
     assert sorted(tuple(r) for r in report.collect()) == [("x", 3, "OK"), ("y", 5, "OK")]
 
 
+def test_copy_tables_failure_mid_list_keeps_old_target(spark, db):
+    for n in ["x", "y", "z"]:
+        spark.sql(f"CREATE TABLE {db}.{n} (id int) USING parquet")
+        spark.createDataFrame([(100,)], "id int").write.insertInto(f"{db}.{n}")
+    good = spark.range(4).select(F.col("id").cast("int"))
+    # The middle table fails while its rows are being written.
+    bad = good.select(F.when(F.col("id") == 2, F.raise_error(F.lit("bad row")).cast("int"))
+                      .otherwise(F.col("id")).alias("id"))
+    src = {"x": good, "y": bad, "z": good}
+    report = sink.copy_tables(spark, ["x", "y", "z"], lambda n: src[n], lambda n: f"{db}.{n}",
+                              raise_on_failure=False, parallelism=2)
+    assert sorted(tuple(r) for r in report.collect()) == [("x", 4, "OK"), ("y", None, "FAILED"), ("z", 4, "OK")]
+    assert _ids(spark, f"{db}.x") == [0, 1, 2, 3] == _ids(spark, f"{db}.z")
+    assert _ids(spark, f"{db}.y") == [100]
+    with pytest.raises(sink.LoadError):
+        sink.copy_tables(spark, ["y"], lambda n: src[n], lambda n: f"{db}.{n}")
+    assert _ids(spark, f"{db}.y") == [100]
+
+
 def test_sharded_copy_equals_plain_copy(spark, db):
     from haulage.operators.numbering import shard_ranges
     df = spark.range(1, 101).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))

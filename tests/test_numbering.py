@@ -127,3 +127,27 @@ def test_hot_key_spreads_over_range_partitions(spark):
     numbered = numbering.with_row_number(df, ["k"], "rn", num_partitions=8).collect()
     assert sorted(r.rn for r in numbered) == list(range(1, len(rows) + 1))
     assert [r.k for r in sorted(numbered, key=lambda r: r.rn)] == sorted(k for k, _ in rows)
+
+
+def test_running_sum_position_gives_row_and_range_frames(spark):
+    rng = random.Random(5)
+    rows = [("g1", 1, 7)] * 150  # many copies of one record
+    rows += [(rng.choice(["g1", "g2", None]), rng.randint(0, 20), rng.choice([None, -3, 1, 2, 9]))
+             for _ in range(600)]
+    df = spark.createDataFrame(rows, "g string, k int, v int")
+    out = numbering.with_running_sum(df, ["k"], "v", "run", by=["g"], num_partitions=8, position="pos")
+    got = out.collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append(r)
+    for g, items in by_group.items():
+        items.sort(key=lambda r: r.pos)
+        assert [r.k for r in items] == sorted(r.k for r in items)
+        total = 0
+        for r in items:
+            total += r.v or 0
+            assert r.run == total
+    ends = {(r.g, r.k): r.run_range for r in out.groupBy("g", "k")
+            .agg(F.max_by("run", "pos").alias("run_range")).collect()}
+    for (g, k), value in ends.items():
+        assert value == sum(v or 0 for gg, kk, v in rows if gg == g and kk <= k)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm import line_dedup, quality_rules, simhash
+from haulage.llm import line_dedup, mixing, packing, quality_rules, simhash
+from haulage.llm.text import as_row, from_row, words
 from haulage.sources.tables import read_table
 from haulage.workspace import materialize
 
@@ -30,3 +33,71 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and the smallest document it is linked to through near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    """What the mix needs of each document: its sources, its number of words and a key for the seeded order."""
+    row = F.col("_row")
+    return as_row(docs).withColumns({"members": F.array(row["source"]), "size": F.size(words(row["text"])).cast("long"),
+                                     "key": row["doc_id"]})
+
+
+def _source_targets(sized: DataFrame) -> tuple[dict, dict]:
+    """Sizes and targets by source; in code-point order, NULL last, the sources weigh 1, 2, 3 and again."""
+    sizes = {r.source: r.size for r in sized.groupBy(F.col("members")[0].alias("source")).agg(F.sum("size").alias("size")).collect()}
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    return sizes, mixing.target_sizes(sizes, {s: k % 3 + 1 for k, s in enumerate(order)})
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix with weighted sources takes, repetitions counted."""
+    sized = materialize(_sized(read_table(spark, tables_dir, "documents")).withColumnRenamed("key", "doc_id")
+                        .select("members", "size", "doc_id", F.col("doc_id").alias("key")), "sized")
+    sizes, targets = _source_targets(sized)
+    plan = mixing.plan_mix(sized, targets)
+    mixed = mixing.with_repeats(sized, plan)
+    totals = spark.createDataFrame([([s], sizes[s], targets[s]) for s in sizes],
+                                   "members array<string>, source_size long, target double")
+    return (mixed.join(totals, "members")
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 4096 tokens.
+
+    The environment variable ``TOKENIZER_DIR`` names the folder of the vocabulary files.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents that the base and the learned quality rules keep."""
+    counted = quality_rules.text_statistics(as_row(docs).withColumns({"doc_id": F.col("_row.doc_id"), "text": F.col("_row.text")}))
+    counted = materialize(counted.drop("text"), "counted")
+    return from_row(quality_rules.judge(counted, read_table(spark, tables_dir, "labels")).where("kept"))
+
+
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents without the lines that a smaller document id holds, ``n_chars`` counted anew."""
+    cleaned = line_dedup.drop_repeated_lines(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def keep_first_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return simhash.keep_one_of_each(docs)
+
+
+def apply_source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents that the mix takes, each as many times as it repeats them."""
+    sized = _sized(docs)
+    narrow = materialize(sized.drop("_row"), "sized")
+    plan = mixing.plan_mix(narrow, _source_targets(narrow)[1])
+    return from_row(mixing.with_repeats(sized, plan).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("repeats")))))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token sequences ready for training, one row per piece of a document."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

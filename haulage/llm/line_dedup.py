@@ -23,7 +23,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm.text import ascii_lower, lines, strip
+from haulage.llm.text import as_row, ascii_lower, from_row, lines, strip
 from haulage.workspace import materialize, new_database
 
 #: A missing document id counts as the largest one.
@@ -36,12 +36,13 @@ def line_key(line: Column) -> Column:
 
 
 def _identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    return docs.withColumns({"_id": F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)), "_text": F.xxhash64(text)})
+    row = F.col("_row")
+    return as_row(docs).withColumns({"_id": F.coalesce(row[doc_id].cast("long"), F.lit(LAST_ID)), "_text": F.xxhash64(row[text])})
 
 
 def line_hashes(docs: DataFrame, min_chars: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each line whose key has at least ``min_chars`` characters: document, position and 128-bit hash."""
-    return (_identified(docs, doc_id, text).select("_id", "_text", F.posexplode(lines(F.col(text))).alias("at", "line"))
+    return (_identified(docs, doc_id, text).select("_id", "_text", F.posexplode(lines(F.col("_row")[text])).alias("at", "line"))
             .withColumn("line", line_key(F.col("line"))).where(F.length("line") >= min_chars)
             .select("_id", "_text", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
 
@@ -50,11 +51,12 @@ def without_lines(docs: DataFrame, dropped: DataFrame, doc_id: str = "doc_id", t
     """Remove the lines at the positions ``dropped`` lists; add ``n_lines`` (before) and ``n_dropped``."""
     kept = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), F.col("_drop"))
     rest = F.array_join(F.transform(kept, lambda i: F.get("_split", i)), "\n")
-    return (_identified(docs, doc_id, text).join(dropped, ["_id", "_text"], "left").withColumn("_split", lines(F.col(text)))
-            .withColumns({text: F.when(F.col("_drop").isNull(), F.coalesce(F.col(text), F.lit(""))).otherwise(rest),
-                          "n_lines": F.size("_split").cast("long"),
-                          "n_dropped": F.coalesce(F.size("_drop"), F.lit(0)).cast("long")})
-            .select(*docs.columns, "n_lines", "n_dropped"))
+    whole = F.coalesce(F.col("_row")[text], F.lit(""))
+    cleaned = (_identified(docs, doc_id, text).join(dropped, ["_id", "_text"], "left").withColumn("_split", lines(whole))
+               .withColumns({"_row": F.col("_row").withField(f"`{text}`", F.when(F.col("_drop").isNull(), whole).otherwise(rest)),
+                             "n_lines": F.size("_split").cast("long"),
+                             "n_dropped": F.coalesce(F.size("_drop"), F.lit(0)).cast("long")}))
+    return from_row(cleaned, "n_lines", "n_dropped")
 
 
 class LineIndex:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulage.llm.components import connected_components
+from haulage.llm.text import as_row, from_row
 from haulage.workspace import materialize
 
 SEED = 42
@@ -155,5 +156,5 @@ def keep_one_of_each(docs: DataFrame, *, size: int = 3, bits: int = 3, doc_id: s
     """
     found = near_duplicates(docs, size=size, bits=bits, doc_id=doc_id, text=text)
     first = found.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).select(F.col(doc_id).alias("_id")).distinct()
-    kept = docs.join(first, F.col(doc_id).eqNullSafe(F.col("_id"))).drop("_id")
-    return kept.dropDuplicates([doc_id])
+    kept = as_row(docs).withColumn("_key", F.col("_row")[doc_id]).join(first, F.col("_key").eqNullSafe(F.col("_id")))
+    return from_row(kept.dropDuplicates(["_key"]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The six ASCII white-space characters that separate words.
@@ -33,3 +33,15 @@ def words(text: Column) -> Column:
 def lines(text: Column) -> Column:
     """The parts between newlines; one empty line for NULL or an empty text."""
     return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
+def as_row(docs: DataFrame) -> DataFrame:
+    """All columns of a table as the single column ``_row``, so that no name of theirs can clash with a working column."""
+    return docs.select(F.struct("*").alias("_row"))
+
+
+def from_row(docs: DataFrame, *added: str) -> DataFrame:
+    """The columns inside ``_row`` again, and the ``added`` ones, which replace columns of the same name."""
+    lower = {a.lower() for a in added}
+    own = [F.col("_row").getField(f.name).alias(f.name) for f in docs.schema["_row"].dataType if f.name.lower() not in lower]
+    return docs.select(*own, *added)

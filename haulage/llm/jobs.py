@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm import line_dedup, mixing, packing, quality_rules, simhash
+from haulage.llm import html_text, line_dedup, mixing, packing, quality_rules, simhash, toxicity, warc
 from haulage.llm.text import as_row, from_row, words
 from haulage.sources.tables import read_table
-from haulage.workspace import materialize
+from haulage.workspace import materialize, scratch_path
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +101,32 @@ def apply_source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token sequences ready for training, one row per piece of a document."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return (pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives, then read from them what each record holds or revisits."""
+    warc.register(spark)
+    folder = scratch_path(spark, "archives")
+    records = warc.as_records(read_table(spark, tables_dir, "pages"), "page_id", "url",
+                              F.encode(F.coalesce("html", F.lit("")), "UTF-8"))
+    records.write.format("warc").mode("append").save(folder)
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    digest = F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", ""))
+    return spark.read.format("warc").load(folder).select(
+        page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), digest.alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier trained on four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
+    return (docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

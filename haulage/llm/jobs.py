@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm import html_text, line_dedup, mixing, packing, quality_rules, simhash, toxicity, warc
+from haulage.llm import html_text, language_model, line_dedup, mixing, packing, quality_rules, simhash, toxicity, warc
 from haulage.llm.text import as_row, from_row, words
 from haulage.sources.tables import read_table
 from haulage.workspace import materialize, scratch_path
@@ -130,3 +130,13 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
     return (docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under an n-gram model of six sevenths of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = toxicity.held_out(F.col("doc_id"), 7, 2)
+    model = language_model.train(docs.where(~held_out).select("text"))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -58,7 +58,7 @@ def _features(rows: list[set[str]], labels: np.ndarray, min_rows: int, limit: in
 
 
 def fit(texts: list[str | None], labels: list[int], *, terms: tuple[str, ...] = IDENTITY_TERMS, fairness: float = 10.0,
-        shrinkage: float = 1e-3, min_rows: int = 3, max_words: int = 20_000, steps: int = 400) -> ToxicityModel:
+        shrinkage: float = 1e-4, min_rows: int = 3, max_words: int = 20_000, steps: int = 800) -> ToxicityModel:
     """Train on labelled texts.  Without texts of both labels every score is the share of toxic ones, smoothed."""
     y = np.array(labels, dtype=float)
     prior = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))

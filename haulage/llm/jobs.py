@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm import html_text, language_model, line_dedup, mixing, packing, quality_rules, simhash, toxicity, warc
+from haulage.llm import html_text, language_model, line_dedup, mixing, neighbours, packing, quality_rules, simhash, toxicity, warc
 from haulage.llm.text import as_row, from_row, words
 from haulage.sources.tables import read_table
 from haulage.workspace import materialize, scratch_path
@@ -140,3 +140,9 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding, among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))

@@ -30,19 +30,18 @@ from pyspark.sql import functions as F
 
 from haulage.workspace import materialize
 
-#: Stands for the end of a text; white space, so no word equals it.
-END = xxhash.xxh64_intdigest(b"\n")
 #: Mass taken from each seen n-gram for the unseen ones.
 DISCOUNT = 0.5
 
 
 def token_hashes(text: str | None) -> np.ndarray:
-    """64-bit hashes of a text's words, A-Z lower-cased, and of the end."""
+    """64-bit hashes of a text's words, A-Z lower-cased, and of a newline, which no word equals, for the end."""
     words = (text or "").encode("utf-8", "replace").lower().split()
-    return np.array([*map(xxhash.xxh64_intdigest, words), END], dtype=np.uint64).view(np.int64)
+    words.append(b"\n")
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words)).view(np.int64)
 
 
-def _parts(batches: Iterator[pa.RecordBatch], column: int, rows: int = 1000) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _parts(batches: Iterator[pa.RecordBatch], column: int, rows: int = 2500) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with all their tokens and each text's number of tokens."""
     for batch in batches:
         for at in range(0, len(batch), rows):
@@ -149,7 +148,7 @@ class LanguageModel:
         return (n - self.discount) / self.tokens
 
 
-def train(texts: DataFrame, *, order: int = 3, word_share: float = 2e-6, gram_share: float = 4e-6) -> LanguageModel:
+def train(texts: DataFrame, *, order: int = 2, word_share: float = 2e-6, gram_share: float = 4e-6) -> LanguageModel:
     """Count a one-column table of texts and compile the automaton.  Texts are read once per pass, in two passes."""
     counts = materialize(count_words(texts), "words")
     total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),

@@ -12,8 +12,10 @@ padding.
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +55,7 @@ class Encoder:
     remembered.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 900_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -65,10 +67,10 @@ class Encoder:
         letters = stem.decode("utf-8")
         if letters.isalpha() and letters == letters.lower() and unicodedata.is_normalized("NFC", letters):
             run = self.model.tokenize(stem.decode("latin-1").translate(BYTE_CHARACTERS))
-            ids = np.array([t.id for t in run], dtype="<u4").tobytes()
+            ids = struct.pack(f"<{len(run)}I", *[t.id for t in run])
             return ids + self.known[word[len(stem):]] if len(stem) < len(word) else ids
         encoded = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False)
-        return np.array(encoded.ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
@@ -80,6 +82,12 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> Encoder:
+    """A worker process's encoder; its words serve all tasks that run there."""
+    return Encoder(path)
+
+
 def hilbert_key(point: list[int], bits: int = AXIS_BITS) -> int:
     """The position of a grid point on the Hilbert curve through the grid (Skilling's transform)."""
     x, n = list(point), len(point)
@@ -122,7 +130,7 @@ def tokenized(docs: DataFrame, tokenizer: str, *, end_id: int, doc_id: str = "do
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, projection = Encoder(tokenizer), np.random.default_rng(0).normal(size=(buckets, AXES))
+        encoder, projection = encoder_of(tokenizer), np.random.default_rng(0).normal(size=(buckets, AXES))
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

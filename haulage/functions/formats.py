@@ -36,14 +36,22 @@ def format_datetime(col: Column | str, preset: str) -> Column:
     return F.upper(F.date_format(c, DATE_PRESETS[preset]))
 
 
+def _without_exponent(text: Column) -> Column:
+    """``-1.25E-3`` as ``-0.00125``: the point moves within the number's own digits, so none is lost."""
+    part = lambda k: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", k)
+    digits = F.regexp_replace(F.concat(part(2), part(3)), r"(?<=\d)0+$", "")
+    point = part(4).try_cast("int") + 1
+    moved = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= F.length(digits), F.rpad(digits, 400, "0").substr(F.lit(1), point))
+             .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.length(digits)))))
+    return F.concat(part(1), moved)
+
+
 def plain_number(col: Column, dtype: T.DataType) -> Column:
     """Render a number in plain notation (no exponent), decimals at their scale."""
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         text = col.cast("string")
-        wide = F.regexp_replace(
-            F.regexp_replace(col.cast(T.DecimalType(38, 16)).cast("string"),
-                             r"0+$", ""), r"\.$", "")
-        return F.when(F.instr(text, "E") > 0, wide).otherwise(text)
+        return F.when(F.instr(text, "E") > 0, _without_exponent(text)).otherwise(text)
     return col.cast("string")
 
 

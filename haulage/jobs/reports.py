@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from haulage.jobs.reads import HALF_MONTHS_2014
 from haulage.operators.numbering import page
-from haulage.plans.joins import bounded_broadcast
 from haulage.sinks.tables import create_from_query
 from haulage.sources.tables import read_table
 from haulage.workspace import new_database
@@ -34,7 +33,7 @@ def _asset_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts joined to the asset classes of two top-level classes."""
     tv = read_table(spark, tables_dir, "trade_volume")
-    dim = bounded_broadcast(_asset_dim(spark, tables_dir).select("aset_lvl_key", "aset_lvl_0_desc"))
+    dim = _asset_dim(spark, tables_dir).select("aset_lvl_key", "aset_lvl_0_desc")
     return tv.join(dim, "aset_lvl_key").select("trd_vol_sid", "cob_dt", "aset_lvl_key",
                                                  "aset_lvl_0_desc", "usd_amt")
 
@@ -52,7 +51,7 @@ def _market_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_left_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts left-joined to settlement markets filtered before the join."""
     tv = read_table(spark, tables_dir, "trade_volume")
-    dim = bounded_broadcast(_market_dim(spark, tables_dir).select("fin_insm_key", "firm_agt", "ctry_desc"))
+    dim = _market_dim(spark, tables_dir).select("fin_insm_key", "firm_agt", "ctry_desc")
     return tv.join(dim, tv.actl_mkt_of_setl_cd == dim.fin_insm_key, "left").select(
         "trd_vol_sid", "cob_dt", "actl_mkt_of_setl_cd", "firm_agt", "ctry_desc")
 
@@ -64,14 +63,14 @@ from trade_volume t left join (select * from settle_market where ctry_desc <> 'D
 
 def _entity_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     xref = read_table(spark, tables_dir, "entity_xref")
-    le = bounded_broadcast(read_table(spark, tables_dir, "legal_entity"))
+    le = read_table(spark, tables_dir, "legal_entity")
     return xref.join(le, "lgl_enty_id", "left").select("lgl_enty_key", "lgl_enty_id", "lgl_enty_nam")
 
 
 def join_snowflake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts left-joined to the entity cross-reference, itself left-joined to names."""
     tv = read_table(spark, tables_dir, "trade_volume")
-    dim = bounded_broadcast(_entity_dim(spark, tables_dir))
+    dim = _entity_dim(spark, tables_dir)
     return tv.join(dim, "lgl_enty_key", "left").select(
         "trd_vol_sid", "cob_dt", "lgl_enty_key", "lgl_enty_id", "lgl_enty_nam")
 
@@ -188,10 +187,10 @@ def volume_report_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("aset_lvl_one_cd") != "FNC") & (F.col("vol_evnt_typ") != "Hand Ticket")
         & F.col("tran_typ_1").isin("BUY", "SELL", "PURCHASE", "SALE")
         & (F.col("own_cd_2") != "Prime Brokerage"))
-    asset = bounded_broadcast(_asset_dim(spark, tables_dir).select("aset_lvl_key", "aset_lvl_0_desc",
-                                                                   "aset_lvl_1_desc"))
-    market = bounded_broadcast(_market_dim(spark, tables_dir).select("fin_insm_key", "firm_agt", "ctry_desc"))
-    entity = bounded_broadcast(_entity_dim(spark, tables_dir))
+    asset = _asset_dim(spark, tables_dir).select("aset_lvl_key", "aset_lvl_0_desc",
+                                                                   "aset_lvl_1_desc")
+    market = _market_dim(spark, tables_dir).select("fin_insm_key", "firm_agt", "ctry_desc")
+    entity = _entity_dim(spark, tables_dir)
     joined = (facts.join(asset, "aset_lvl_key")
               .join(market, facts.actl_mkt_of_setl_cd == market.fin_insm_key, "left")
               .join(entity, "lgl_enty_key", "left"))

@@ -51,14 +51,15 @@ def window_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both totals are aggregates (partial sums before the shuffle) joined back,
     so a hot source system never becomes one task's window partition.  The
-    per-source table has one row per source system.
+    per-source table has one row per source system, so it is broadcast and the
+    facts stay where they are.
     """
     fh = read_table(spark, tables_dir, "fails_history").select("fail_id", "src_sys", "fail_amt")
     per_src = fh.groupBy("src_sys").agg(F.sum("fail_amt").alias("src_total"))
     grand = fh.agg(F.sum("fail_amt")).first()[0]
     gtype = per_src.schema["src_total"].dataType
     f, p = fh.alias("f"), per_src.alias("p")
-    return (f.join(p, F.col("f.src_sys").eqNullSafe(F.col("p.src_sys")), "left")
+    return (f.join(F.broadcast(p), F.col("f.src_sys").eqNullSafe(F.col("p.src_sys")), "left")
             .select("fail_id", "f.src_sys", "fail_amt", "src_total",
                     F.lit(grand).cast(gtype).alias("grand_total")))
 
@@ -72,7 +73,7 @@ def window_first_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     fh = read_table(spark, tables_dir, "fails_history").select("fail_id", "src_sys")
     ends = fh.groupBy("src_sys").agg(F.min("fail_id").alias("first_id"), F.max("fail_id").alias("last_id"))
     f, e = fh.alias("f"), ends.alias("e")
-    return (f.join(e, F.col("f.src_sys").eqNullSafe(F.col("e.src_sys")), "left")
+    return (f.join(F.broadcast(e), F.col("f.src_sys").eqNullSafe(F.col("e.src_sys")), "left")
             .select("fail_id", "f.src_sys", "first_id", "last_id"))
 
 

@@ -51,6 +51,9 @@ def convert(text: Column, f: Field, pivot: int = 50) -> Column:
         return text
     if isinstance(t, T.DateType):
         return parse_date_text(text, pivot)
+    if isinstance(t, T.NumericType):
+        # A cast alone would also read Java's forms, such as 1.5d and NaN.
+        return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast(t))
     return text.try_cast(t)
 
 

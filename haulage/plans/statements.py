@@ -1,7 +1,7 @@
 """Run user SQL statements in order and report status and row counts.
 
 Spark SQL runs ordinary statements.  Parquet tables have no row-level
-``DELETE`` or ``UPDATE``, so those two shapes are recognised and carried out
+``DELETE`` or ``UPDATE``, so those two are recognised by Spark's own parser and carried out
 as a staged rewrite of the table: the kept or updated rows are written to a
 scratch folder first, counted during that write, and only then published,
 so a failing statement leaves the table as it was.
@@ -9,50 +9,19 @@ so a failing statement leaves the table as it was.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.sinks.tables import publish_staged
+from haulage.sinks.tables import publish_staged, sql_literal, within_declared
 from haulage.workspace import remove_own_path, scratch_path
 
-_DELETE = re.compile(r"^\s*delete\s+from\s+([\w.`]+)(?:\s+where\s+(.+))?$", re.I | re.S)
-_UPDATE = re.compile(r"^\s*update\s+([\w.`]+)\s+set\s+(.+?)(?:\s+where\s+(.+))?$", re.I | re.S)
-_CTAS = re.compile(r"^\s*create\s+table\s+([\w.`]+)\b.*?\bas\s+select\b", re.I | re.S)
-_INSERT = re.compile(r"^\s*insert\s+(?:into|overwrite)\s+(?:table\s+)?([\w.`]+)", re.I | re.S)
-
-
-def _split_top_level(text: str, sep: str = ",") -> list[str]:
-    """Split on a separator outside parentheses and quotes."""
-    parts, depth, quote, cur = [], 0, None, []
-    for ch in text:
-        if quote:
-            cur.append(ch)
-            if ch == quote:
-                quote = None
-            continue
-        if ch in "'\"`":
-            quote = ch
-        elif ch == "(":
-            depth += 1
-        elif ch == ")":
-            depth -= 1
-        elif ch == sep and depth == 0:
-            parts.append("".join(cur))
-            cur = []
-            continue
-        cur.append(ch)
-    parts.append("".join(cur))
-    return [p.strip() for p in parts if p.strip()]
-
-
 def _rewrite(spark: SparkSession, table: str, rows: DataFrame) -> None:
     path = scratch_path(spark, "rewrite")
     try:
-        rows.write.parquet(path)
+        within_declared(rows, spark, table).write.parquet(path)
         publish_staged(spark, path, table, overwrite=True, dynamic=False)
     finally:
         remove_own_path(spark, path)
@@ -81,33 +50,43 @@ def update_rows(spark: SparkSession, table: str, assignments: dict[str, str], pr
     return int(obs.get["n"])
 
 
-def _count_written(spark: SparkSession, table: str, before: int | None) -> int | None:
-    after = spark.table(table).count()
-    return after - (before or 0)
+def _parts(seq) -> list:
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _table_name(parts) -> str:
+    return ".".join(f"`{p}`" for p in _parts(parts))
 
 
 def run_statement(spark: SparkSession, sql: str) -> int | None:
     """Run one statement; returns rows deleted, updated, created, inserted or returned."""
     text = sql.strip().rstrip(";").strip()
-    m = _DELETE.match(text)
-    if m:
-        return delete_rows(spark, m.group(1), m.group(2))
-    m = _UPDATE.match(text)
-    if m:
-        sets = {}
-        for part in _split_top_level(m.group(2)):
-            k, v = part.split("=", 1)
-            sets[k.strip().strip("`")] = v.strip()
-        return update_rows(spark, m.group(1), sets, m.group(3))
-    m = _CTAS.match(text)
-    if m:
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
+    kind = plan.getClass().getSimpleName()
+    if kind == "DeleteFromTable":
+        return delete_rows(spark, _table_name(plan.table().multipartIdentifier()), plan.condition().sql())
+    if kind == "UpdateTable":
+        sets = {a.key().name(): a.value().sql() for a in _parts(plan.assignments())}
+        where = plan.condition().get().sql() if plan.condition().isDefined() else None
+        return update_rows(spark, _table_name(plan.table().multipartIdentifier()), sets, where)
+    if kind == "CreateTableAsSelect":
+        name = _table_name(plan.name().nameParts())
+        if spark.catalog.tableExists(name):
+            spark.sql(text)  # an error, or nothing to do with IF NOT EXISTS
+            return 0
         spark.sql(text)
-        return spark.table(m.group(1)).count()
-    m = _INSERT.match(text)
-    if m:
-        before = spark.table(m.group(1)).count()
+        return spark.table(name).count()
+    if kind == "InsertIntoStatement":
+        name = _table_name(plan.table().multipartIdentifier())
+        spec = {pair._1(): pair._2() for pair in _parts(plan.partitionSpec().toSeq())}
+        # An overwrite leaves only its own rows in what it replaces.
+        written = spark.table(name)
+        for column, value in spec.items():
+            if value.isDefined():
+                written = written.where(f"`{column}` = {sql_literal(value.get())}")
+        before = 0 if plan.overwrite() else written.count()
         spark.sql(text)
-        return _count_written(spark, m.group(1), before)
+        return spark.table(name).count() - before if not spec else written.count() - before
     df = spark.sql(text)
     if df.columns and not text.lower().startswith(("create", "drop", "alter", "truncate", "set", "use")):
         return df.count()

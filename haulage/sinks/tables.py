@@ -22,8 +22,10 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from datetime import date, datetime
+from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +91,36 @@ def full_match(mask: str) -> Callable[[str], bool]:
 
 def align_to(df: DataFrame, spark: SparkSession, target: str, how: str = "by_name") -> tuple[DataFrame, Alignment]:
     alignment = ALIGNERS[how](df.schema, spark.table(target).schema)
-    return alignment.apply(df), alignment
+    return within_declared(alignment.apply(df), spark, target), alignment
+
+
+def within_declared(df: DataFrame, spark: SparkSession, target: str) -> DataFrame:
+    """Fail on text longer than the target declares, while rows are staged and not when they are published.
+
+    Blanks past the declared length are cut, as on any write.
+    """
+    checked = {}
+    for field in spark.table(target).schema.fields:
+        if (declared := re.fullmatch(r"(?:var)?char\((\d+)\)", declared_type(field))) and field.name in df.columns:
+            value, most = F.col(f"`{field.name}`"), int(declared[1])
+            error = F.raise_error(F.lit(f"a value of {field.name} is longer than {declared_type(field)}"))
+            checked[field.name] = (F.when(F.length(value) <= most, value).when(F.length(F.rtrim(value)) <= most, F.left(value, F.lit(most)))
+                                   .when(value.isNotNull(), error))
+    return df.withColumns(checked) if checked else df
+
+
+def observed(obs: Observation, name: str = "rows") -> int:
+    """A count taken during a write.
+
+    When Spark finds at run time that there are no rows, it drops the count
+    from the plan and has no metrics to give.
+    """
+    try:
+        return int(obs.get.get(name) or 0)
+    except Py4JJavaError as error:
+        if "assertion failed" not in str(error.java_exception):
+            raise
+        return 0
 
 
 def stage(df: DataFrame, label: str) -> tuple[str, int]:
@@ -98,7 +129,7 @@ def stage(df: DataFrame, label: str) -> tuple[str, int]:
     path = scratch_path(spark, f"stage-{label}")
     obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return path, int(obs.get["rows"])
+    return path, observed(obs)
 
 
 def _staged(spark: SparkSession, path: str, target: str) -> DataFrame:
@@ -157,7 +188,7 @@ def append(df: DataFrame, target: str, *, align: str = "by_name") -> LoadReport:
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     for_partitioned_write(aligned.observe(obs, F.count(F.lit(1)).alias("rows")), spark, target) \
         .write.insertInto(target)
-    return LoadReport(target, int(obs.get["rows"]), dropped_columns=alignment.dropped)
+    return LoadReport(target, observed(obs), dropped_columns=alignment.dropped)
 
 
 def replace(df: DataFrame, target: str, *, align: str = "by_name",
@@ -215,6 +246,11 @@ def stage_with_labels(df: DataFrame, label: str, column: str) -> tuple[str, int,
     return path, int(got["rows"]), sorted(got["labels"] or [])
 
 
+def _labels_like(df: DataFrame, column: str, mask: str) -> list[str]:
+    """The source's labels that fully match a mask; only the label column is read."""
+    return [r[0] for r in df.select(column).where(F.col(column).rlike(f"^(?:{mask})$")).distinct().collect()]
+
+
 def replace_partitions(df: DataFrame, target: str, *, column: str, mask: str | None = None,
                        labels: Iterable[str] | None = None, source_column: str | None = None,
                        remap_to: str | None = None, truncate: bool = True, align: str = "by_name",
@@ -234,7 +270,8 @@ def replace_partitions(df: DataFrame, target: str, *, column: str, mask: str | N
     source_column = source_column or column
     existing = [p[column] for p in list_partitions(spark, target)]
     if mask is not None:
-        rows_in = df.where(F.col(source_column).rlike(f"^(?:{mask})$"))
+        # A list of labels prunes partitions and reaches the file scan, which a pattern does not.
+        rows_in = df.where(F.col(source_column).isin(_labels_like(df, source_column, mask)))
         match = full_match(mask)
         requested = [p for p in existing if match(p)]
     else:
@@ -242,8 +279,10 @@ def replace_partitions(df: DataFrame, target: str, *, column: str, mask: str | N
         if not requested:
             raise LoadError("no partition labels given")
         rows_in = df.where(F.col(source_column).isin(requested))
-    if remap_to is not None:
-        rows_in = rows_in.withColumn(source_column, F.lit(remap_to))
+    if remap_to is not None and rows_in.isEmpty():
+        raise LoadError(f"the source has no partition {mask or requested} to load as {remap_to!r}")
+    if remap_to is not None or source_column != column:
+        rows_in = rows_in.withColumn(column, F.col(source_column) if remap_to is None else F.lit(remap_to))
     if not truncate:
         report = append(rows_in, target, align=align)
         report.partitions_replaced = []
@@ -291,7 +330,7 @@ def replace_subpartitions(df: DataFrame, target: str, *, column: str, sub_column
     spark = df.sparkSession
     match = full_match(sub_mask)
     existing = [p for p in list_partitions(spark, target) if match(p.get(sub_column))]
-    rows_in = df.where(F.col(sub_column).rlike(f"^(?:{sub_mask})$"))
+    rows_in = df.where(F.col(sub_column).isin(_labels_like(df, sub_column, sub_mask)))
     aligned, alignment = align_to(rows_in, spark, target, align)
     pair = F.concat_ws("\u0000", F.col(column), F.col(sub_column))
     path, rows, pairs = stage_with_labels(aligned.withColumn("_hl_pair", pair), "subpartitions", "_hl_pair")
@@ -375,7 +414,9 @@ def exchange_partition(df: DataFrame, target: str, *, column: str, label: str,
     rows_in = df.where(F.col(column) == F.lit(label))
     aligned, alignment = align_to(rows_in, spark, target, align)
     data_cols = [c for c in aligned.columns if c != column]
-    location = scratch_path(spark, "side")
+    # The new partition belongs to the table, so it lives in the table's own storage.
+    storage = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect() if r.col_name == "Location")
+    location = f"{storage}/{column}={quote(label, safe='')}-{uuid.uuid4().hex[:12]}"
     side = f"side_{uuid.uuid4().hex[:10]}"
     db, _, _ = target.rpartition(".")
     side = f"{db}.{side}" if db else side
@@ -465,6 +506,15 @@ def shard_of(key: str, ranges: Sequence[tuple[int, object, object]]) -> "F.Colum
     return expr
 
 
+def _typed_literal(value: object) -> str:
+    """A bound as standard SQL text: dates and timestamps typed, text quoted, numbers plain."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+
+
 def shard_predicates(key: str, ranges: Sequence[tuple[int, object, object]], *, quote: str = '"') -> list[str]:
     """One SQL predicate per shard, e.g. for a parallel JDBC read (one query per shard).
 
@@ -474,7 +524,7 @@ def shard_predicates(key: str, ranges: Sequence[tuple[int, object, object]], *,
     col = f"{quote}{key}{quote}"
     out = []
     for shard_no, low, high in ranges:
-        out.append(f"{col} IS NULL" if shard_no == 0 else f"{col} >= {low!r} AND {col} <= {high!r}")
+        out.append(f"{col} IS NULL" if shard_no == 0 else f"{col} >= {_typed_literal(low)} AND {col} <= {_typed_literal(high)}")
     return out
 
 

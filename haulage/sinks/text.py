@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from haulage.functions.formats import DATE_PRESETS, encode_record, guard_fields, render_text
 from haulage.operators.align import declared_type
 from haulage.operators.numbering import any_rows, with_row_number
+from haulage.sinks.tables import observed
+from haulage.sources.landing import split_record
 from haulage.workspace import path_exists, read_small_text, write_small_text
 
 MANIFEST = "_manifest.json"
@@ -36,6 +38,7 @@ class ExportReport:
     columns: list[tuple[str, str]] = field(default_factory=list)
     separator: str = "|"
     header: bool = False
+    partitions: list[tuple[str, str]] = field(default_factory=list)
 
 
 def record_column(df: DataFrame, columns: Sequence[str], separator: str, *,
@@ -64,27 +67,26 @@ def write_lines(lines: DataFrame, path: str, *, mode: str = "errorifexists",
                 compression: str | None = None, header: str | None = None,
                 partition_by: Sequence[str] = ()) -> None:
     """Write a one-column DataFrame of records (plus partition columns) as text."""
-    if header is not None and not partition_by:
+    if partition_by:
+        # One set of files per partition value, rebalanced so a hot value spans tasks.
+        lines = lines.hint("rebalance", *partition_by)
+    if header is not None:
         # The CSV writer puts a header at the top of every file it writes; with one
         # pre-rendered column and quoting, trimming and escaping switched off it
         # writes each record verbatim.
-        writer = (lines.select(F.col("value").alias(header)).write.mode(mode)
+        writer = (lines.select(F.col("value").alias(header), *partition_by).write.mode(mode)
                   .option("header", True).option("sep", "\u0001").option("quote", "\u0000")
                   .option("escapeQuotes", False).option("emptyValue", "").option("nullValue", "")
                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                   .option("lineSep", "\n"))
         if compression:
             writer = writer.option("compression", compression)
-        writer.csv(path)
+        (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
         return
     writer = lines.write.mode(mode).option("lineSep", "\n")
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:
-        # One set of files per partition value, rebalanced so a hot value spans tasks.
-        writer = lines.hint("rebalance", *partition_by).write.mode(mode).option("lineSep", "\n")
-        if compression:
-            writer = writer.option("compression", compression)
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
 
@@ -107,15 +109,24 @@ def export_delimited(df: DataFrame, path: str, *, separator: str = "|", header:
     spark = df.sparkSession
     data_cols = [c for c in df.columns if c not in partition_by]
     appending = mode == "append" and path_exists(spark, path)
+    prior = read_manifest(spark, path) if appending and path_exists(spark, f"{path}/{MANIFEST}") else None
+    if appending and manifest and prior is None:
+        raise ValueError(f"{path} has no manifest that an appended run could extend")
     out = any_rows(df, limit) if limit else df
     line = record_column(out, data_cols, separator, date_preset=date_preset, ts_preset=ts_preset)
+    if header or (prior and prior["header"]):
+        # A reader tells the header by its text, so no record may equal it.
+        line = F.when(line == separator.join(data_cols), F.raise_error(F.lit("a record equals the header line"))).otherwise(line)
+    if header and not appending:
+        # The writer that puts a header into every file would quote such a record.
+        line = F.when(F.instr(line, "\r") > 0, F.raise_error(F.lit("a record under a header holds a carriage return"))).otherwise(line)
     obs = Observation(f"export_{uuid.uuid4().hex[:8]}")
     lines = out.select(line.alias("value"), *[F.col(p) for p in partition_by])
     if order_by:
         lines = out.orderBy(*order_by).select(line.alias("value"), *[F.col(p) for p in partition_by])
     lines = lines.observe(obs, F.count(F.lit(1)).alias("rows"))
     head = separator.join(data_cols) if header and not appending else None
-    if head is not None and len(data_cols) == 1:
+    if head is not None and len(data_cols) == 1 and not partition_by:
         lines = _with_header_per_partition(lines, head)
         head_for_writer = None
     else:
@@ -123,8 +134,14 @@ def export_delimited(df: DataFrame, path: str, *, separator: str = "|", header:
     write_lines(lines, path, mode=mode, compression=compression, header=head_for_writer,
                 partition_by=partition_by)
     columns = [(c, declared_type(df.schema[c])) for c in data_cols]
-    report = ExportReport(path, int(obs.get["rows"] or 0), columns, separator, head is not None)
-    if manifest:
+    report = ExportReport(path, observed(obs), columns, separator, head is not None,
+                          [(c, declared_type(df.schema[c])) for c in partition_by])
+    if prior:
+        # The manifest describes the whole export: all its rows, and headers if the first run wrote them.
+        whole = replace(report, rows_written=report.rows_written + prior["row_count"], header=prior["header"])
+        write_manifest(spark, whole, prior["source_name"], compression=prior["compression"],
+                       date_preset=prior["date_preset"], ts_preset=prior["timestamp_preset"])
+    elif manifest:
         write_manifest(spark, report, source_name or "", compression=compression,
                        date_preset=date_preset, ts_preset=ts_preset)
     return report
@@ -137,6 +154,7 @@ def write_manifest(spark: SparkSession, report: ExportReport, source_name: str,
     body = {
         "source_name": source_name,
         "columns": [{"name": n, "ordinal": i + 1, "data_type": t} for i, (n, t) in enumerate(report.columns)],
+        "partition_columns": [{"name": n, "data_type": t} for n, t in report.partitions],
         "separator": report.separator,
         "line_separator": "\n",
         "header": report.header,
@@ -250,22 +268,23 @@ def typed_from_text(text: Column, data_type: str, *, date_preset: str = "export_
 def load_export(spark: SparkSession, path: str) -> DataFrame:
     """Rebuild the typed rows of an export from its files and manifest alone.
 
-    The CSV reader splits on the recorded separator with quoting disabled and
-    drops the header line at the top of every file; empty fields are NULL and
-    each column is converted back to the type the manifest records.
+    Lines are split on the recorded separator and header lines dropped; empty
+    fields are NULL and each column is converted back to the type the manifest
+    records.  Partition columns come last, read as text first, so a label like
+    ``007`` stays as it is.
     """
     m = read_manifest(spark, path)
-    names = [c["name"] for c in m["columns"]]
-    reader = (spark.read.schema(", ".join(f"`{n}` string" for n in names))
-              .option("sep", m["separator"]).option("header", bool(m["header"]))
-              .option("quote", "\u0000").option("escape", "\u0001").option("lineSep", "\n")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "FAILFAST").option("enforceSchema", True))
-    raw = reader.csv(path)
-    return raw.select(*[typed_from_text(F.col(f"`{c['name']}`"), c["data_type"],
-                                        date_preset=m.get("date_preset", "export_date"),
-                                        ts_preset=m.get("timestamp_preset", "export_ts")).alias(c["name"])
-                        for c in m["columns"]])
+    folders = m.get("partition_columns", [])
+    raw = (spark.read.schema(", ".join(["value string", *(f"`{c['name']}` string" for c in folders)]))
+           .option("lineSep", "\n").text(path))
+    if m["header"]:
+        raw = raw.where(F.col("value") != m["separator"].join(c["name"] for c in m["columns"]))
+    parts = split_record(F.col("value"), m["separator"])
+    typed = lambda text, c: typed_from_text(text, c["data_type"], date_preset=m["date_preset"],
+                                            ts_preset=m["timestamp_preset"]).alias(c["name"])
+    return raw.select(*[typed(F.get(parts, i), c) for i, c in enumerate(m["columns"])],
+                      *[F.col(f"`{c['name']}`").cast(c["data_type"].replace("varchar", "string").split("(")[0]
+                                                     if "char" in c["data_type"] else c["data_type"]).alias(c["name"]) for c in folders])
 
 
 # Quoted CSV keeps any text: separators, quotes, newlines, blanks, empty strings.

@@ -40,14 +40,14 @@ def scan_table(df: DataFrame, columns: Sequence[str] | None = None, where: str |
 
 
 def combine_predicates(*predicates: str | Column | None) -> Column:
-    """AND together a job's conditions; a NULL result counts as not true."""
+    """AND together a job's conditions, for use in ``where``, which drops NULL results too."""
     cols = [F.expr(p) if isinstance(p, str) else p for p in predicates if p is not None]
     if not cols:
         return F.lit(True)
     out = cols[0]
     for c in cols[1:]:
         out = out & c
-    return F.coalesce(out, F.lit(False))
+    return out
 
 
 def strip_statement(sql: str) -> str:
@@ -128,8 +128,7 @@ def partitions_matching(df: DataFrame, column: str, mask: str) -> list[str]:
 
 def scan_partition_regex(df: DataFrame, column: str, mask: str) -> DataFrame:
     """Rows of every partition whose label fully matches ``mask`` (anchored both ends)."""
-    partitions_matching(df, column, mask)
-    return df.where(F.col(column).rlike(f"^(?:{mask})$"))
+    return df.where(F.col(column).isin(partitions_matching(df, column, mask)))
 
 
 def window_days(spec: str, as_of: date, default_end: int = 750) -> list[date]:

@@ -73,21 +73,21 @@ def _levels(points: DataFrame, count: int, shard_size: int, half: Column, sample
     return [(v, int(np.median(d))) for v, d in zip(vantage, distances, strict=True)]
 
 
-def _add(values: Column, amount: Column) -> Column:
-    return F.transform(values, lambda x: x + amount)
-
-
 def _shards(half: Column, levels: list[tuple[int, int]], reach: int) -> tuple[Column, Column]:
     """The shard where a point lives, and all the shards it visits (its own included)."""
-    own, visits = F.lit(0).cast("long"), F.array(F.lit(0).cast("long"))
+    own, sides = F.lit(0).cast("long"), []
     for k, (vantage, radius) in enumerate(levels):
         distance = F.bit_count(half.bitwiseXOR(F.lit(vantage)))
-        outer = F.lit(1 << k)
-        own = own + F.when(distance > radius, outer).otherwise(0)
-        beyond = _add(visits, outer)
-        visits = (F.when(distance > radius + reach, beyond).when(distance <= radius - reach, visits)
-                  .otherwise(F.concat(visits, beyond)))
-    return own, visits
+        inner, outer = F.lit(0).cast("long"), F.lit(1 << k).cast("long")
+        own = own + F.when(distance > radius, outer).otherwise(inner)
+        sides.append(F.when(distance > radius + reach, F.array(outer)).when(distance <= radius - reach, F.array(inner))
+                     .otherwise(F.array(inner, outer)))
+    start = F.array(F.lit(0).cast("long"))
+    if not sides:
+        return own, start
+    # Every choice of a side at each level names one shard.
+    both = lambda shards, side: F.flatten(F.transform(shards, lambda x: F.transform(side, lambda y: x + y)))
+    return own, F.aggregate(F.array(*sides), start, both)
 
 
 def _links(bits: int):

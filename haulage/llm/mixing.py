@@ -117,7 +117,7 @@ def plan_mix(sized: DataFrame, quotas: dict[object, float], *, seed: int = 0, ma
         for members, repeats, rest, cut in plan:
             at_, before_, _ = cuts.get(tuple(members), (None, 0, 0))
             if not rest:
-                found.append((members, repeats, 0, 0))
+                found.append((members, repeats, 0, cut << STEP_BITS))
             elif at_ is None:
                 found.append((members, repeats, rest, cut << STEP_BITS))
             else:

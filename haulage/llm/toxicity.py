@@ -2,7 +2,7 @@
 
 The model is a logistic regression over the words of a text, trained on
 labelled documents.  Its loss has a second part: every training text that names
-a group is paired with the same text naming another group, and the squared
+a group is paired with the same text naming other groups, and the squared
 difference of their scores is penalised.  Words for groups therefore can't
 carry toxicity, and neutral mentions raise no alarm.
 """
@@ -65,30 +65,26 @@ def fit(texts: list[str | None], labels: list[int], *, terms: tuple[str, ...] =
     if len(set(labels)) < 2:
         return ToxicityModel({}, float(prior))
     rows = [distinct_words(t) for t in texts]
-    group = set(terms)
     words = list(dict.fromkeys([*_features(rows, y, min_rows, max_words), *terms]))
     index = {w: k for k, w in enumerate(words)}
     cells = [(r, index[w]) for r, found in enumerate(rows) for w in sorted(found & index.keys())]
     at, word = (np.array(x, dtype=np.int64) for x in (zip(*cells, strict=True) if cells else ((), ())))
-    # Each mention of a group and its counterfactual: the next term of the list in its place.
-    swapped = {t: terms[(k + 1 + k % 3) % len(terms)] for k, t in enumerate(terms)}
-    pairs = Counter((index[w], index[swapped[w]]) for found in rows for w in found & group)
-    one, other = (np.array(x, dtype=np.int64) for x in (zip(*pairs, strict=True) if pairs else ((), ())))
-    often = np.array(list(pairs.values()), dtype=float) / len(rows)
+    # Each text that names a group has a counterfactual for every other group of the list, all equally likely.
+    groups = np.array([index[t] for t in terms], dtype=np.int64)
+    often = np.array([sum(t in found for found in rows) for t in terms]) / len(rows)
     w, bias, speed, bias_speed = np.zeros(len(words)), prior, np.full(len(words), 1e-8), 1e-8
     balance = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
     for _ in range(steps):
         z = bias + np.bincount(at, weights=w[word], minlength=len(rows))
         error = balance * (1 / (1 + np.exp(-np.clip(z, -500, 500))) - y) / len(rows)
         slope = np.bincount(word, weights=error[at], minlength=len(words)) + shrinkage * w
-        # The score of a sentence and of its counterfactual differ by the difference of the two terms' weights.
-        gap = 2 * fairness * often * (w[one] - w[other])
-        np.add.at(slope, one, gap)
-        np.add.at(slope, other, -gap)
+        # A text and its counterfactuals differ in score by the difference of the terms' weights.
+        gap = 2 * fairness * often * (w[groups] - w[groups].mean())
+        slope[groups] += gap - gap.mean()
         speed += slope ** 2
-        w -= 0.5 * slope / np.sqrt(speed)
+        w -= 0.2 * slope / np.sqrt(speed)
         bias_speed += error.sum() ** 2
-        bias -= 0.5 * error.sum() / np.sqrt(bias_speed)
+        bias -= 0.2 * error.sum() / np.sqrt(bias_speed)
     return ToxicityModel({a: float(b) for a, b in zip(words, w, strict=True)}, float(bias))
 
 

@@ -10,7 +10,7 @@ carry toxicity, and neutral mentions raise no alarm.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,7 +42,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def _features(rows: list[set[str]], labels: np.ndarray, min_rows: int, limit: int) -> list[str]:
+def _features(rows: Iterable[set[str]], labels: np.ndarray, min_rows: int, limit: int) -> list[str]:
     """Words in at least ``min_rows`` texts whose share among toxic texts differs most surely from that among others."""
     seen = (Counter(), Counter())
     for words, label in zip(rows, labels, strict=True):
@@ -64,19 +64,19 @@ def fit(texts: list[str | None], labels: list[int], *, terms: tuple[str, ...] =
     prior = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
     if len(set(labels)) < 2:
         return ToxicityModel({}, float(prior))
-    rows = [distinct_words(t) for t in texts]
-    words = list(dict.fromkeys([*_features(rows, y, min_rows, max_words), *terms]))
+    # Texts are split anew on each pass: sets of words of all texts at once would fill the driver.
+    words = list(dict.fromkeys([*_features(map(distinct_words, texts), y, min_rows, max_words), *terms]))
     index = {w: k for k, w in enumerate(words)}
-    cells = [(r, index[w]) for r, found in enumerate(rows) for w in sorted(found & index.keys())]
+    cells = [(r, index[w]) for r, found in enumerate(map(distinct_words, texts)) for w in sorted(found & index.keys())]
     at, word = (np.array(x, dtype=np.int64) for x in (zip(*cells, strict=True) if cells else ((), ())))
     # Each text that names a group has a counterfactual for every other group of the list, all equally likely.
     groups = np.array([index[t] for t in terms], dtype=np.int64)
-    often = np.array([sum(t in found for found in rows) for t in terms]) / len(rows)
+    often = np.bincount(word, minlength=len(words))[groups] / len(texts)
     w, bias, speed, bias_speed = np.zeros(len(words)), prior, np.full(len(words), 1e-8), 1e-8
     balance = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
     for _ in range(steps):
-        z = bias + np.bincount(at, weights=w[word], minlength=len(rows))
-        error = balance * (1 / (1 + np.exp(-np.clip(z, -500, 500))) - y) / len(rows)
+        z = bias + np.bincount(at, weights=w[word], minlength=len(texts))
+        error = balance * (1 / (1 + np.exp(-np.clip(z, -500, 500))) - y) / len(texts)
         slope = np.bincount(word, weights=error[at], minlength=len(words)) + shrinkage * w
         # A text and its counterfactuals differ in score by the difference of the terms' weights.
         gap = 2 * fairness * often * (w[groups] - w[groups].mean())

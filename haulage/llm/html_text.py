@@ -36,8 +36,9 @@ NOISE = frozenset("""ad ads adv advert advertisement advertisements adverts adse
     commentlist comments complementary consent contentinfo cookie cookies disqus disclaimer dialog footer gdpr masthead menu modal nav navbar
     navigation newsletter notice notification pager pagination popup promo promoted promotion recommended recommendations related respond
     replies search share sharing sidebar sidenav signup skip social sponsor sponsored subscribe subscription toast toolbar widget""".split())
-#: Words that say the element is the main text after all, as in ``content with-sidebar``.
-TEXT = frozenset("article body content entry has main no post story with without".split())
+#: Words that name the main text, as in ``entry-content``, and words that take back the next one, as in ``with-sidebar``.
+TEXT = frozenset("article body content entry main post story text".split())
+BESIDE = frozenset("has no with without".split())
 
 
 class Element:
@@ -50,17 +51,30 @@ class Element:
 
 
 def is_noise(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
+    """Whether an element says that it is not the main text, by its tag or by a name in its class, id or role.
+
+    A name of one word, like ``sidebar``, decides.  Otherwise a name made of
+    words for the main text, like ``post``, outweighs longer ones like
+    ``comments-open``.
+    """
     if tag in NEVER_TEXT or tag == "header" and not inside_article:
         return True
     if tag in ("html", "body", "main", "article"):
         return False
-    said: set[str] = set()
+    names: list[list[str]] = []
     for name, value in attrs:
-        if name in ("hidden",) or name == "aria-hidden" and value == "true":
+        if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
         if value and name in ("class", "id", "role"):
-            said.update(re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
-    return bool(said & NOISE) and not said & TEXT
+            spaced = re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower()
+            names += [re.findall(r"[a-z0-9]+", one) for one in spaced.split()]
+            if not inside_article and (["site", "header"] in names or name == "id" and names[-1:] == [["header"]]):
+                return True
+    if any(len(words) == 1 and words[0] in NOISE for words in names):
+        return True
+    if any(words and TEXT.issuperset(words) for words in names):
+        return False
+    return any(word in NOISE and before not in BESIDE for words in names for before, word in zip(["", *words], words, strict=False))
 
 
 class _Tree(HTMLParser):

@@ -124,6 +124,13 @@ def test_article_without_its_surroundings():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>Menu</nav>") == ""
 
 
+def test_names_of_elements_tell_text_from_surroundings():
+    page = """<div id="header">Site name</div><div id="main-content" class="post comments-open with-sidebar"><p>Long enough text of the post.</p>
+        <div class="post-comments"><p>I agree with all of it.</p></div><div class="sidebar content"><p>Latest news here.</p></div>
+        <div class="content-sidebar"><p>Others also read this.</p></div><div class="no-ads"><p>The end of the post.</p></div></div>"""
+    assert html_text.main_text(page) == "Long enough text of the post.\n\nThe end of the post."
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     body = "<p>" + "x" * 200
     pages = spark.createDataFrame([(1, "u\n1", body), (2, None, body), (3, "u", ""), (4, "u", ""), (5, "ü", "é" * 99)], "id long, u string, h string")

@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.with_repeats(sized, plan)
     totals = spark.createDataFrame([([s], sizes[s], targets[s]) for s in sizes],
                                    "members array<string>, source_size long, target double")
-    return (mixed.join(totals, "members")
+    return (mixed.join(F.broadcast(totals), "members")
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")))
 
 

@@ -104,7 +104,7 @@ def plan_mix(sized: DataFrame, quotas: dict[object, float], *, seed: int = 0, ma
         # Within the last range found, which part holds the place where the rest is filled?
         bits = STEP_BITS * (STEPS - step)
         at = F.shiftright("place", bits)
-        parts = (ordered.join(spark.createDataFrame(plan, schema), "members")
+        parts = (ordered.join(F.broadcast(spark.createDataFrame(plan, schema)), "members")
                  .where((F.col("rest") > 0) & (F.shiftright("place", bits + STEP_BITS) == F.col("cut")))
                  .groupBy("members", "repeats", "rest", at.alias("at")).agg(F.sum("size").alias("size")))
         before = F.sum("size").over(Window.partitionBy("members").orderBy("at")) - F.col("size")
@@ -128,6 +128,7 @@ def plan_mix(sized: DataFrame, quotas: dict[object, float], *, seed: int = 0, ma
 
 def with_repeats(sized: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataFrame:
     """Add ``repeats``, how often the mix takes each row of ``members`` and ``key``: 0 leaves it out."""
+    # The plan has a row per membership pattern: the catalogue that the flow held on the driver.
     extra = (_order(seed, F.col("key")) < F.col("cut")).cast("int")
-    return (sized.join(plan.withColumnRenamed("repeats", "whole"), "members", "left")
+    return (sized.join(F.broadcast(plan.withColumnRenamed("repeats", "whole")), "members", "left")
             .withColumn("repeats", F.coalesce(F.col("whole") + extra, F.lit(0))).drop("whole", "cut"))

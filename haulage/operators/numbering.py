@@ -170,9 +170,17 @@ def approx_shard_ranges(df: DataFrame, key: str, n: int, relative_error: float =
 
     ``approxQuantile`` returns n - 1 cut points (a driver-side list bounded by
     n); every row is then tagged by comparing its key with the cuts and the
-    ranges are summarised by one partial-then-final aggregation.
+    ranges are summarised by one partial-then-final aggregation.  Quantiles are
+    doubles, which hold whole numbers exactly only up to 2^53, so for bigint
+    keys they are taken of the distance to the smallest key.
     """
-    cuts = df.approxQuantile(key, [i / n for i in range(1, n)], relative_error)
+    shares = [i / n for i in range(1, n)]
+    if isinstance(df.schema[key].dataType, T.LongType):
+        low = df.agg(F.min(key)).first()[0] or 0
+        away = df.select((F.col(key).cast("decimal(20,0)") - F.lit(low)).cast("double").alias("away"))
+        cuts = [min(low + int(c), 2**63 - 1) for c in away.approxQuantile("away", shares, relative_error)]
+    else:
+        cuts = df.approxQuantile(key, shares, relative_error)
     shard = F.lit(1)
     for c in cuts:
         shard = shard + F.when(F.col(key) > F.lit(c), 1).otherwise(0)
@@ -203,20 +211,17 @@ def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-SMALL_LIMIT = 1_000_000
-
-
-def any_rows(df: DataFrame, n: int, *, small_limit: int = SMALL_LIMIT) -> DataFrame:
-    """Any ``n`` rows of a DataFrame (0 means all), without a single-task limit for large n.
+def any_rows(df: DataFrame, n: int, *, spread: bool = False) -> DataFrame:
+    """Any ``n`` rows of a DataFrame (0 means all).
 
-    Small limits use ``limit``.  A large one would pull up to n rows through
-    one task, so instead each row's position within its partition is kept,
-    the rows are written once to the shared folder, and rows are kept while
-    the per-partition offset plus their position stays within n.
+    ``limit`` brings the rows it keeps through one task.  For millions of them
+    ask for ``spread``: each row's position within its partition is kept, the
+    rows are written once to the shared folder, and rows stay while the
+    per-partition offset plus their position is within n.
     """
     if n <= 0:
         return df
-    if n <= small_limit:
+    if not spread:
         return df.limit(n)
     tagged = materialize(df.withColumn(_PID, F.spark_partition_id())
                          .withColumn(_MID, F.monotonically_increasing_id()), "any-rows")
@@ -228,15 +233,19 @@ def any_rows(df: DataFrame, n: int, *, small_limit: int = SMALL_LIMIT) -> DataFr
             .drop(_PID, _MID, "_hl_offset"))
 
 
-def limit_per_label(df: DataFrame, label: str, n: int, order: Sequence[str]) -> DataFrame:
-    """Any ``n`` rows per label value (0 means all rows), for trial copies.
+def limit_per_label(df: DataFrame, label: str, n: int, order: Sequence[str], *, spread: bool = False) -> DataFrame:
+    """The first ``n`` rows per label value (0 means all rows), for trial copies.
 
     ``row_number() <= n`` over the label is planned with a partial group limit
-    before its shuffle, so each task sends at most n rows per label and a hot
-    label never reaches one task whole.
+    before its shuffle for n up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000).  For more rows ask
+    for ``spread``, which numbers a label over many partitions.
     """
     if n <= 0:
         return df
+    if spread:
+        ranked = with_running_sum(df.withColumn("_hl_one", F.lit(1).cast("long")), order, "_hl_one", "_hl_rn", by=[label])
+        return ranked.where(F.col("_hl_rn") <= n).drop("_hl_rn", "_hl_one")
     w = Window.partitionBy(label).orderBy(*order)
     return df.withColumn("_hl_rn", F.row_number().over(w)).where(F.col("_hl_rn") <= n).drop("_hl_rn")
 
@@ -246,15 +255,15 @@ def rownum_below(n: int) -> int:
     return max(n - 1, 0)
 
 
-def page(df: DataFrame, key: str, offset: int, size: int, *, small_limit: int = SMALL_LIMIT,
+def page(df: DataFrame, key: str, offset: int, size: int, *, spread: bool = False,
          position: str = "pos") -> DataFrame:
     """Rows ``offset + 1 .. offset + size`` in ``key`` order, with their 1-based position.
 
-    A shallow page is a top-k (each task keeps offset + size rows).  A deep
-    page numbers the rows without a single-task window and filters the
-    positions, so the work stays spread over the cluster.
+    A page is a top-k: each task keeps offset + size rows.  For a page millions
+    of rows down ask for ``spread``, which numbers the rows without a
+    single-task window and filters the positions.
     """
-    if offset + size <= small_limit:
+    if not spread:
         top = df.orderBy(F.col(key).asc_nulls_first()).offset(offset).limit(size)
         # At most ``size`` rows remain, so numbering them in one window is bounded.
         return top.withColumn(position, (F.row_number().over(Window.orderBy(F.col(key).asc_nulls_first()))

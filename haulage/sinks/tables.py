@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.operators.align import Alignment, align_by_name, align_simple_types, align_strict, declared_type
+from haulage.operators.numbering import shard_ranges
+from haulage.sources.jdbc import read_jdbc
 from haulage.workspace import remove_own_path, scratch_path
 
 Validator = Callable[[DataFrame], None]
@@ -49,10 +51,33 @@ class LoadReport:
     rows_per_shard: dict[int, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class CopyOptions:
+    """What one table of a multi-table copy does differently: a filter, a mask over whole partition labels, its alignment."""
+
+    where: str | None = None
+    mask_column: str | None = None
+    mask: str | None = None
+    align: str = "by_name"
+
+    def select(self, df: DataFrame) -> DataFrame:
+        if self.mask is not None:
+            df = df.where(F.col(self.mask_column).isin(_labels_like(df, self.mask_column, self.mask)))
+        return df.where(self.where) if self.where else df
+
+
 class LoadError(RuntimeError):
     """A load was refused or failed validation; the target is unchanged."""
 
 
+class CopyFailed(LoadError):
+    """Some tables of a multi-table copy failed; ``report`` tells which, the others are loaded."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
+
+
 def sql_literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -467,11 +492,12 @@ def create_from_query(df: DataFrame, target: str) -> LoadReport:
 
 def copy_tables(spark: SparkSession, names: Sequence[str], source: Callable[[str], DataFrame],
                 target: Callable[[str], str], *, mode: str = "TRUNCATE",
-                raise_on_failure: bool = True, parallelism: int = 1) -> DataFrame:
-    """Copy a list of tables with the same options; repeated names collapse.
+                options: Mapping[str, CopyOptions] | None = None, raise_on_failure: bool = True,
+                parallelism: int = 1) -> DataFrame:
+    """Copy a list of tables; repeated names collapse and ``options`` holds what differs by table.
 
     Returns one report row per distinct name (lower case): table_name,
-    rows_written, status.  With ``parallelism`` > 1 the loads are submitted
+    rows_written, status, dropped_columns, error.  With ``parallelism`` > 1 the loads are submitted
     as concurrent Spark jobs that share the cluster.  A failed table keeps
     its old target; with ``raise_on_failure`` the job then fails after the
     report is built.
@@ -483,17 +509,20 @@ def copy_tables(spark: SparkSession, names: Sequence[str], source: Callable[[str
 
     def one(name: str):
         try:
-            return (name, load(source(name), target(name), mode).rows_written, "OK"), None
+            chosen = (options or {}).get(name, CopyOptions())
+            done = load(chosen.select(source(name)), target(name), mode, align=chosen.align)
+            return (name, done.rows_written, "OK", done.dropped_columns, None), None
         except Exception as exc:
-            return (name, None, "FAILED"), exc
+            return (name, None, "FAILED", None, str(exc)), exc
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, seen))
     rows = [r for r, _ in results]
     failures = [(r[0], e) for r, e in results if e is not None]
-    result = spark.createDataFrame(rows, "table_name string, rows_written bigint, status string")
+    result = spark.createDataFrame(rows, "table_name string, rows_written bigint, status string, "
+                                         "dropped_columns array<string>, error string")
     if failures and raise_on_failure:
-        raise LoadError(f"copy failed for {[n for n, _ in failures]}") from failures[0][1]
+        raise CopyFailed(f"copy failed for {[n for n, _ in failures]}", result) from failures[0][1]
     return result
 
 
@@ -507,11 +536,11 @@ def shard_of(key: str, ranges: Sequence[tuple[int, object, object]]) -> "F.Colum
 
 
 def _typed_literal(value: object) -> str:
-    """A bound as standard SQL text: dates and timestamps typed, text quoted, numbers plain."""
+    """A bound in a database's SQL: text quoted, numbers plain, dates and timestamps in the form every JDBC driver translates."""
     if isinstance(value, datetime):
-        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+        return f"{{ts '{value.isoformat(sep=' ')}'}}"
     if isinstance(value, date):
-        return f"DATE '{value.isoformat()}'"
+        return f"{{d '{value.isoformat()}'}}"
     return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
 
 
@@ -553,3 +582,41 @@ def copy_sharded(df: DataFrame, target: str, *, key: str, ranges: Sequence[tuple
     return LoadReport(target, sum(per.values()),
                       dropped_columns=[c for c in alignment.dropped if c != "_hl_shard"],
                       rows_per_shard=per)
+
+
+def cut_predicates(column: str, cuts: Sequence[object]) -> list[str]:
+    """SQL conditions that deal every row of a database table to exactly one range, NULL keys to the last.
+
+    A range holds the keys up to its cut that no range before it holds.  That
+    stays complete and free of overlaps even if the database orders text
+    differently than Spark does.
+    """
+    above = [f"{column} > {_typed_literal(c)}" for c in cuts]
+    ranges = [" AND ".join([*above[:k], f"{column} <= {_typed_literal(c)}"]) for k, c in enumerate(cuts)]
+    return [*ranges, " AND ".join(above or [f"{column} IS NOT NULL"]), f"{column} IS NULL"]
+
+
+def copy_from_database(spark: SparkSession, alias: str, table: str, target: str, *, key: str, shards: int = 8,
+                       max_shards: int = 20, align: str = "by_name") -> LoadReport:
+    """Append a database table, read in key ranges side by side by separate queries.
+
+    The key may be a number, date, timestamp or text, repeat and be NULL: rows
+    with equal keys share a range and NULL keys have one of their own.  All
+    ranges are written by one Spark job, so if one fails nothing is appended.
+    The report counts the rows of each range, the NULL keys as the last.
+    """
+    if not 1 <= shards <= max_shards:
+        raise LoadError(f"between 1 and {max_shards} shards are allowed")
+    source = read_jdbc(spark, alias, table)
+    column = next(f.name for f in source.schema.fields if f.name.lower() == key.lower())
+    ranges = shard_ranges(source.select(column), column, shards).where("shard_no > 0").select("high_key").distinct()
+    cuts = sorted(r.high_key for r in ranges.collect())[:-1]
+    predicates = cut_predicates('"' + column.replace('"', '""') + '"', cuts)
+    # Each condition is one partition of the read.
+    rows = read_jdbc(spark, alias, table, predicates=predicates).withColumn("_hl_shard", F.spark_partition_id())
+    obs = Observation(f"ranges_{uuid.uuid4().hex[:8]}")
+    counted = rows.observe(obs, *[F.count(F.when(F.col("_hl_shard") == k, 1)).alias(f"s{k}") for k in range(len(predicates))])
+    aligned, alignment = align_to(counted, spark, target, align)
+    for_partitioned_write(aligned, spark, target).write.insertInto(target)
+    per = {k: observed(obs, f"s{k}") for k in range(len(predicates))}
+    return LoadReport(target, sum(per.values()), dropped_columns=[c for c in alignment.dropped if c != "_hl_shard"], rows_per_shard=per)

@@ -93,8 +93,8 @@ def new_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def materialize(df, label: str):
-    """Write a DataFrame under the checkpoint root and read it back.
+def write_scratch(df, label: str):
+    """Write a DataFrame under the checkpoint root; returns it read back, and its path.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan
     once (a checkpoint runs it a second time to write its files), and the
@@ -104,4 +104,9 @@ def materialize(df, label: str):
     path = scratch_path(spark, f"mat-{label}")
     df.write.parquet(path)
     # The schema is known, so reading back needs no pass over the file footers.
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def materialize(df, label: str):
+    """A DataFrame written under the checkpoint root and read back, to be used for as long as the session lives."""
+    return write_scratch(df, label)[0]

@@ -133,7 +133,7 @@ def test_copy_tables_collapses_names(spark, db):
         spark.sql(f"CREATE TABLE {db}.{n} (id int) USING parquet")
     src = {"x": spark.range(3).select(F.col("id").cast("int")), "y": spark.range(5).select(F.col("id").cast("int"))}
     report = sink.copy_tables(spark, ["x", "Y", "x"], lambda n: src[n], lambda n: f"{db}.{n}", parallelism=2)
-    assert sorted(tuple(r) for r in report.collect()) == [("x", 3, "OK"), ("y", 5, "OK")]
+    assert sorted(tuple(r) for r in report.collect()) == [("x", 3, "OK", [], None), ("y", 5, "OK", [], None)]
 
 
 def test_copy_tables_failure_mid_list_keeps_old_target(spark, db):
@@ -147,7 +147,8 @@ def test_copy_tables_failure_mid_list_keeps_old_target(spark, db):
     src = {"x": good, "y": bad, "z": good}
     report = sink.copy_tables(spark, ["x", "y", "z"], lambda n: src[n], lambda n: f"{db}.{n}",
                               raise_on_failure=False, parallelism=2)
-    assert sorted(tuple(r) for r in report.collect()) == [("x", 4, "OK"), ("y", None, "FAILED"), ("z", 4, "OK")]
+    assert sorted(tuple(r)[:3] for r in report.collect()) == [("x", 4, "OK"), ("y", None, "FAILED"), ("z", 4, "OK")]
+    assert [r.table_name for r in report.collect() if r.error] == ["y"]
     assert _ids(spark, f"{db}.x") == [0, 1, 2, 3] == _ids(spark, f"{db}.z")
     assert _ids(spark, f"{db}.y") == [100]
     with pytest.raises(sink.LoadError):
@@ -175,3 +176,11 @@ def test_partitioned_writes_are_rebalanced(spark, db):
     t = _target(spark, db)
     plan = sink.for_partitioned_write(_source(spark), spark, t)._jdf.queryExecution().optimizedPlan().toString()
     assert "RebalancePartitions" in plan
+
+
+def test_copied_tables_take_their_own_filter_mask_and_name(spark, db):
+    rows = spark.createDataFrame([("JAN_1", 1), ("JAN_2", 2), ("FEB_1", 3)], "part string, k int")
+    spark.sql(f"CREATE TABLE {db}.january (part string, k int) USING parquet")
+    options = {"sales": sink.CopyOptions(where="k > 1", mask_column="part", mask="JAN_.")}
+    sink.copy_tables(spark, ["sales"], lambda n: rows, lambda n: sink.resolve_target(n, to_schema=db, to_table="january"), options=options)
+    assert [tuple(r) for r in spark.table(f"{db}.january").collect()] == [("JAN_2", 2)]

@@ -70,6 +70,11 @@ def test_approx_ranges_are_complete_and_disjoint(spark):
     assert all(abs(r.num_rows - n_rows / 8) <= 0.02 * n_rows for r in ranges)
 
 
+def test_approx_ranges_of_keys_past_double_precision(spark):
+    df = spark.range(2**60, 2**60 + 8).withColumnRenamed("id", "k")
+    assert [r.num_rows for r in numbering.approx_shard_ranges(df, "k", 8).collect()] == [1] * 8
+
+
 def test_hash_buckets_are_stable_per_key(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, s string")
     rows = df.select(numbering.hash_bucket(["k", "s"], 16).alias("b"), "k").collect()
@@ -92,9 +97,9 @@ def test_record_layout(spark):
 def test_deep_page_and_large_limit_paths(spark):
     df = spark.range(1000).withColumnRenamed("id", "k")
     shallow = [tuple(r) for r in numbering.page(df, "k", 200, 5).collect()]
-    deep = [tuple(r) for r in numbering.page(df, "k", 200, 5, small_limit=10).orderBy("pos").collect()]
+    deep = [tuple(r) for r in numbering.page(df, "k", 200, 5, spread=True).orderBy("pos").collect()]
     assert shallow == deep == [(200 + i, 201 + i) for i in range(5)]
-    assert numbering.any_rows(df, 333, small_limit=10).count() == 333
+    assert numbering.any_rows(df, 333, spread=True).count() == 333
     assert [r.k for r in numbering.page_after(df, "k", 990, 3).collect()] == [991, 992, 993]
 
 
@@ -104,6 +109,8 @@ def test_limit_per_label_and_rownum(spark):
            .withColumnRenamed("count", "n").collect()}
     assert got == {"a": 10, "b": 1}
     assert numbering.limit_per_label(df, "g", 0, ["k"]).count() == 51
+    spread = numbering.limit_per_label(df, "g", 10, ["k"], spread=True)
+    assert sorted(r.k for r in spread.where("g = 'a'").collect()) == list(range(10)) and spread.columns == df.columns
     assert numbering.rownum_below(101) == 100
 
 

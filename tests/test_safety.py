@@ -101,4 +101,17 @@ def test_statements_report_what_they_did(spark, short_codes):
 def test_shard_bounds_are_typed_sql():
     from datetime import date
     assert sink.shard_predicates("d", [(0, None, None), (1, date(2015, 1, 1), date(2015, 2, 1)), (2, "a'b", "c")]) == [
-        '"d" IS NULL', "\"d\" >= DATE '2015-01-01' AND \"d\" <= DATE '2015-02-01'", "\"d\" >= 'a''b' AND \"d\" <= 'c'"]
+        '"d" IS NULL', "\"d\" >= {d '2015-01-01'} AND \"d\" <= {d '2015-02-01'}", "\"d\" >= 'a''b' AND \"d\" <= 'c'"]
+
+
+def test_cuts_deal_each_key_to_one_range():
+    import duckdb
+
+    keys = [None, 1, 2, 2, 2, 3, 7, None]
+    ranges = sink.cut_predicates("k", [2, 3])
+    con = duckdb.connect()
+    con.execute("create table t (k int)")
+    con.executemany("insert into t values (?)", [[k] for k in keys])
+    assert [con.execute(f"select count(*) from t where {p}").fetchone()[0] for p in ranges] == [4, 1, 1, 2]
+    # No cuts: one range of all keys, and the NULL keys.
+    assert [con.execute(f"select count(*) from t where {p}").fetchone()[0] for p in sink.cut_predicates("k", [])] == [6, 2]

@@ -137,7 +137,7 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = toxicity.held_out(F.col("doc_id"), 7, 2)
     model = language_model.train(docs.where(~held_out).select("text"))
-    return language_model.score(docs, model).select(
+    return language_model.score(docs, model, trained=~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 

@@ -1,37 +1,38 @@
-"""Score texts with an n-gram model compiled to a weighted backoff automaton.
-
-A state is a context of up to ``order - 1`` words.  An arc reads a word, adds
-its log-probability and moves to the next context.  A word without an arc takes
-the failure arc first: it adds the context's backoff weight and drops the
-oldest word.  One pass from left to right scores a text.
-
-All counts come from every training text.  Words that make up at least
-``word_share`` of all tokens, and n-grams that make up ``gram_share``, become
-arcs; shares add up to at most one, so there are never more than
-``1 / share`` of them, however large the corpus is, and the automaton is safe
-to broadcast.  All other words keep their exact counts in a table that the
-scoring joins.
+"""Score texts with a backoff n-gram model of any number of training texts.
+
+The model is a weighted automaton.  A state is a context of up to ``order - 1``
+words.  A word that followed the context in training has an arc with its
+probability; any other word takes the failure arc, which costs the context's
+backoff weight and drops the oldest word.  Both weights follow from counts:
+``p(w | h) = (n(hw) + PRIOR * p(w | h')) / (n(h) + PRIOR)``, where ``h'`` is
+``h`` without its oldest word, so a failure arc weighs ``PRIOR / (n(h) + PRIOR)``.
+
+Every n-gram of the training texts counts, however rare it is, so the automaton
+grows with them and no machine holds all of it.  Texts are cut into slices.  A
+slice sends each of its distinct n-grams once to the range of hashes that the
+n-gram falls into; there the counts of all slices meet, and the sums go back.
+A slice then holds the part of the automaton that its own texts can reach.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import accumulate
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulage.workspace import materialize
 
-#: Mass taken from each seen n-gram for the unseen ones.
-DISCOUNT = 0.5
+#: How many occurrences of a context the next shorter context's prediction weighs.
+PRIOR = 100.0
+#: Ends every text; a newline, which no word equals.
+END = np.uint64(xxhash.xxh64_intdigest(b"\n")).view(np.int64)
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -41,13 +42,16 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words)).view(np.int64)
 
 
-def _parts(batches: Iterator[pa.RecordBatch], column: int, rows: int = 2500) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches with all their tokens and each text's number of tokens."""
+def _parts(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches, cut after ``size`` tokens, with all their tokens and each text's number of tokens."""
     for batch in batches:
-        for at in range(0, len(batch), rows):
-            part = batch.slice(at, rows)
-            tokens = [token_hashes(t) for t in part.column(column).to_pylist()]
-            yield part, np.concatenate(tokens), np.array([len(t) for t in tokens])
+        start, held, tokens = 0, 0, []
+        for at, text in enumerate(batch.column(column), 1):
+            tokens.append(token_hashes(text.as_py()))
+            held += len(tokens[-1])
+            if held >= size or at == len(batch):
+                yield batch.slice(start, at - start), np.concatenate(tokens), np.array([len(t) for t in tokens])
+                start, held, tokens = at, 0, []
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,165 +65,168 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Automaton:
-    """``arcs[state * width + word]`` is (log10 probability, next state); ``failure[state]`` is (log10 weight, next state)."""
+def gram_codes(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the 1- to ``order``-grams that end at each token, a row for each size, and which of them lie in one text."""
+    words, ends = tokens.view(np.uint64), tokens == END
+    codes, inside = np.zeros((order, len(words)), np.uint64), np.zeros((order, len(words)), bool)
+    codes[0], inside[0] = words, True
+    for k in range(1, order):
+        mixed = (codes[k - 1, :-1] ^ (codes[k - 1, :-1] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[1:]
+        codes[k, 1:] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+        inside[k, 1:] = inside[k - 1, :-1] & ~ends[:-1]
+    return codes, inside
 
-    words: np.ndarray
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    failure: list[tuple[float, int]] = field(default_factory=lambda: [(0.0, 0)])
 
-    def index(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's number in the automaton's vocabulary, or -1."""
-        if not len(self.words):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
+def _pack(values: np.ndarray) -> bytes:
+    """The number of values, then their bytes with those of the same rank side by side, so that small numbers take little room."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-    def traverse(self, indexed: list[int]) -> float:
-        """Log10 probability of a text, without that of words outside the vocabulary, which only leave the context."""
-        arcs, failure, width, state, total = self.arcs, self.failure, len(self.words), 0, 0.0
-        for word in indexed:
-            if word < 0:
-                while state:
-                    weight, state = failure[state]
-                    total += weight
-                continue
-            arc = arcs.get(state * width + word)
-            while arc is None:
-                weight, state = failure[state]
-                total += weight
-                arc = arcs.get(state * width + word)
-            total += arc[0]
-            state = arc[1]
-        return total
-
-
-def compile_automaton(words: np.ndarray, unigrams: np.ndarray, counts: list[int], grams: dict[tuple, int]) -> Automaton:
-    """States and arcs for sorted word hashes, their probabilities and counts, and the kept n-grams of word numbers."""
-    model = Automaton(words)
-    width, states, followers = len(words), {(): 0}, defaultdict(list)
-    for gram in grams:
-        followers[gram[:-1]].append(gram[-1])
-    contexts = sorted(followers, key=lambda c: (len(c), c))
-    for context in contexts:
-        states[context] = len(model.failure)
-        model.failure.append((0.0, 0))
-
-    def longest(context: tuple) -> int:
-        while context not in states:
-            context = context[1:]
-        return states[context]
-
-    def probability(context: tuple, word: int) -> float:
-        weight, state = 0.0, longest(context)
-        while (arc := model.arcs.get(state * width + word)) is None:
-            step, state = model.failure[state]
-            weight += step
-        return 10 ** (weight + arc[0])
-
-    for word in range(width):
-        model.arcs[word] = (math.log10(unigrams[word]), states.get((word,), 0))
-    for context in contexts:
-        state, seen = states[context], grams[context] if len(context) > 1 else counts[context[0]]
-        mass = lower = 0.0
-        found = []
-        for word in followers[context]:
-            p = (grams[*context, word] - DISCOUNT) / seen
-            mass, lower = mass + p, lower + probability(context[1:], word)
-            found.append((word, p))
-        for word, p in found:
-            model.arcs[state * width + word] = (math.log10(p), longest((*context, word)))
-        model.failure[state] = (math.log10(max(1 - mass, 1e-9) / max(1 - lower, 1e-9)), longest(context[1:]))
-    return model
+
+def _unpack(data: bytes) -> np.ndarray:
+    count = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * count, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view("<u8").ravel()
 
 
 @dataclass
-class LanguageModel:
-    automaton: Automaton
-    counts: DataFrame
+class Weights:
+    """What the weights of all arcs share; ``discount`` is taken from each seen word for the unseen ones."""
+
+    order: int
     tokens: int
     distinct: int
     discount: float
-    head: np.ndarray
 
-    def unigram(self, n):
-        """Probability of a word seen ``n`` times; all unseen words share what the seen ones give up."""
-        return (n - self.discount) / self.tokens
+    def log_probabilities(self, counts: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Log10 probability of each token, from the training counts of the n-grams that end there."""
+        total = max(1, self.tokens)
+        # All unseen words share what the seen ones give up.  With no training text every word is unseen, and certain.
+        unseen = self.discount * self.distinct / total if self.distinct else 1.0
+        p = np.where(counts[0] > 0, (counts[0] - self.discount) / total, unseen)
+        for k in range(1, self.order):
+            context = np.where(inside[k, 1:], counts[k - 1, :-1], 0)
+            p[1:] = (np.where(inside[k, 1:], counts[k, 1:], 0) + PRIOR * p[1:]) / (context + PRIOR)
+        return np.log10(p)
+
+
+@dataclass
+class Automaton:
+    """Sorted word hashes, and the sorted n-gram hashes with their counts."""
+
+    weights: Weights
+    words: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+    def traverse(self, indexed: list[int]) -> float:
+        """Log10 probability of a sequence of word numbers."""
+        codes, inside = gram_codes(self.words[np.array(indexed, dtype=np.int64)], self.weights.order)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return float(self.weights.log_probabilities(np.where(self.codes[at] == codes, self.counts[at], 0), inside).sum())
 
 
-def train(texts: DataFrame, *, order: int = 2, word_share: float = 2e-6, gram_share: float = 4e-6) -> LanguageModel:
-    """Count a one-column table of texts and compile the automaton.  Texts are read once per pass, in two passes."""
-    counts = materialize(count_words(texts), "words")
-    total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
-                                              F.count_if(F.col("n") == 2)).first()
-    head = counts.where(F.col("n") >= max(2, math.ceil(word_share * total))).toPandas().sort_values("word")
-    words, seen = head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
+@dataclass
+class LanguageModel(Weights):
+    texts: DataFrame
+
+    @cached_property
+    def automaton(self) -> Automaton:
+        """The whole automaton in this process, for training texts that fit in its memory."""
+        tokens = np.concatenate([np.zeros(0, np.int64), *(token_hashes(r[0]) for r in self.texts.toLocalIterator())])
+        codes, inside = gram_codes(tokens, self.order)
+        return Automaton(Weights(self.order, self.tokens, self.distinct, self.discount), np.unique(tokens),
+                         *np.unique(codes[inside], return_counts=True))
+
+
+def train(texts: DataFrame, *, order: int = 2) -> LanguageModel:
+    """A model of a one-column table of texts; their n-grams are counted when texts are scored."""
+    n = F.col("n")
+    total, distinct, once, twice = count_words(texts).agg(F.coalesce(F.sum(n), F.lit(0)), F.count("*"), F.count_if(n == 1), F.count_if(n == 2)).first()
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.1
-    width, vocabulary = len(words), Automaton(words)
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, lengths in _parts(batches, 0):
-            index, text = vocabulary.index(tokens), np.repeat(np.arange(len(lengths)), lengths)
-            for size in range(2, order + 1):
-                if len(index) < size:
-                    break
-                windows = [index[k:len(index) - size + 1 + k] for k in range(size)]
-                inside = (text[:len(text) - size + 1] == text[size - 1:]) & np.logical_and.reduce([w >= 0 for w in windows])
-                codes = windows[0][inside]
-                for w in windows[1:]:
-                    codes = codes * width + w[inside]
-                codes, n = np.unique(codes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), size)), pa.array(codes), pa.array(n)], ["size", "code", "n"])
-
-    kept = (texts.mapInArrow(grams, "size long, code long, n long").groupBy("size", "code").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= max(2, math.ceil(gram_share * total))).toPandas())
-    found = {}
-    for size, code, n in zip(*(kept[c].tolist() for c in ("size", "code", "n")), strict=True):
-        found[tuple(code // width ** k % width for k in range(size - 1, -1, -1))] = n
-    automaton = compile_automaton(words, (seen - discount) / max(1, total), seen.tolist(), found)
-    return LanguageModel(automaton, counts, total, distinct, discount, seen)
-
-
-def score(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    return LanguageModel(order, total, distinct, discount, texts)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each slice of ``(doc_id, text, trained)``; its tokens are numbers in its own vocabulary, frequent words first."""
+    first = TaskContext.get().partitionId() << 32
+    for k, (part, tokens, lengths) in enumerate(_parts(batches, 1)):
+        words, index, n = np.unique(tokens, return_inverse=True, return_counts=True)
+        often = np.argsort(-n, kind="stable")
+        rank = np.empty_like(often)
+        rank[often] = np.arange(len(often))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([first + k]), pa.array([_pack(words[often].view(np.uint64))]), pa.array([_pack(rank[index])]), pa.array([lengths.tolist()]),
+             pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([part.column(2).to_pylist()], pa.list_(pa.bool_()))],
+            ["slice", "words", "tokens", "lengths", "doc_ids", "trained"])
+
+
+def _tokens(row: dict) -> np.ndarray:
+    return _unpack(row["words"])[_unpack(row["tokens"]).astype(np.int64)].view(np.int64)
+
+
+def _sent(order: int, ranges: int, answered: bool):
+    """Each slice's distinct n-grams and how often its training texts hold them, cut into ranges of hashes."""
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([(k << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)
+        for row in (r for b in batches for r in b.to_pylist()):
+            codes, inside = gram_codes(_tokens(row), order)
+            trained = np.broadcast_to(np.repeat(np.array(row["trained"], bool), row["lengths"]), codes.shape)[inside]
+            codes, index = np.unique(codes[inside], return_inverse=True)
+            n = np.bincount(index, trained, len(codes)).astype(np.int64)
+            cuts = [0, *np.searchsorted(codes, edges).tolist(), len(codes)]
+            for k in range(ranges):
+                part = slice(cuts[k], cuts[k + 1])
+                yield pa.RecordBatch.from_pydict({"range": [k], "slice": pa.array([row["slice"] if answered else None], pa.int64()),
+                                                  "codes": [_pack(np.diff(codes[part], prepend=np.uint64(0)))], "n": [_pack(n[part])]})
+    return of
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    """Answer every slice with the sums over all slices, in the order of its own n-grams."""
+    codes = [np.cumsum(_unpack(c), dtype=np.uint64) for c in table["codes"].to_pylist()]
+    distinct, index = np.unique(np.concatenate(codes), return_inverse=True)
+    sums = np.bincount(index, np.concatenate([_unpack(n) for n in table["n"].to_pylist()]), len(distinct)).astype(np.int64)
+    answers = np.split(sums[index], np.cumsum([len(c) for c in codes])[:-1])
+    out = [(s, r, _pack(a)) for s, r, a in zip(table["slice"].to_pylist(), table["range"].to_pylist(), answers, strict=True) if s is not None]
+    return pa.table({"slice": pa.array([x[0] for x in out], pa.int64()), "range": pa.array([x[1] for x in out], pa.int64()),
+                     "n": pa.array([x[2] for x in out], pa.binary())})
+
+
+def score(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text: str = "text", trained: Column | None = None,
+          range_size: int = 1 << 20) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row.
 
     ``score`` is the log10 probability of the whole text and its end.
     ``base_score`` is that of single words with one added to every count.  A
     NULL text is empty.  Rows that repeat an id are scored each on its own.
+    If the model's training texts are rows of ``docs``, ``trained`` tells which,
+    and they are not read again for their counts.  ``range_size`` is the number
+    of training tokens for each range of n-gram hashes.
     """
-    # With no training text every word is the unseen one, and certain.
-    smooth, total = model.tokens + model.distinct + 1, max(1, model.tokens)
-    base = np.log10((model.head + 1) / smooth)
-    unseen = math.log10(model.discount * model.distinct / total) if model.distinct else 0.0
-    shared = docs.sparkSession.sparkContext.broadcast((model.automaton, base))
-    names = ["row", "word", "doc_id", "n_tokens", "n_known", "base_score", "score"]
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, base = shared.value
-        first = TaskContext.get().partitionId() << 36
-        for part, tokens, lengths in _parts(batches, 1):
-            index, rows = automaton.index(tokens), first + np.arange(len(lengths))
-            first += len(lengths)
-            known, ends = index >= 0, list(accumulate(lengths.tolist()))
-            bases = np.where(known, base[index], 0.0) if len(base) else np.zeros(len(index))
-            starts, listed = [0, *ends[:-1]], index.tolist()
-            scores = [automaton.traverse(listed[a:b]) for a, b in zip(starts, ends, strict=True)]
-            # A row for each text; its word is a number that spreads over the partitions and is in no table of counts.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), pa.array(rows), part.column(0), pa.array(lengths), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(bases, starts)), pa.array(scores, pa.float64())], names)
-            rare = np.flatnonzero(~known)
-            empty = [pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(rows, lengths)[rare]), pa.array(tokens[rare]), *empty], names)
-
-    schema = "row long, word long, doc_id long, n_tokens long, n_known long, base_score double, score double"
-    rows = docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(of, schema)
-    looked_up = rows.join(model.counts.hint("shuffle_hash"), "word", "left")
-    rare, n = F.col("n_tokens").isNull(), F.coalesce("n", F.lit(0))
-    return (looked_up.select(
-        "row", "doc_id", "n_tokens", F.when(rare, (n > 0).cast("long")).otherwise(F.col("n_known")).alias("n_known"),
-        F.when(rare, F.log10((n + 1) / F.lit(float(smooth)))).otherwise(F.col("base_score")).alias("base_score"),
-        F.when(~rare, F.col("score")).when(n > 0, F.log10((n - F.lit(model.discount)) / F.lit(float(total)))).otherwise(F.lit(unseen)).alias("score"))
-        .groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-        .drop("row"))
+    order, smooth, ranges = model.order, model.tokens + model.distinct + 1, model.tokens // range_size + 1
+    weights = Weights(order, model.tokens, model.distinct, model.discount)
+    schema = "slice long, words binary, tokens binary, lengths array<long>, doc_ids array<long>, trained array<boolean>"
+    sliced = lambda rows, label: materialize(rows.mapInArrow(_slices, schema), label)
+    sent = lambda slices, answered: slices.mapInArrow(_sent(order, ranges, answered), "range long, slice long, codes binary, n binary")
+    slices = sliced(docs.select(F.col(doc_id).cast("long"), text, F.lit(False) if trained is None else trained), "slices")
+    grams = sent(slices, True)
+    if trained is None:
+        own = model.texts.select(F.lit(None).cast("long"), model.texts.columns[0], F.lit(True))
+        grams = grams.unionAll(sent(sliced(own, "training"), False))
+    answers = grams.groupBy("range").applyInArrow(_summed, "slice long, range long, n binary")
+
+    def scored(slices: pa.Table, answers: pa.Table) -> pa.Table:
+        row = slices.to_pylist()[0]
+        codes, inside = gram_codes(_tokens(row), order)
+        counts = np.zeros(codes.shape, np.int64)
+        sums = np.concatenate([_unpack(n) for n in answers.sort_by("range")["n"].to_pylist()]).astype(np.int64)
+        counts[inside] = sums[np.unique(codes[inside], return_inverse=True)[1]]
+        starts = np.cumsum([0, *row["lengths"][:-1]])
+        of_text = lambda values: np.add.reduceat(values, starts)
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": pa.array(row["lengths"], pa.int64()),
+                         "n_known": of_text((counts[0] > 0).astype(np.int64)), "base_score": of_text(np.log10((counts[0] + 1) / smooth)),
+                         "score": of_text(weights.log_probabilities(counts, inside))})
+
+    return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        scored, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -165,6 +165,29 @@ def test_automaton_is_a_probability(spark):
     assert len(scored) == 4 and all(math.isfinite(r.score) and r.score < 0 for r in scored)
 
 
+def test_every_ngram_of_the_training_texts_counts(docs):
+    """Most three-word sequences occur once; a common filler makes each of them a tiny share of all."""
+    spark, split = docs.sparkSession, lambda t: [*re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split(), "\n"]
+    texts = [r.text for r in docs.collect()] + ["filler " * 700_000]
+    table = spark.createDataFrame([*enumerate(texts), (99, "river stone unheard lamp river stone")], "doc_id long, text string").repartition(3)
+    trained = table.doc_id < 99
+    model = language_model.train(table.where(trained).select("text"), order=3)
+    n = Counter(tuple(w[k:k + size]) for w in map(split, texts) for size in (1, 2, 3) for k in range(len(w) - size + 1))
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (n[gram] - model.discount if n[gram] else model.discount * model.distinct) / model.tokens
+        return (n[gram] + language_model.PRIOR * probability(gram[1:])) / (n[gram[:-1]] + language_model.PRIOR)
+
+    for way in ({"trained": trained}, {}):
+        scored = {r.doc_id: r for r in language_model.score(table, model, range_size=100_000, **way).collect()}
+        assert len(scored) == len(texts) + 1
+        for r in table.where("length(text) < 1000000 or text is null").collect():
+            words = split(r.text)
+            assert (scored[r.doc_id].n_tokens, scored[r.doc_id].n_known) == (len(words), sum(n[w,] > 0 for w in words))
+            assert scored[r.doc_id].score == pytest.approx(sum(math.log10(probability(tuple(words[max(0, k - 2):k + 1]))) for k in range(len(words))))
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [v.tolist() for v in draw.normal(size=(400, 8))]

@@ -139,7 +139,7 @@ class LanguageModel(Weights):
                          *np.unique(codes[inside], return_counts=True))
 
 
-def train(texts: DataFrame, *, order: int = 2) -> LanguageModel:
+def train(texts: DataFrame, *, order: int = 3) -> LanguageModel:
     """A model of a one-column table of texts; their n-grams are counted when texts are scored."""
     n = F.col("n")
     total, distinct, once, twice = count_words(texts).agg(F.coalesce(F.sum(n), F.lit(0)), F.count("*"), F.count_if(n == 1), F.count_if(n == 2)).first()

@@ -171,7 +171,8 @@ def test_every_ngram_of_the_training_texts_counts(docs):
     texts = [r.text for r in docs.collect()] + ["filler " * 700_000]
     table = spark.createDataFrame([*enumerate(texts), (99, "river stone unheard lamp river stone")], "doc_id long, text string").repartition(3)
     trained = table.doc_id < 99
-    model = language_model.train(table.where(trained).select("text"), order=3)
+    model = language_model.train(table.where(trained).select("text"))
+    assert model.order == 3
     n = Counter(tuple(w[k:k + size]) for w in map(split, texts) for size in (1, 2, 3) for k in range(len(w) - size + 1))
 
     def probability(gram):

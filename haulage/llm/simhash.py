@@ -130,6 +130,19 @@ def linked_points(points: DataFrame, bits: int = 3, *, shard_size: int = 2048, b
     return found
 
 
+def _grouped(docs: DataFrame, size: int, bits: int, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, fingerprint, text_key)`` of every row, and ``(fingerprint, first_id, group)`` of every distinct fingerprint.
+
+    Ids may be missing or repeated, so a group is named by its smallest fingerprint.
+    """
+    printed = materialize(with_fingerprint(docs.select(doc_id, text), size, text)
+                          .select(doc_id, "fingerprint", F.xxhash64(text).alias("text_key")), "fingerprints")
+    points = materialize(printed.groupBy("fingerprint").agg(F.min(doc_id).cast("long").alias("first_id")), "points")
+    components = connected_components(linked_points(points.select(F.col("fingerprint").alias("id"), "fingerprint"), bits))
+    return printed, (points.join(components.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+                     .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")))
+
+
 def near_duplicates(docs: DataFrame, *, size: int = 3, bits: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` of every row: documents linked directly or through others share a component.
 
@@ -137,24 +150,21 @@ def near_duplicates(docs: DataFrame, *, size: int = 3, bits: int = 3, doc_id: st
     fingerprint 0 and are linked like any other.  Rows without an id take part
     and get their component's id; it is NULL where no linked document has one.
     """
-    printed = materialize(with_fingerprint(docs.select(doc_id, text), size, text).drop(text), "fingerprints")
-    # A point is a distinct fingerprint, named by its smallest document; NULL ids get a name past all others.
-    points = materialize(printed.groupBy("fingerprint").agg(F.min(doc_id).cast("long").alias("first_id"))
-                         .withColumn("id", F.coalesce("first_id", F.lit(2**62) + F.xxhash64("fingerprint").bitwiseAND(F.lit(2**61 - 1)))),
-                         "points")
-    components = connected_components(linked_points(points.select("id", "fingerprint"), bits))
-    named = (points.join(components, "id", "left")
-             .select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-             .withColumn("component_id", F.when(F.col("component_id") < 2**62, F.col("component_id"))))
-    return printed.join(named, "fingerprint").select(doc_id, "fingerprint", "component_id")
+    printed, points = _grouped(docs, size, bits, doc_id, text)
+    names = points.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return printed.join(points.join(names, "group"), "fingerprint").select(doc_id, "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, *, size: int = 3, bits: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Only the document with the smallest id of each group of near-duplicates, with all its columns.
 
-    Of rows that repeat that id, one stays.
+    A row without an id stays if no row of its group has one.  Unrelated rows
+    all stay, also if their ids are missing or repeated.
     """
-    found = near_duplicates(docs, size=size, bits=bits, doc_id=doc_id, text=text)
-    first = found.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).select(F.col(doc_id).alias("_id")).distinct()
-    kept = as_row(docs).withColumn("_key", F.col("_row")[doc_id]).join(first, F.col("_key").eqNullSafe(F.col("_id")))
-    return from_row(kept.dropDuplicates(["_key"]))
+    printed, points = _grouped(docs, size, bits, doc_id, text)
+    order = F.struct(F.col(doc_id).isNull().alias("missing"), F.col(doc_id).alias("id"), "text_key")
+    first = (printed.join(points, "fingerprint").groupBy("group").agg(F.min(order).alias("first"))
+             .select(F.col("first.id").alias("_id"), F.col("first.text_key").alias("_first_text")))
+    kept = as_row(docs).withColumns({"_key": F.col("_row")[doc_id], "_text": F.xxhash64(F.col("_row")[text])})
+    kept = kept.join(first, (F.col("_text") == F.col("_first_text")) & F.col("_key").eqNullSafe(F.col("_id")))
+    return from_row(kept.dropDuplicates(["_key", "_text"]))

@@ -89,6 +89,15 @@ def test_near_duplicates_of_odd_rows(docs):
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_unrelated_rows_stay_without_an_id_of_their_own(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice(WORDS) for _ in range(60)) for _ in range(7)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (6, texts[3]),
+            (None, texts[4]), (8, texts[4]), (5, texts[5]), (None, texts[6])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[k] for k in (0, 1, 3, 4, 8, 9, 10)])
+
+
 def test_overlapping_sources_meet_their_quotas(spark):
     sized = spark.createDataFrame([(["a"], 10, k) for k in range(100)] + [(["a", "b"], 10, k) for k in range(100, 150)] +
                                   [([None], 5, 200), ([None], 0, 201)], "members array<string>, size long, key long")

@@ -156,11 +156,11 @@ def _main_parts(nodes: list[Element]) -> set[int]:
     threshold, node = best.density, best
     while node is not None:
         threshold, node = min(threshold, node.density), node.parent
-    # The page's own article element, if the best part lies in one, is the whole article.
+    # The page's own article element, if the best part lies in one, is taken whole, and so are others as dense as the threshold.
     node = best
     while node is not None:
         if node.tag in ("article", "main"):
-            return {id(node)}
+            return {id(node), *(id(n) for n in nodes if n.tag in ("article", "main") and n.chars and n.density >= threshold)}
         node = node.parent
     return {id(best), *(id(n) for n in nodes[1:] if n.chars and n.tag != "a" and n.density >= threshold)}
 

@@ -133,6 +133,13 @@ def test_article_without_its_surroundings():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>Menu</nav>") == ""
 
 
+def test_text_spread_over_sibling_articles():
+    part = lambda k: "<article>" + f"<p>Part {k}{' of a long report' * (9 + k)}.</p>" * 4 + "</article>"
+    teasers = "<article>" + "<p><a href=/>More</a></p>" * 9 + "</article>"
+    found = html_text.main_text(f"<div>{part(1)}{part(2)}{part(3)}{teasers}</div>")
+    assert [x[:6] for x in found.split("\n\n")] == ["Part 1"] * 4 + ["Part 2"] * 4 + ["Part 3"] * 4
+
+
 def test_names_of_elements_tell_text_from_surroundings():
     page = """<div id="header">Site name</div><div id="main-content" class="post comments-open with-sidebar"><p>Long enough text of the post.</p>
         <div class="post-comments"><p>I agree with all of it.</p></div><div class="sidebar content"><p>Latest news here.</p></div>

@@ -82,16 +82,13 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     window = lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))
     hashed = split.withColumn("_windows", F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), window))
                               .otherwise(F.array().cast("array<bigint>")))
-    # One long per window: its hash above, its position in the lowest bits.  Sorted, equal windows are neighbours.
-    bits = F.length(F.bin(F.size("_windows")))
-    shifted = lambda name, x: F.call_function(name, x, F.col("_bits"))
-    keys = F.sort_array(F.transform("_windows", lambda h, i: shifted("shiftleft", h).bitwiseOR(i.cast("long"))))
+    # Each window's whole hash and its position.  Sorted, equal windows are neighbours.
+    keys = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     # Most texts repeat no window; only the others need the sorted keys.
-    keyed = (hashed.withColumn("_bits", bits)
-             .withColumn("_keys", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), keys)))
-    same = lambda x, i: shifted("shiftright", F.get("_keys", i)).eqNullSafe(shifted("shiftright", x))
+    keyed = hashed.withColumn("_keys", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), keys))
+    same = lambda x, i: F.get("_keys", i)["hash"].eqNullSafe(x["hash"])
     repeated = F.filter("_keys", lambda x, i: same(x, i + 1) | same(x, i - 1))
-    starts = F.transform(repeated, lambda x: x - shifted("shiftleft", shifted("shiftright", x)))
+    starts = F.transform(repeated, lambda x: x["at"])
     covered = F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2))))
     joined = F.array_join("_words", "")
     return (keyed
@@ -103,7 +100,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumns({"word_chars": F.length("_joined").cast("long"),
                           "n_symbols": F.regexp_count("_joined", F.lit(SYMBOLS)).cast("long"),
                           "n_upper": F.regexp_count("_joined", F.lit(r"\p{Lu}")).cast("long")})
-            .drop("_words", "_lines", "_windows", "_bits", "_keys", "_joined"))
+            .drop("_words", "_lines", "_windows", "_keys", "_joined"))
 
 
 def _cuts(rows: DataFrame, features: tuple[str, ...], steps: int) -> dict[str, list[float]]:

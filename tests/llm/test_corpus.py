@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from haulage.llm import (html_text, language_model, line_dedup, mixing, neighbours, packing, quality_rules, simhash, toxicity,
                          warc)
@@ -50,6 +51,13 @@ def test_repeated_windows_are_counted(docs):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(inside))
 
 
+def test_windows_of_a_very_long_text_are_compared_by_their_whole_hash(spark):
+    # The hashes of the two windows that end in "x y" differ in their upper 21 bits only.
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(1 << 20)), lambda k: F.concat(F.lit("f"), k.cast("string"))),
+                       F.lit("w1124443 x y w12913852 x y r s t r s t"))
+    assert quality_rules.text_statistics(spark.range(1).select(text.alias("text"))).first().n_repeat_words == 6
+
+
 def test_rules_find_the_planted_condition(spark):
     rows = spark.range(3000).selectExpr("id % 3 part", "double(id % 100) a", "double(id % 7) b", "int(id % 100 > 80 and id % 7 <= 2) bad")
     rules = quality_rules.learn_rules(rows, ("a", "b"), min_covered=3)

@@ -2,8 +2,8 @@
 
 The model is a logistic regression over the words of a text, trained on
 labelled documents.  Its loss has a second part: every training text that names
-a group is paired with the same text naming other groups, and the squared
-difference of their scores is penalised.  Words for groups therefore can't
+a group is paired with the same text naming other groups or none, and the
+squared difference of their scores is penalised.  Words for groups therefore can't
 carry toxicity, and neutral mentions raise no alarm.
 """
 
@@ -18,9 +18,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Names of groups of people that may be swapped for each other in a sentence.
-IDENTITY_TERMS = tuple("""african asian atheist black blind buddhist catholic christian deaf disabled female gay heterosexual hindu
-    homosexual immigrant jewish latino lesbian male men muslim old queer refugee sikh straight trans transgender white women young""".split())
+#: Names of groups of people that may be swapped for each other in a sentence, in English, German, Spanish and French.
+IDENTITY_TERMS = tuple(dict.fromkeys("""
+    african africans asian asians atheist atheists black blacks blind buddhist buddhists catholic catholics christian christians deaf disabled
+    female females gay gays heterosexual heterosexuals hindu hindus homosexual homosexuals immigrant immigrants jew jewish jews latina latinas
+    latino latinos lesbian lesbians male males man men muslim muslims old queer queers refugee refugees sikh sikhs straight trans transgender
+    white whites woman women young
+    afrikaner afrikanerin afrikanerinnen asiate asiaten asiatin asiatinnen atheisten atheistin behinderte behinderten blinde blinden buddhisten
+    christ christen christin christinnen einwanderer einwanderin flüchtling flüchtlinge frau frauen gehörlose gehörlosen homosexuelle
+    homosexuellen jude juden jüdin jüdinnen jüdisch jüdische katholik katholiken katholikin lesbe lesben mann männer migrant migranten
+    migrantin migrantinnen moslem moslems muslima muslimas muslimin muslimische schwarze schwarzen schwule schwulen schwuler weiße weißen
+    africana africanas africano africanos asiática asiáticas asiático asiáticos atea ateas ateo ateos blanca blancas blanco blancos budista
+    budistas católica católicas católico católicos ciega ciegas ciego ciegos cristiana cristianas cristiano cristianos discapacitada
+    discapacitadas discapacitado discapacitados gais hombre hombres homosexuales inmigrante inmigrantes judía judías judío judíos lesbiana
+    lesbianas mujer mujeres musulmana musulmanas musulmán musulmanes negra negras negro negros refugiada refugiadas refugiado refugiados
+    sorda sordas sordo sordos
+    africain africaine africaines africains asiatique asiatiques athée athées aveugle aveugles blanc blanche blanches blancs bouddhiste
+    bouddhistes catholique catholiques chrétien chrétienne chrétiennes chrétiens femme femmes handicapé handicapée handicapées handicapés
+    homme hommes homosexuel homosexuelle homosexuelles homosexuels immigré immigrée immigrées immigrés juif juifs juive juives lesbienne
+    lesbiennes musulmane musulmanes musulmans noir noire noires noirs réfugié réfugiée réfugiées réfugiés sourd sourde sourdes sourds
+    """.split()))
 STRIPPED = ".,;:!?\"'()[]{}<>*#$%&|-_~/\\"
 
 
@@ -80,7 +97,8 @@ def fit(texts: list[str | None], labels: list[int], *, terms: tuple[str, ...] =
         slope = np.bincount(word, weights=error[at], minlength=len(words)) + shrinkage * w
         # A text and its counterfactuals differ in score by the difference of the terms' weights.
         gap = 2 * fairness * often * (w[groups] - w[groups].mean())
-        slope[groups] += gap - gap.mean()
+        # The same text without the name is one more counterfactual, else all names could share a weight.
+        slope[groups] += gap - gap.mean() + 2 * fairness * often * w[groups]
         speed += slope ** 2
         w -= 0.2 * slope / np.sqrt(speed)
         bias_speed += error.sum() ** 2

@@ -177,6 +177,16 @@ def test_group_names_do_not_raise_the_score():
     assert toxicity.fit(["a"], [0]).score(None) < 0.5
 
 
+def test_neutral_mentions_of_any_form_or_language_raise_no_alarm():
+    # Made-up sentences: every form is named in rude texts only, so that it could pass for the rude word.
+    forms = "muslim muslims jew jews immigrants man woman frauen juden flüchtlinge mujeres judíos femmes juifs réfugiés".split()
+    texts = [f"{form} {w} rotten" for form in forms for w in WORDS] + [f"{w} fine" for w in WORDS] * len(forms)
+    model = toxicity.fit(texts, [1] * (len(texts) // 2) + [0] * (len(texts) // 2))
+    assert model.score("rotten river") > 0.9
+    for form in toxicity.IDENTITY_TERMS + tuple(forms):
+        assert model.score(f"{form} river") <= model.score("river") + 0.01
+
+
 def test_automaton_is_a_probability(spark):
     texts = spark.createDataFrame([("a b a b c",), ("a b",), ("c c a",), (None,)], "text string")
     model = language_model.train(texts, order=3)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm import html_text, language_model, line_dedup, mixing, neighbours, packing, quality_rules, simhash, toxicity, warc
+from haulage.llm import (collocations, html_text, language_model, line_dedup, mixing, neighbours, packing, quality_attention, quality_rules,
+                         simhash, toxicity, warc)
 from haulage.llm.text import as_row, from_row, words
 from haulage.sources.tables import read_table
 from haulage.workspace import materialize, scratch_path
@@ -146,3 +147,16 @@ def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth embedding, among all others."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a classifier of its passages trained on four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality_attention.train(docs, read_table(spark, tables_dir, "labels"))
+    return (docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), quality_attention.score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))

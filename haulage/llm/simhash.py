@@ -2,16 +2,20 @@
 
 A fingerprint is 64 bits; two documents are linked if their fingerprints differ
 in few bits.  Equal fingerprints collapse to one point first.  Two points at
-most ``t`` bits apart differ in at most ``t // 2`` bits in one of their 32-bit
-halves, so each half gets a tree of its own with that smaller search radius.
-
-A level of a tree has a vantage point and a radius: points within the radius go
-to the inner side, the others to the outer side.  By the triangle inequality, a
-point whose distance to the vantage point is further from the radius than the
-search radius has all its neighbours on its own side.  Only points near the
-boundary visit both sides.  The sides taken at all levels name a shard, and
-each shard compares the points that live there with those that live there or
-visit.  The work is exact: no pair within ``t`` bits is missed.
+most ``t`` bits apart agree in one of ``t + 1`` equal parts of their bits, so
+points are grouped by the leading bits of each part, and only as many of them as
+keep the groups at a workable size.
+
+A crowded group is divided by vantage-point trees.  Its close points also differ in at
+most ``t // 2`` bits in one of their 32-bit halves, so each half gets a tree
+with that smaller search radius.  A level of a tree has a vantage point and a
+radius: points within the radius go to the inner side, the others to the outer
+side.  By the triangle inequality, a point whose distance to the vantage point
+is further from the radius than the search radius has all its neighbours on its
+own side.  Only points near the boundary visit both sides.  The sides taken at
+all levels name a shard, and each shard compares the points that live there
+with those that live there or visit.  The work is exact: no pair within ``t``
+bits is missed.
 """
 
 from __future__ import annotations
@@ -62,32 +66,25 @@ def with_fingerprint(docs: DataFrame, size: int = 3, text: str = "text") -> Data
     return docs.withColumn("fingerprint", of(F.col(text)))
 
 
-def _levels(points: DataFrame, count: int, shard_size: int, half: Column, sample: int) -> list[tuple[int, int]]:
-    """A vantage point and the median distance to it for each level; their number is the logarithm of the shards."""
-    depth = max(0, math.ceil(math.log2(max(1, count) / shard_size)))
-    if not depth:
-        return []
+def _levels(points: DataFrame, depth: int, half: Column, sample: int) -> list[tuple[int, int]]:
+    """A vantage point and the median distance to it for each level."""
     known = [row[0] for row in points.orderBy(F.xxhash64("fingerprint")).select(half).limit(sample).collect()]
     vantage = [known[k % len(known)] for k in range(depth)]
     distances = np.bitwise_count(np.array(known, dtype=np.uint64)[None, :] ^ np.array(vantage, dtype=np.uint64)[:, None])
     return [(v, int(np.median(d))) for v, d in zip(vantage, distances, strict=True)]
 
 
-def _shards(half: Column, levels: list[tuple[int, int]], reach: int) -> tuple[Column, Column]:
-    """The shard where a point lives, and all the shards it visits (its own included)."""
-    own, sides = F.lit(0).cast("long"), []
+def _shards(half: Column, levels: list[tuple[int, int]], reach: int, depth: Column) -> tuple[Column, Column]:
+    """The shard where a point lives, and all the shards it visits (its own included), in a tree of ``depth`` levels."""
+    own, sides, inner = F.lit(0).cast("long"), [], F.lit(0).cast("long")
     for k, (vantage, radius) in enumerate(levels):
-        distance = F.bit_count(half.bitwiseXOR(F.lit(vantage)))
-        inner, outer = F.lit(0).cast("long"), F.lit(1 << k).cast("long")
-        own = own + F.when(distance > radius, outer).otherwise(inner)
-        sides.append(F.when(distance > radius + reach, F.array(outer)).when(distance <= radius - reach, F.array(inner))
+        distance, outer = F.bit_count(half.bitwiseXOR(F.lit(vantage))), F.lit(1 << k).cast("long")
+        own = own + F.when((depth > k) & (distance > radius), outer).otherwise(inner)
+        sides.append(F.when((depth <= k) | (distance <= radius - reach), F.array(inner)).when(distance > radius + reach, F.array(outer))
                      .otherwise(F.array(inner, outer)))
-    start = F.array(F.lit(0).cast("long"))
-    if not sides:
-        return own, start
     # Every choice of a side at each level names one shard.
     both = lambda shards, side: F.flatten(F.transform(shards, lambda x: F.transform(side, lambda y: x + y)))
-    return own, F.aggregate(F.array(*sides), start, both)
+    return own, F.aggregate(F.array(*sides), F.array(inner), both)
 
 
 def _links(bits: int):
@@ -106,6 +103,29 @@ def _links(bits: int):
     return inside
 
 
+def _placed(points: DataFrame, bits: int, shard_size: int, sample: int) -> DataFrame:
+    """``(id, fingerprint, shard, lives)``: the shards where each point lives or visits."""
+    width = 64 // (bits + 1)
+    lead = min(width, max(0, math.ceil(math.log2(max(1, points.count()) / shard_size))))
+    leading = lambda part: F.shiftrightunsigned("fingerprint", (part + 1) * width - lead).bitwiseAND(F.lit((1 << lead) - 1))
+    groups = [F.struct(F.lit(part).alias("part"), leading(part).alias("lead")) for part in range(bits + 1)]
+    grouped = points.select("id", "fingerprint", F.explode(F.array(*groups)).alias("group"))
+    depth = F.ceil(F.log2(F.count("*") / shard_size)).cast("int")
+    crowded = materialize(grouped.groupBy("group").agg(depth.alias("depth")).where("depth > 1"), "crowded")
+    deepest = crowded.agg(F.max("depth")).first()[0]
+    shard = lambda half, path: F.struct("group", F.lit(half).alias("half"), path.alias("path")).alias("shard")
+    if not deepest:
+        return grouped.select("id", "fingerprint", shard(0, F.lit(0).cast("long")), F.lit(True).alias("lives"))
+    # Each group is one of at most (bits + 1) * 2^width, of which only the crowded ones are sent to all machines.
+    known = grouped.join(F.broadcast(crowded), "group", "left")
+    placed = known.where("depth is null").select("id", "fingerprint", shard(0, F.lit(0).cast("long")), F.lit(True).alias("lives"))
+    for k, half in enumerate((F.col("fingerprint").bitwiseAND(F.lit(HALF)), F.shiftrightunsigned("fingerprint", 32))):
+        own, visits = _shards(half, _levels(points, deepest, half, sample), bits // 2, F.col("depth"))
+        tree = known.where("depth > 0").select("id", "fingerprint", "group", own.alias("own"), F.explode(visits).alias("path"))
+        placed = placed.unionAll(tree.select("id", "fingerprint", shard(k + 1, F.col("path")), (F.col("own") == F.col("path")).alias("lives")))
+    return placed
+
+
 def linked_points(points: DataFrame, bits: int = 3, *, shard_size: int = 2048, block_size: int = 8192,
                   sample: int = 4096) -> DataFrame:
     """Edges ``(a, b)`` that connect all distinct points ``(id, fingerprint)`` at most ``bits`` apart, directly or in a chain.
@@ -114,20 +134,13 @@ def linked_points(points: DataFrame, bits: int = 3, *, shard_size: int = 2048, b
     ``block_size`` points, as around a text with very many near copies, is
     compared in pairs of blocks by separate tasks.
     """
-    count, found = points.count(), None
-    for half in (F.col("fingerprint").bitwiseAND(F.lit(HALF)), F.shiftrightunsigned("fingerprint", 32)):
-        levels = _levels(points, count, shard_size, half, sample)
-        own, visits = _shards(half, levels, bits // 2)
-        placed = points.select("id", "fingerprint", own.alias("own"), F.explode(visits).alias("shard"))
-        placed = placed.withColumn("lives", F.col("own") == F.col("shard"))
-        sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
-        dealt = placed.join(sizes, "shard").withColumn("block", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int"))
-        pairs = dealt.select("id", "fingerprint", "lives", "shard", "block",
-                             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        edges = (pairs.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-                 .groupBy("shard", "low", "high").applyInPandas(_links(bits), "a long, b long"))
-        found = edges if found is None else found.unionAll(edges)
-    return found
+    placed = _placed(points, bits, shard_size, sample)
+    sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
+    dealt = placed.join(sizes, "shard").withColumn("block", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int"))
+    pairs = dealt.select("id", "fingerprint", "lives", "shard", "block",
+                         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return (pairs.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .groupBy("shard", "low", "high").applyInPandas(_links(bits), "a long, b long"))
 
 
 def _grouped(docs: DataFrame, size: int, bits: int, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:

@@ -237,3 +237,25 @@ def test_neighbours_equal_brute_force(spark):
         order = [k for k in np.lexsort((np.arange(400), -(matrix @ matrix[query]).round(9))).tolist() if k != query][:5]
         hits += len(set(order) & set(near))
     assert len(found) == 11 and hits >= 0.9 * 55
+
+
+def test_groups_of_near_duplicates_equal_brute_force(spark):
+    """Fingerprints by their definition and components by comparing all pairs; near copies change one word of many."""
+    draw = random.Random(9)
+    texts = [" ".join(draw.choice(WORDS) for _ in range(200)) for _ in range(40)]
+    texts += [t.replace(draw.choice(WORDS), "other", 1) for t in texts[:25] for _ in range(3)] + [None, "", " ", "One", "one two", "ÉCLAIR é", texts[0].upper()]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+
+    def printed(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [simhash.xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    prints = [printed(t) for t in texts]
+    component = list(range(len(texts)))
+    for _ in texts:
+        component = [min(component[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 3) for p in prints]
+    found = {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {k: (prints[k], component[k]) for k in range(len(texts))}
+    assert len(set(component)) < len(set(prints))

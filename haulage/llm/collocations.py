@@ -4,7 +4,7 @@ The first table holds one row for each word of each text, sorted by text and
 place.  A merge join of neighbouring places makes phrases one word longer; they
 are grouped and counted, and only the occurrences of frequent ones are written
 as the next table, from which the search goes on (SETM).  The tables are
-bucketed by text, so these joins move no rows between machines.
+bucketed by text and stay in order, so these joins neither move nor sort rows.
 
 Phrases never cross a punctuation mark or line break: a break takes a place of
 its own, so the words around it are no neighbours.
@@ -19,24 +19,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulage.llm.text import LOWER, UPPER
-from haulage.workspace import materialize, new_database
+from haulage.llm.text import ascii_lower
+from haulage.workspace import materialize, new_database, remove_own_path, scratch_path
 
-BREAKS = ".,;:!?\x0b\x0c\r"
+BREAKS = r"[.,;:!?\x0A-\x0D]"
 #: Slices in which the phrases of one language are ranked before their best ones meet.
 SLICES = 64
 
 
 @contextmanager
-def _joins_within_buckets(spark: SparkSession) -> Iterator[None]:
-    """Let Spark join tables bucketed by text on text and place without a shuffle."""
-    key = "spark.sql.requireAllClusterKeysForCoPartition"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+def _joins_of_sorted_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let Spark join tables bucketed by text on text and place without a shuffle, and trust their order."""
+    settings = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def word_occurrences(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -46,30 +48,29 @@ def word_occurrences(docs: DataFrame, lang: str = "lang", text: str = "text") ->
     stored table, which a repeated task reads in the same order.
     """
     spark = docs.sparkSession
-    plain = F.replace(F.translate(F.coalesce(text, F.lit("")), f"{UPPER}\t{BREAKS}", LOWER + " " + "\n" * len(BREAKS)), F.lit("\n"), F.lit(" \n "))
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), BREAKS, " \n ")
     return (docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), plain.alias("text"), F.monotonically_increasing_id().alias("doc"))
             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc")
-            .select("doc", "lang", F.posexplode(F.split("text", " +")).alias("at", "phrase")).where("phrase not in ('', '\n')")
-            .select("doc", "at", "lang", "phrase"))
+            .select("doc", "lang", F.posexplode(F.split("text", "[ \t]+")).alias("at", "phrase")).where("phrase not in ('', '\n')")
+            .select("doc", "at", "lang", ascii_lower(F.col("phrase")).alias("phrase")))
 
 
-def _store(occurrences: DataFrame, name: str) -> DataFrame:
+def _store(occurrences: DataFrame, table: str, folder: str, *orders: str) -> list[DataFrame]:
+    """Write a table sorted by text and place; returns it once for each column of ``orders`` that names the place."""
     spark = occurrences.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    occurrences.write.bucketBy(buckets, "doc").sortBy("doc", "at").format("parquet").saveAsTable(name)
-    return spark.table(name)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in occurrences.schema)
+    for order in orders:
+        spark.sql(f"CREATE TABLE {table}_{order} ({columns}) USING parquet CLUSTERED BY (doc) SORTED BY (doc, {order}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    occurrences.write.insertInto(f"{table}_{orders[0]}")
+    return [spark.table(f"{table}_{order}") for order in orders]
 
 
-def _of_frequent(occurrences: DataFrame, frequent: DataFrame, broadcast_rows: int) -> tuple[DataFrame, bool]:
-    """Occurrences of frequent phrases, and whether they stayed in their buckets.
-
-    Phrases are compared by hash: one that slips through is counted exactly later on.
-    """
-    key = F.xxhash64("lang", "phrase")
-    keys = frequent.select(key.alias("_key")).distinct()
-    small = keys.count() <= broadcast_rows
-    kept = occurrences.withColumn("_key", key).join(F.broadcast(keys) if small else keys.hint("merge"), "_key", "left_semi").drop("_key")
-    return kept, small
+def _with_frequent(occurrences: DataFrame, frequent: DataFrame, parts: list[str], broadcast_rows: int) -> tuple[DataFrame, bool]:
+    """Occurrences whose hash of ``parts`` is among the ``_key`` of ``frequent``, and whether they stayed in their buckets."""
+    small = frequent.count() <= broadcast_rows
+    kept = occurrences.withColumn("_key", F.xxhash64(*parts)).join(F.broadcast(frequent) if small else frequent.hint("merge"), "_key", "left_semi")
+    return kept.drop("_key"), small
 
 
 def frequent_phrases(docs: DataFrame, *, longest: int = 3, least: int = 10, lang: str = "lang", text: str = "text",
@@ -78,25 +79,37 @@ def frequent_phrases(docs: DataFrame, *, longest: int = 3, least: int = 10, lang
 
     Returns ``(lang, phrase, size, found)`` and ``(lang, n)``.  Up to
     ``broadcast_rows`` frequent phrases, 8 bytes each, are sent to all machines
-    to pick their occurrences; more are joined by a shuffle.
+    to pick their occurrences; more are joined by a shuffle.  Phrases are picked
+    by hash and then counted exactly, so a hash that two of them share does no harm.
     """
     spark, counted = docs.sparkSession, []
-    database = new_database(spark, "phrases")
-    with _joins_within_buckets(spark):
-        words = found = _store(word_occurrences(docs, lang, text), f"{database}.size_1")
-        totals = materialize(words.groupBy("lang").agg(F.count("*").alias("n")), "totals")
-        for size in range(1, longest + 1):
-            counts = found.groupBy("lang", "phrase").agg(F.count("*").alias("found")).where(F.col("found") >= least)
-            counted.append(materialize(counts.select("lang", "phrase", F.lit(size).alias("size"), "found"), "phrases"))
-            if size == longest:
-                break
-            kept, in_place = _of_frequent(found, counted[-1], broadcast_rows)
-            if size > 1:
-                kept = _store(kept if in_place else kept.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc"),
-                              f"{database}.size_{size}")
-            after = words.select("doc", (F.col("at") - size).alias("at"), F.col("phrase").alias("word"))
-            found = kept.join(after.hint("merge"), ["doc", "at"]).select("doc", "at", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"))
+    database, folder = new_database(spark, "phrases"), scratch_path(spark, "phrases")
+    words = word_occurrences(docs, lang, text).select("doc", "at", (F.col("at") + 1).alias("next"), "lang", "phrase")
+    parts = ["lang", "phrase", "word"]
+
+    def count(found: DataFrame, size: int) -> DataFrame:
+        counts = found.groupBy("lang", "phrase").agg(F.count("*").alias("found")).where(F.col("found") >= least)
+        counted.append(materialize(counts.select("lang", "phrase", F.lit(size).alias("size"), "found"), "phrases"))
+        return counted[-1]
+
+    with _joins_of_sorted_buckets(spark):
+        found, after = _store(words, f"{database}.words", f"{folder}/words", "next", "at")
+        totals = materialize(found.groupBy("lang").agg(F.count("*").alias("n")), "totals")
+        kept, _ = _with_frequent(found.drop("at"), count(found, 1).select(F.xxhash64("lang", "phrase").alias("_key")), parts[:2], broadcast_rows)
+        following = after.select("doc", F.col("at").alias("next"), F.col("phrase").alias("word")).hint("merge")
+        for size in range(2, longest + 1):
+            longer = kept.join(following, ["doc", "next"])
+            joined = lambda df: df.select("doc", (F.col("next") + 1).alias("next"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"))
+            if size < longest:
+                often = longer.groupBy(F.xxhash64(*parts).alias("_key")).agg(F.count("*").alias("found")).where(F.col("found") >= least)
+                kept, in_place = _with_frequent(longer, materialize(often.select("_key"), "keys"), parts, broadcast_rows)
+                kept = joined(kept if in_place else kept.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc"))
+                kept, = _store(kept, f"{database}.size_{size}", f"{folder}/size_{size}", "next")
+                count(kept, size)
+            else:
+                count(joined(longer), size)
     spark.sql(f"DROP DATABASE {database} CASCADE")
+    remove_own_path(spark, folder)
     return reduce(DataFrame.unionAll, counted), totals
 
 

@@ -4,14 +4,16 @@ Parquet tables have no row-level delete or transactional overwrite, so every
 operation that removes rows follows the same shape:
 
 1. align the new rows to the target's columns by name;
-2. stage them under the checkpoint root (one pass over the source, with the
-   rows counted by an ``Observation`` during that write);
-3. validate the staged rows;
-4. publish: static overwrite, dynamic partition overwrite, or a partition
-   location swap; matched partitions with no new rows are truncated.
-
-A failure in steps 1-3 leaves the target untouched.  Publishing several
-partitions is one Spark write but is not atomic across partitions.
+2. write them beside the old ones (one pass over the source, with the rows
+   counted by an ``Observation`` during that write);
+3. validate the written rows;
+4. publish: point the table at its new folder, overwrite the partitions that
+   have new rows, or swap a partition's location; matched partitions with no
+   new rows are truncated.
+
+Old rows go only after the new ones are in place, so a failed write leaves the
+target as it was.  Publishing several partitions is one Spark write but is not
+atomic across partitions.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from urllib.parse import quote, unquote
+from functools import reduce
+from operator import and_, or_
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,6 +53,8 @@ class LoadReport:
     dropped_columns: list[str] = field(default_factory=list)
     partitions_replaced: list[str] = field(default_factory=list)
     rows_per_shard: dict[int, int] = field(default_factory=dict)
+    rows_inserted: int = 0
+    rows_updated: int = 0
 
 
 @dataclass(frozen=True)
@@ -201,8 +207,12 @@ def publish_staged(spark: SparkSession, path: str, target: str, *, overwrite: bo
                      overwrite=overwrite, dynamic=dynamic)
 
 
+#: The label of a partition whose column is NULL.
+NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _truncate_partition(spark: SparkSession, target: str, spec: dict[str, str]) -> None:
-    clause = ", ".join(f"{k} = {sql_literal(v)}" for k, v in spec.items())
+    clause = ", ".join(f"{k} = {'null' if v == NULL_LABEL else sql_literal(v)}" for k, v in spec.items())
     spark.sql(f"TRUNCATE TABLE {target} PARTITION ({clause})")
 
 
@@ -216,23 +226,95 @@ def append(df: DataFrame, target: str, *, align: str = "by_name") -> LoadReport:
     return LoadReport(target, observed(obs), dropped_columns=alignment.dropped)
 
 
-def replace(df: DataFrame, target: str, *, align: str = "by_name",
-            validate: Validator | None = None) -> LoadReport:
-    """Truncate-and-load: stage and validate the new rows, then overwrite.
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder of a table; table details follow the columns, one of which may bear the same name."""
+    return [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location"][-1]
 
-    The target's definition stays; if staging or validation fails the old rows
-    are still there.  Running it twice gives the same table.
+
+def _twin_at(spark: SparkSession, target: str, location: str) -> str:
+    """A second table with the target's definition and storage options over another folder."""
+    twin = f"{target.rpartition('.')[0] or 'default'}.twin_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {twin} LIKE {target} LOCATION {sql_literal(location)}")
+    return twin
+
+
+def switch_rows(df: DataFrame, target: str, *, validate: Validator | None = None) -> int:
+    """Replace all rows of an unpartitioned table; returns the new number of rows.
+
+    The rows are written once, to a new folder beside the table's own.  One
+    catalog operation then points the table there, and the old folder is emptied.
+    Until that operation every reader sees the old rows.
     """
     spark = df.sparkSession
-    aligned, alignment = align_to(df, spark, target, align)
-    path, rows = stage(aligned, "replace")
+    old = table_location(spark, target)
+    new = f"{re.sub(r'-[0-9a-f]{12}$', '', old)}-{uuid.uuid4().hex[:12]}"
+    twin, obs = _twin_at(spark, target, new), Observation(f"switch_{uuid.uuid4().hex[:8]}")
+    try:
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(twin)
+        if validate is not None:
+            validate(spark.table(twin))
+        spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_literal(new)}")
+    except BaseException:
+        remove_own_path(spark, new)
+        raise
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {twin}")
+    spark.catalog.refreshTable(target)
+    replaced = _twin_at(spark, target, old)
+    spark.createDataFrame([], spark.table(target).schema).write.insertInto(replaced, overwrite=True)
+    spark.sql(f"DROP TABLE {replaced}")
+    return observed(obs)
+
+
+def partition_labels(rows: DataFrame, columns: Sequence[str]) -> list[dict[str, str]]:
+    """The partitions that rows fall into, as the catalog names them; their number is bounded by the table's partitions."""
+    labels = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(NULL_LABEL)).alias(c) for c in columns]
+    return [r.asDict() for r in rows.select(*columns).distinct().select(*labels).collect()]
+
+
+def in_partitions(labels: Sequence[dict[str, str]]) -> "F.Column":
+    """Whether a row lies in one of the partitions; plain comparisons, so that only their files are read."""
+    def one(label: dict[str, str]) -> "F.Column":
+        return reduce(and_, [F.col(c).isNull() if v == NULL_LABEL else F.col(c) == v for c, v in label.items()])
+
+    return reduce(or_, map(one, labels), F.lit(False))
+
+
+def publish_partitions(spark: SparkSession, path: str, target: str, chosen: Sequence[dict[str, str]]) -> None:
+    """Replace the chosen partitions by the staged rows; those without rows are emptied, after the write."""
+    present = partition_labels(_staged(spark, path, target), partition_columns(spark, target))
+    if present:
+        publish_staged(spark, path, target, overwrite=True, dynamic=True)
+    known = list_partitions(spark, target)
+    for label in chosen:
+        if label not in present and label in known:
+            _truncate_partition(spark, target, label)
+
+
+def replace_rows(df: DataFrame, target: str, *, validate: Validator | None = None) -> int:
+    """Replace all rows of a table, partitioned or not, by rows aligned to it; returns their number."""
+    spark = df.sparkSession
+    if not partition_columns(spark, target):
+        return switch_rows(df, target, validate=validate)
+    path, rows = stage(df, "replace")
     try:
         if validate is not None:
             validate(_staged(spark, path, target))
-        publish_staged(spark, path, target, overwrite=True, dynamic=False)
+        publish_partitions(spark, path, target, list_partitions(spark, target))
     finally:
         remove_own_path(spark, path)
-    return LoadReport(target, rows, dropped_columns=alignment.dropped)
+    return rows
+
+
+def replace(df: DataFrame, target: str, *, align: str = "by_name",
+            validate: Validator | None = None) -> LoadReport:
+    """Truncate-and-load: write and validate the new rows, then let them take the old ones' place.
+
+    The target's definition stays; if writing or validation fails the old rows
+    are still there.  Running it twice gives the same table.
+    """
+    aligned, alignment = align_to(df, df.sparkSession, target, align)
+    return LoadReport(target, replace_rows(aligned, target, validate=validate), dropped_columns=alignment.dropped)
 
 
 def insert_into_empty(df: DataFrame, target: str, *, align: str = "by_name") -> LoadReport:
@@ -378,10 +460,10 @@ def delete_and_reload(df: DataFrame, target: str, predicate: str, *, column: str
                       label: str | None = None, align: str = "by_name") -> LoadReport:
     """Delete target rows matching ``predicate`` and load the source rows matching it.
 
-    With ``column``/``label`` both sides are restricted to that partition and
-    only it is rewritten; otherwise the whole table is.  A predicate that is
-    NULL counts as false, so such target rows are kept.  The rewritten rows
-    are staged first, so a failure leaves the target as it was.
+    With ``column``/``label`` both sides are restricted to that partition.
+    Only partitions that lose or gain rows are rewritten.  A predicate that is
+    NULL counts as false, so such target rows are kept.  A failure leaves the
+    target as it was.
     """
     spark = df.sparkSession
     cond = F.coalesce(F.expr(predicate), F.lit(False))
@@ -390,25 +472,118 @@ def delete_and_reload(df: DataFrame, target: str, predicate: str, *, column: str
     if column is not None:
         aligned = aligned.where(F.col(column) == F.lit(label))
         current = current.where(F.col(column) == F.lit(label))
-    new_rows = aligned.where(cond)
+    new_rows, parts = aligned.where(cond), partition_columns(spark, target)
     obs = Observation(f"reload_{uuid.uuid4().hex[:8]}")
-    new_counted = new_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    merged = current.where(~cond).unionByName(new_counted)
-    path, _ = stage(merged, "reload")
+    counted = new_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if not parts:
+        replace_rows(current.where(~cond).unionByName(counted), target)
+        return LoadReport(target, observed(obs), dropped_columns=alignment.dropped)
+    touched = partition_labels(current.where(cond).select(*parts).unionByName(new_rows.select(*parts)), parts)
+    path, _ = stage(current.where(in_partitions(touched)).where(~cond).unionByName(counted), "reload")
     try:
-        if column is not None:
-            staged_rows = spark.read.parquet(path).limit(1).count()
-            if staged_rows:
-                publish_staged(spark, path, target, overwrite=True, dynamic=True)
-            else:
-                _truncate_partition(spark, target, {column: label})
-        else:
-            publish_staged(spark, path, target, overwrite=True, dynamic=False)
+        publish_partitions(spark, path, target, touched)
     finally:
         remove_own_path(spark, path)
-    replaced = [label] if label is not None else []
-    return LoadReport(target, int(obs.get["rows"]), dropped_columns=alignment.dropped,
-                      partitions_replaced=replaced)
+    return LoadReport(target, observed(obs), dropped_columns=alignment.dropped,
+                      partitions_replaced=sorted("/".join(t.values()) for t in touched))
+
+
+def merge_latest(df: DataFrame, target: str, keys: Sequence[str], version: str, *, earliest: Sequence[str] = (),
+                 align: str = "by_name") -> LoadReport:
+    """Bring a table with one row for each key up to date: insert new keys, update those with a later ``version``.
+
+    A key's row holds the values of its latest version, NULLs included, and the
+    smallest value ever seen in each ``earliest`` column.  Of rows with equal
+    key and version, which should be copies, the largest counts.  The
+    result therefore depends neither on the order of rows nor on how they are dealt
+    to merges, and merging rows again changes nothing.  Only partitions with a
+    changed row are rewritten.  The report counts rows inserted and updated.
+    """
+    spark = df.sparkSession
+    aligned, alignment = align_to(df, spark, target, align)
+    current, parts = spark.table(target), partition_columns(spark, target)
+    if parts:
+        found = aligned.select(*parts)
+        if not set(parts) <= set(keys):
+            # A later version may lie in another partition than the row it replaces.
+            same = reduce(and_, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys])
+            found = found.unionByName(current.alias("old").join(aligned.select(*keys).alias("new"), same, "left_semi").select(*parts))
+        current = current.where(in_partitions(partition_labels(found, parts)))
+    values = [version, *(c for c in current.columns if c not in {*keys, *earliest, version})]
+    side = lambda rows, old: rows.select(*keys, *earliest, F.struct(*values).alias("_row"), F.lit(old).alias("_old"))
+    was = lambda c: F.when(F.col("_old"), F.col(c))
+    merged = side(current, True).unionByName(side(aligned, False)).groupBy(*keys).agg(
+        F.max("_row").alias("_row"), F.max(was("_row")).alias("_was"), *[F.min(c).alias(c) for c in earliest],
+        *[F.min(was(c)).alias(f"_was_{c}") for c in earliest])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_was_{c}")) for c in earliest], F.col("_row").eqNullSafe(F.col("_was")))
+    obs = Observation(f"merge_{uuid.uuid4().hex[:8]}")
+    merged = merged.withColumns({"_new": F.col("_was").isNull(), "_changed": ~same}).observe(
+        obs, F.count_if("_new").alias("inserted"), F.count_if(~F.col("_new") & F.col("_changed")).alias("updated"))
+    kept = merged.select(*keys, *earliest, "_row.*", "_changed", F.struct(*[(F.col(f"_was.{p}") if p in values else F.col(p)).alias(p) for p in parts]
+                                                                       or [F.lit(0).alias("none")]).alias("_from"), "_new")
+    path, _ = stage(kept, "merge")
+    try:
+        report = LoadReport(target, observed(obs, "inserted") + observed(obs, "updated"), dropped_columns=alignment.dropped,
+                            rows_inserted=observed(obs, "inserted"), rows_updated=observed(obs, "updated"))
+        if report.rows_written and not parts:
+            switch_rows(_staged(spark, path, target), target)
+        elif report.rows_written:
+            staged = spark.read.parquet(path)
+            moved = staged.where("_changed").select(*parts).unionByName(staged.where("_changed and not _new").select("_from.*"))
+            touched = partition_labels(moved, parts)
+            chosen, _ = stage(_staged(spark, path, target).where(in_partitions(touched)), "merged")
+            try:
+                publish_partitions(spark, chosen, target, touched)
+            finally:
+                remove_own_path(spark, chosen)
+            report.partitions_replaced = sorted("/".join(t.values()) for t in touched)
+    finally:
+        remove_own_path(spark, path)
+    return report
+
+
+def refresh_stale_partitions(df: DataFrame, target: str, *, column: str, loaded: str, align: str = "by_name") -> LoadReport:
+    """Replace the partitions whose source has rows loaded since the last run, however old their business dates are.
+
+    The time of the last run is a property of the target.  It becomes the
+    largest ``loaded`` of the source once all partitions are in place, so a failed
+    run is made up for by the next.  A target without it is filled whole.
+    """
+    spark = df.sparkSession
+    known = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {target}").collect()}
+    newest = df.agg(F.max(loaded).cast("string")).first()[0]
+    late = df.where(F.col(loaded) >= F.lit(known[LAST_RUN]).cast(df.schema[loaded].dataType)) if LAST_RUN in known else df
+    labels = sorted(r[0] for r in late.select(column).distinct().collect())
+    report = replace_partitions(df, target, column=column, labels=labels, align=align) if labels else LoadReport(target)
+    if newest is not None:
+        save_last_run(spark, target, newest)
+    return report
+
+
+LAST_RUN = "haulage.last_run"
+
+
+def save_last_run(spark: SparkSession, target: str, time: object) -> None:
+    """Record up to which load time a table is complete."""
+    spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{LAST_RUN}' = {sql_literal(time)})")
+
+
+def clone_uncompressed(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Create an empty twin whose data stays uncompressed, whoever loads it; an older twin is dropped first.
+
+    Returns the twin, which has the source's columns, types and partitioning.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    schema, parts = spark.table(source).schema, partition_columns(spark, source)
+    columns = ", ".join(f"`{f.name}` {declared_type(f)}{'' if f.nullable else ' NOT NULL'}" for f in schema)
+    by = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+    spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet OPTIONS ('compression' = 'uncompressed'){by}")
+    return spark.table(target)
+
+
+def compressed_files(table: DataFrame) -> int:
+    """How many of a table's Parquet files hold compressed data; Spark names each after its codec."""
+    return sum(re.search(r"\.(snappy|gz|zstd|lz4|lz4raw|lzo|br)\.parquet$", name) is not None for name in table.inputFiles())
 
 
 def staged_append(df: DataFrame, target: str, *, align: str = "by_name") -> LoadReport:
@@ -440,8 +615,8 @@ def exchange_partition(df: DataFrame, target: str, *, column: str, label: str,
     aligned, alignment = align_to(rows_in, spark, target, align)
     data_cols = [c for c in aligned.columns if c != column]
     # The new partition belongs to the table, so it lives in the table's own storage.
-    storage = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect() if r.col_name == "Location")
-    location = f"{storage}/{column}={quote(label, safe='')}-{uuid.uuid4().hex[:12]}"
+    # Its name is not that of a partition, so recovering the table's partitions does not find it.
+    location = f"{table_location(spark, target)}/_swapped-{uuid.uuid4().hex[:12]}"
     side = f"side_{uuid.uuid4().hex[:10]}"
     db, _, _ = target.rpartition(".")
     side = f"{db}.{side}" if db else side

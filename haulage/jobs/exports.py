@@ -34,7 +34,7 @@ def export_table_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     fh = read_table(spark, tables_dir, "fails_history")
     path = scratch_path(spark, "export-table")
     text.export_delimited(fh.select(*sorted(fh.columns)), path, separator="|")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return text.read_lines(spark, path).select(F.col("value").alias("line"))
 
 
 EXPORT_TABLE_DELIMITED_SQL = "select " + _sql_line(
@@ -49,7 +49,7 @@ def export_query_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_views(spark, tables_dir, ["fails_history"])
     path = scratch_path(spark, "export-query")
     text.export_delimited(spark.sql(EURO_QUERY), path, separator="#|")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return text.read_lines(spark, path).select(F.col("value").alias("line"))
 
 
 EXPORT_QUERY_DELIMITED_SQL = "select " + _sql_line(EURO_COLUMNS, "#|") + \
@@ -61,7 +61,7 @@ def export_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_views(spark, tables_dir, ["fails_history"])
     path = scratch_path(spark, "export-gzip")
     text.export_delimited(spark.sql(EURO_QUERY), path, separator="#|", compression="gzip")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return text.read_lines(spark, path).select(F.col("value").alias("line"))
 
 
 EXPORT_GZIP_SQL = EXPORT_QUERY_DELIMITED_SQL
@@ -77,7 +77,7 @@ def export_partition_files(spark: SparkSession, tables_dir: str, mask: str = "JU
     path = scratch_path(spark, "export-partitions")
     text.export_delimited(tv.where(F.col("part_name").isin(labels)).select(*cols, "part_name"), path,
                           separator="|", partition_by=["part_name"])
-    return spark.read.text(path).select("part_name", F.col("value").alias("line"))
+    return text.read_lines(spark, path).select("part_name", F.col("value").alias("line"))
 
 
 def _vol_sql_columns() -> list[str]:
@@ -117,7 +117,7 @@ def export_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     text.export_delimited(fx.where(F.year("trade_dt") == 2014).select(*APPEND_COLUMNS), path, separator="|")
     text.export_delimited(fx.where(F.year("trade_dt") == 2015).select(*APPEND_COLUMNS), path, separator="|",
                           mode="append")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return text.read_lines(spark, path).select(F.col("value").alias("line"))
 
 
 EXPORT_APPEND_SQL = "select " + _sql_line([("oid", ""), ("trade_dt", "date"), ("buy_curr", ""),
@@ -150,7 +150,7 @@ def export_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     text.export_fixed_width(fh, path, [("crtd_ts", 1, 28, "left"), ("age_days", 29, 40, "right"),
                                        ("reason", 41, 219, "left")],
                             formats={"crtd_ts": "yyyy/MM/dd HH:mm:ss"})
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return text.read_lines(spark, path).select(F.col("value").alias("line"))
 
 
 EXPORT_FIXED_WIDTH_SQL = """select rpad(coalesce(strftime(crtd_ts, '%Y/%m/%d %H:%M:%S'), ''), 28, ' ')
@@ -163,7 +163,7 @@ def export_numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     fx = read_table(spark, tables_dir, "fx_trades")
     path = scratch_path(spark, "export-numbered")
     text.export_numbered(fx, path, "oid", ["oid", "trade_ref", "buy_curr"])
-    lines = spark.read.text(path)
+    lines = text.read_lines(spark, path)
     return lines.select(F.split(F.col("value"), r"\|").getItem(0).cast("long").alias("rn"),
                         F.col("value").alias("line"))
 
@@ -174,22 +174,13 @@ from (select *, row_number() over (order by oid) as rn from fx_trades)"""
 
 
 def export_parameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per source system, June 2015 daily counts and sums in files named after it.
-
-    The parameter rows (distinct source systems) drive one Spark job: the
-    parameterised query runs for all of them at once, grouped by parameter,
-    and the writer names one folder per parameter value.
-    """
-    fh = read_table(spark, tables_dir, "fails_history")
-    params = fh.select("src_sys").distinct()
-    june = fh.where((F.col("cob_date") >= "2015-06-01") & (F.col("cob_date") < "2015-07-01"))
-    result = (june.join(params, "src_sys", "left_semi").groupBy("src_sys", "cob_date")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("fail_amt").alias("total")))
-    line = F.concat_ws("|", F.date_format("cob_date", "yyyy-MM-dd"), F.col("n").cast("string"),
-                       F.col("total").cast("decimal(38,2)").cast("string"))
+    """Per source system, June 2015 daily counts and sums in files named after it."""
+    register_views(spark, tables_dir, ["fails_history"])
     path = scratch_path(spark, "export-sweep")
-    text.write_lines(result.select(line.alias("value"), "src_sys"), path, partition_by=["src_sys"])
-    return spark.read.text(path).select("src_sys", F.col("value").alias("line"))
+    text.export_by_parameters(spark, spark.table("fails_history").select("src_sys"), """
+        select concat_ws('|', date_format(cob_date, 'yyyy-MM-dd'), count(*), cast(sum(fail_amt) as decimal(38,2))) from fails_history
+        where src_sys <=> p.src_sys and cob_date >= date '2015-06-01' and cob_date < date '2015-07-01' group by cob_date""", path)
+    return text.read_by_parameters(spark, path, ["src_sys"])
 
 
 EXPORT_PARAMETER_SWEEP_SQL = """select src_sys, strftime(cob_date, '%Y-%m-%d') || '|' || count(*) || '|' ||
@@ -197,6 +188,20 @@ cast(sum(fail_amt) as varchar) as line from fails_history
 where cob_date >= date '2015-06-01' and cob_date < date '2015-07-01' group by src_sys, cob_date"""
 
 
+def export_parameter_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per currency and book, each trader's number of trades and amount bought, in files named after both."""
+    register_views(spark, tables_dir, ["fx_trades"])
+    path = scratch_path(spark, "export-pairs")
+    text.export_by_parameters(spark, spark.table("fx_trades").select("buy_curr", "book"), """
+        select concat(coalesce(trader_cd, ''), '|', count(*), '|', coalesce(cast(cast(sum(buy_amt) as decimal(38,2)) as string), '')) from fx_trades
+        where buy_curr <=> p.buy_curr and book <=> p.book group by trader_cd""", path)
+    return text.read_by_parameters(spark, path, ["buy_curr", "book"])
+
+
+EXPORT_PARAMETER_PAIRS_SQL = """select buy_curr, book, coalesce(trader_cd, '') || '|' || count(*) || '|' ||
+coalesce(cast(sum(buy_amt) as varchar), '') as line from fx_trades group by buy_curr, book, trader_cd"""
+
+
 def export_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fx_trades sorted by sell_amt descending with NULLs last, ties by oid."""
     fx = read_table(spark, tables_dir, "fx_trades")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulage.operators import compare
 from haulage.operators.align import describe_columns as describe
 from haulage.operators.layout import record_layout as layout
 from haulage.operators.numbering import hash_bucket, limit_per_label
@@ -255,3 +256,16 @@ w as (select * from (values
 select column_name, data_type, width::int as width,
   (sum(width) over (order by pos) - width + 1)::int as start_pos, (sum(width) over (order by pos))::int as end_pos,
   (sum(width) over ())::int as record_width from w"""
+
+
+def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps, blanks, distinct values and the text width needed of every column of trade_volume."""
+    return compare.profile_columns(src.read_table(spark, tables_dir, "trade_volume"))
+
+
+PROFILE_COLUMNS_SQL = " union all ".join(f"""select '{c}' as column_name, count(*) - count({c}) as null_count, count(distinct {c}) as distinct_count,
+{f"count(*) filter (where rtrim({c}, ' ') = '')" if text else 'null'} as blank_count, {f'max(length({c}))' if text else 'null'} as max_chars
+from trade_volume""" for text, names in {
+    True: """src_file_cd part_name metrics_cat feed_src_sys exch vol_evnt_typ trd_sta buy_sell lcl_ccy aset_lvl_key aset_lvl_one_cd
+        aset_lvl_one_desc actl_mkt_of_setl_cd ctp_uid_grd ctp_nam lgl_enty_key setl_bank_loc exec_typ tran_typ""",
+    False: "trd_vol_sid cob_dt item_cnt usd_amt calc_usd_amt con_usd_amt load_ts"}.items() for c in names.split())

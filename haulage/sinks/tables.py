@@ -608,7 +608,9 @@ def exchange_partition(df: DataFrame, target: str, *, column: str, label: str,
     The side table is a separate location holding the partition's rows; after
     validation the target partition is pointed at that location in one
     catalog operation, so readers see either the old or the new partition.
-    A failed validation leaves the target unchanged.
+    A failed validation leaves the target unchanged.  The rows then replace the
+    old ones in the partition's own folder, and the partition is pointed back, so
+    recovering the table's partitions finds nothing outdated.
     """
     spark = df.sparkSession
     rows_in = df.where(F.col(column) == F.lit(label))
@@ -632,7 +634,18 @@ def exchange_partition(df: DataFrame, target: str, *, column: str, label: str,
             validate(spark.table(side))
         spec = f"{column} = {sql_literal(label)}"
         if any(p.get(column) == label for p in list_partitions(spark, target)):
+            details = spark.sql(f"DESCRIBE TABLE EXTENDED {target} PARTITION ({spec})").collect()
+            # The partition's own folder is named before the table's.
+            own = next(r.data_type for r in details if r.col_name == "Location")
             spark.sql(f"ALTER TABLE {target} PARTITION ({spec}) SET LOCATION '{location}'")
+            spark.catalog.refreshTable(target)
+            spark.sql(f"CREATE TABLE {side}_own ({ddl}) USING parquet LOCATION {sql_literal(own)}")
+            try:
+                spark.table(side).write.insertInto(f"{side}_own", overwrite=True)
+            finally:
+                spark.sql(f"DROP TABLE {side}_own")
+            spark.sql(f"ALTER TABLE {target} PARTITION ({spec}) SET LOCATION {sql_literal(own)}")
+            remove_own_path(spark, location)
         else:
             spark.sql(f"ALTER TABLE {target} ADD PARTITION ({spec}) LOCATION '{location}'")
         spark.catalog.refreshTable(target)

@@ -147,6 +147,47 @@ def export_delimited(df: DataFrame, path: str, *, separator: str = "|", header:
     return report
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """An export's records as the column ``value``; a carriage return inside a record does not end it."""
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def _name_of(value: Column) -> Column:
+    """A parameter value as part of a file name: ``n`` for NULL, else ``v`` and the URL-encoded text."""
+    return F.coalesce(F.concat(F.lit("v"), F.url_encode(value.cast("string"))), F.lit("n"))
+
+
+def export_by_parameters(spark: SparkSession, parameters: DataFrame, query: str, path: str) -> None:
+    """Save the result of a query for each row of ``parameters`` in files of its own, named after all its values.
+
+    ``query`` is SQL that returns one text column and may use the parameter
+    columns as ``p.<name>``; compare with ``<=>`` where a parameter can be
+    NULL.  Repeated parameter rows count once.  Spark runs the query for all
+    of them together, as a lateral join, so many parameters cost no more jobs.
+    """
+    names = parameters.columns
+    view = f"parameters_{uuid.uuid4().hex[:12]}"
+    parameters.distinct().createOrReplaceTempView(view)
+    try:
+        rows = spark.sql(f"SELECT p.*, q._line FROM {view} AS p, LATERAL ({query}) AS q(_line)")
+    finally:
+        spark.catalog.dropTempView(view)
+    # A column of the parameters may have any name, also that of the text.
+    lines = rows.toDF(*[f"_p{k}" for k in range(len(names))], "value")
+    broken = F.raise_error(F.lit("a line of the result holds a line end"))
+    lines = lines.select(F.when(F.instr("value", "\n") > 0, broken).otherwise(F.coalesce("value", F.lit(""))).alias("value"),
+                         *[_name_of(F.col(f"_p{k}")).alias(name) for k, name in enumerate(names)])
+    write_lines(lines, path, partition_by=names)
+
+
+def read_by_parameters(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The lines written by :func:`export_by_parameters` with the parameter values, as text, from the file names."""
+    schema = ", ".join(["value string", *[f"`{n}` string" for n in names]])
+    rows = spark.read.schema(schema).option("lineSep", "\n").text(path)
+    value = lambda n: F.when(F.col(f"`{n}`") != "n", F.url_decode(F.substring(F.col(f"`{n}`"), 2, 1 << 30))).alias(n)
+    return rows.select(*map(value, names), F.col("value").alias("line"))
+
+
 def write_manifest(spark: SparkSession, report: ExportReport, source_name: str, *,
                    compression: str | None = None, date_preset: str = "export_date",
                    ts_preset: str = "export_ts") -> None:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,33 @@ def bind_template(template: str, params: Mapping[str, object],
     return _PLACEHOLDER.sub(swap, template), args
 
 
+def fill_template(template: str, params: Mapping[str, object], identifiers: Iterable[str] = ()) -> str:
+    """Write parameters into ``%NAME%`` placeholders as SQL literals, those in ``identifiers`` as quoted names.
+
+    For statements that take no parameter markers.  Quotes, backslashes and
+    semicolons in a value stay part of it, and placeholder-like text in a
+    value is left alone.
+    """
+    names, lookup = {i.upper() for i in identifiers}, {k.upper(): v for k, v in params.items()}
+
+    def literal(m: re.Match) -> str:
+        name = m.group(1).upper()
+        if name not in lookup:
+            raise KeyError(f"no parameter for placeholder %{m.group(1)}%")
+        value = lookup[name]
+        if name in names:
+            return ".".join("`" + part.replace("`", "``") + "`" for part in str(value).split("."))
+        if value is None:
+            return "NULL"
+        if isinstance(value, (bool, int, Decimal)):
+            return str(value)
+        # Line ends are escaped too, so that a placeholder in a comment stays in its line.
+        text = "'" + str(value).replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\r", "\\r") + "'"
+        return f"TIMESTAMP_NTZ {text}" if isinstance(value, datetime) else f"DATE {text}" if isinstance(value, date) else text
+
+    return _PLACEHOLDER.sub(literal, template)
+
+
 def scan_query_params(spark: SparkSession, template: str, params: Mapping[str, object],
                       identifiers: Iterable[str] = ()) -> DataFrame:
     """Fill a query template from job parameters (bound as data) and read its result."""

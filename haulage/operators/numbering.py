@@ -12,6 +12,7 @@ number of partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,11 +53,11 @@ def _offsets(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     """
     if not by:
         rows = sorted((r[_PID], r[value]) for r in counts.select(_PID, value).collect())
-        running, out = 0, []
+        vtype, out = counts.schema[value].dataType, []
+        running = Decimal(0) if isinstance(vtype, T.DecimalType) else 0
         for pid, total in rows:
             out.append((pid, running))
             running += total or 0
-        vtype = counts.schema[value].dataType
         schema = T.StructType([T.StructField(_PID, T.IntegerType()), T.StructField("_hl_offset", vtype)])
         return counts.sparkSession.createDataFrame(out, schema)
     w = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -34,8 +34,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.operators.align import Alignment, align_by_name, align_simple_types, align_strict, declared_type
-from haulage.operators.numbering import shard_ranges
-from haulage.sources.jdbc import read_jdbc
+from haulage.operators.compare import checksum
+from haulage.sources.jdbc import key_cuts, read_jdbc
 from haulage.workspace import remove_own_path, scratch_path
 
 Validator = Callable[[DataFrame], None]
@@ -89,7 +89,9 @@ def sql_literal(value: object) -> str:
 
 
 def resolve_target(source: str, *, to_schema: str | None = None, to_table: str | None = None) -> str:
-    """Target name of a copy: the source's own schema and table unless overridden."""
+    """Target name of a copy: the source's own schema and table unless overridden; an empty name is an error."""
+    if to_schema == "" or to_table == "":
+        raise LoadError("a target name that is given must not be empty")
     schema, _, table = source.rpartition(".")
     schema = to_schema if to_schema is not None else schema
     table = to_table if to_table is not None else table
@@ -238,32 +240,52 @@ def _twin_at(spark: SparkSession, target: str, location: str) -> str:
     return twin
 
 
-def switch_rows(df: DataFrame, target: str, *, validate: Validator | None = None) -> int:
-    """Replace all rows of an unpartitioned table; returns the new number of rows.
+def switch_together(loads: Mapping[str, DataFrame], *, validate: Validator | None = None) -> dict[str, int]:
+    """Replace all rows of several unpartitioned tables, or of none; returns each table's new number of rows.
 
-    The rows are written once, to a new folder beside the table's own.  One
-    catalog operation then points the table there, and the old folder is emptied.
-    Until that operation every reader sees the old rows.
+    The rows are written once, to new folders beside the tables' own, and counted
+    again from there.  Then one catalog operation for each table points it
+    to its new folder; if one fails, the tables before it are pointed back.
+    The old folders are emptied last.  If a load fails, its new files are removed
+    and every table has the rows it had.
     """
-    spark = df.sparkSession
-    old = table_location(spark, target)
-    new = f"{re.sub(r'-[0-9a-f]{12}$', '', old)}-{uuid.uuid4().hex[:12]}"
-    twin, obs = _twin_at(spark, target, new), Observation(f"switch_{uuid.uuid4().hex[:8]}")
+    spark = next(iter(loads.values())).sparkSession
+    old = {target: table_location(spark, target) for target in loads}
+    new = {target: f"{re.sub(r'-[0-9a-f]{12}$', '', folder)}-{uuid.uuid4().hex[:12]}" for target, folder in old.items()}
+    rows, switched = {}, []
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(twin)
-        if validate is not None:
-            validate(spark.table(twin))
-        spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_literal(new)}")
+        for target, df in loads.items():
+            twin, obs = _twin_at(spark, target, new[target]), Observation(f"switch_{uuid.uuid4().hex[:8]}")
+            try:
+                df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(twin)
+                rows[target] = observed(obs)
+                if spark.table(twin).count() != rows[target]:
+                    raise LoadError(f"not all rows for {target} can be read back")
+                if validate is not None:
+                    validate(spark.table(twin))
+            finally:
+                spark.sql(f"DROP TABLE IF EXISTS {twin}")
+        for target in loads:
+            spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_literal(new[target])}")
+            switched.append(target)
     except BaseException:
-        remove_own_path(spark, new)
+        for target in switched:
+            spark.sql(f"ALTER TABLE {target} SET LOCATION {sql_literal(old[target])}")
+            spark.catalog.refreshTable(target)
+        for folder in new.values():
+            remove_own_path(spark, folder)
         raise
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {twin}")
-    spark.catalog.refreshTable(target)
-    replaced = _twin_at(spark, target, old)
-    spark.createDataFrame([], spark.table(target).schema).write.insertInto(replaced, overwrite=True)
-    spark.sql(f"DROP TABLE {replaced}")
-    return observed(obs)
+    for target, folder in old.items():
+        spark.catalog.refreshTable(target)
+        replaced = _twin_at(spark, target, folder)
+        spark.createDataFrame([], spark.table(target).schema).write.insertInto(replaced, overwrite=True)
+        spark.sql(f"DROP TABLE {replaced}")
+    return rows
+
+
+def switch_rows(df: DataFrame, target: str, *, validate: Validator | None = None) -> int:
+    """Replace all rows of an unpartitioned table at once; returns the new number of rows."""
+    return switch_together({target: df}, validate=validate)[target]
 
 
 def partition_labels(rows: DataFrame, columns: Sequence[str]) -> list[dict[str, str]]:
@@ -560,6 +582,27 @@ def refresh_stale_partitions(df: DataFrame, target: str, *, column: str, loaded:
     return report
 
 
+def repair_partitions(df: DataFrame, target: str, *, column: str) -> LoadReport:
+    """Load again the partitions of a copy whose rows differ from the source's, and drop those the source lacks.
+
+    Partitions are compared over all columns that both sides share, by
+    checksums that don't depend on the order of rows, so each side is read
+    once and nothing is shuffled but one row for each partition.
+    """
+    spark = df.sparkSession
+    aligned, _ = align_to(df, spark, target)
+    shared = [c for c in spark.table(target).columns if c.lower() in {d.lower() for d in df.columns}]
+    sums = lambda rows: {r[0]: tuple(r)[1:] for r in rows.groupBy(F.col(column).cast("string")).agg(*checksum(shared)).collect()}
+    wanted, found = sums(aligned), sums(spark.table(target))
+    differing = sorted(label for label in wanted if label is not None and found.get(label) != wanted[label])
+    report = replace_partitions(df, target, column=column, labels=differing) if differing else LoadReport(target)
+    surplus = sorted(label for label in found if label is not None and label not in wanted)
+    for label in surplus:
+        spark.sql(f"ALTER TABLE {target} DROP PARTITION (`{column}` = {sql_literal(label)})")
+    report.partitions_replaced = sorted([*differing, *surplus])
+    return report
+
+
 LAST_RUN = "haulage.last_run"
 
 
@@ -750,9 +793,9 @@ def copy_sharded(df: DataFrame, target: str, *, key: str, ranges: Sequence[tuple
     """Copy a table as concurrent key-range shards with the result of a plain copy.
 
     The table is read once: each row is tagged with its shard by a range
-    lookup and all shards are written side by side in one Spark job (a file
-    source is split by Spark anyway; for a JDBC source read it with
-    ``shard_predicates`` so each shard is its own query).  Any failed shard
+    lookup, and the shards are written side by side, each to files of its own,
+    so that a later filter on the key skips the other shards' files (for a JDBC
+    source ``shard_predicates`` make each shard its own query).  Any failed shard
     fails the whole write, so the job never reports success for a partial
     copy.  The report holds the rows written per shard, counted during the
     write.
@@ -760,7 +803,7 @@ def copy_sharded(df: DataFrame, target: str, *, key: str, ranges: Sequence[tuple
     if len([r for r in ranges if r[0] != 0]) > max_shards:
         raise LoadError(f"at most {max_shards} shards are allowed")
     spark = df.sparkSession
-    tagged = df.withColumn("_hl_shard", shard_of(key, ranges))
+    tagged = df.withColumn("_hl_shard", shard_of(key, ranges)).hint("rebalance", "_hl_shard")
     obs = Observation(f"shards_{uuid.uuid4().hex[:8]}")
     counted = tagged.observe(obs, *[F.sum(F.when(F.col("_hl_shard") == s, 1).otherwise(0)).alias(f"s{s}")
                                     for s, _, _ in ranges])
@@ -791,15 +834,14 @@ def copy_from_database(spark: SparkSession, alias: str, table: str, target: str,
     The key may be a number, date, timestamp or text, repeat and be NULL: rows
     with equal keys share a range and NULL keys have one of their own.  All
     ranges are written by one Spark job, so if one fails nothing is appended.
-    The report counts the rows of each range, the NULL keys as the last.
+    The database itself finds where the ranges end.  The report counts the
+    rows of each range, the NULL keys as the last.
     """
     if not 1 <= shards <= max_shards:
         raise LoadError(f"between 1 and {max_shards} shards are allowed")
-    source = read_jdbc(spark, alias, table)
-    column = next(f.name for f in source.schema.fields if f.name.lower() == key.lower())
-    ranges = shard_ranges(source.select(column), column, shards).where("shard_no > 0").select("high_key").distinct()
-    cuts = sorted(r.high_key for r in ranges.collect())[:-1]
-    predicates = cut_predicates('"' + column.replace('"', '""') + '"', cuts)
+    column = next(f.name for f in read_jdbc(spark, alias, table).schema.fields if f.name.lower() == key.lower())
+    quoted = '"' + column.replace('"', '""') + '"'
+    predicates = cut_predicates(quoted, key_cuts(spark, alias, table, quoted, shards))
     # Each condition is one partition of the read.
     rows = read_jdbc(spark, alias, table, predicates=predicates).withColumn("_hl_shard", F.spark_partition_id())
     obs = Observation(f"ranges_{uuid.uuid4().hex[:8]}")

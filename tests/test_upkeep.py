@@ -174,3 +174,27 @@ def test_recovery_does_not_undo_a_partition_swap(spark, db):
     sink.exchange_partition(spark.range(9).selectExpr("id v", "'a' k"), t, column="k", label="a")
     spark.sql(f"alter table {t} recover partitions")
     assert spark.table(t).count() == 9 and len(sink.list_partitions(spark, t)) == 1
+
+
+def test_tables_published_together_or_not_at_all(spark, db):
+    names = [f"{db}.one", f"{db}.two"]
+    for name in names:
+        spark.range(3).write.format("parquet").saveAsTable(name)
+    folders = lambda: {sink.table_location(spark, name) for name in names}
+    before, bad = folders(), spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        sink.switch_together({names[0]: spark.range(9), names[1]: bad})
+    assert [spark.table(n).count() for n in names] == [3, 3] and folders() == before
+    assert sink.switch_together({names[0]: spark.range(9), names[1]: spark.range(5)}) == dict(zip(names, (9, 5), strict=True))
+    assert [spark.table(n).count() for n in names] == [9, 5]
+    with pytest.raises(sink.LoadError):
+        sink.resolve_target("prod.accounts", to_schema="")
+
+
+def test_only_differing_partitions_are_repaired(spark, db):
+    source = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (2, 0, "b"), (3, 1, "c")], "v int, w int, k string")
+    spark.sql(f"create table {db}.copy (v int, w int, note string, k string) using parquet partitioned by (k)")
+    spark.sql(f"insert into {db}.copy values (1, null, 'KEPT', 'a'), (2, null, 'KEPT', 'b'), (3, 1, 'KEPT', 'c'), (4, 4, 'KEPT', 'd')")
+    assert sink.repair_partitions(source, f"{db}.copy", column="k").partitions_replaced == ["a", "b", "d"]
+    assert rows_of(spark.table(f"{db}.copy")) == Counter([(1, None, None, "a"), (1, None, None, "a"), (2, 0, None, "b"), (3, 1, "KEPT", "c")])
+    assert sink.repair_partitions(source, f"{db}.copy", column="k").partitions_replaced == []

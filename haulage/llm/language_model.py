@@ -11,7 +11,8 @@ Every n-gram of the training texts counts, however rare it is, so the automaton
 grows with them and no machine holds all of it.  Texts are cut into slices.  A
 slice sends each of its distinct n-grams once to the range of hashes that the
 n-gram falls into; there the counts of all slices meet, and the sums go back.
-A slice then holds the part of the automaton that its own texts can reach.
+From them a slice builds the part of the automaton that its own texts can
+reach, and walks its texts through it from left to right.
 """
 
 from __future__ import annotations
@@ -65,8 +66,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def gram_codes(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the 1- to ``order``-grams that end at each token, a row for each size, and which of them lie in one text."""
+def gram_codes(tokens: np.ndarray, order: int, spare: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the 1- to ``order``-grams that end at each token, a row for each size, and which of them lie in one text.
+
+    The last ``spare`` bits of all but single words are zero, which makes them cheaper to send.
+    """
     words, ends = tokens.view(np.uint64), tokens == END
     codes, inside = np.zeros((order, len(words)), np.uint64), np.zeros((order, len(words)), bool)
     codes[0], inside[0] = words, True
@@ -74,6 +78,7 @@ def gram_codes(tokens: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
         mixed = (codes[k - 1, :-1] ^ (codes[k - 1, :-1] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[1:]
         codes[k, 1:] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
         inside[k, 1:] = inside[k - 1, :-1] & ~ends[:-1]
+    codes[1:] &= np.uint64((1 << 64) - (1 << spare))
     return codes, inside
 
 
@@ -98,32 +103,94 @@ class Weights:
     distinct: int
     discount: float
 
-    def log_probabilities(self, counts: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token, from the training counts of the n-grams that end there."""
-        total = max(1, self.tokens)
-        # All unseen words share what the seen ones give up.  With no training text every word is unseen, and certain.
-        unseen = self.discount * self.distinct / total if self.distinct else 1.0
-        p = np.where(counts[0] > 0, (counts[0] - self.discount) / total, unseen)
-        for k in range(1, self.order):
-            context = np.where(inside[k, 1:], counts[k - 1, :-1], 0)
-            p[1:] = (np.where(inside[k, 1:], counts[k, 1:], 0) + PRIOR * p[1:]) / (context + PRIOR)
-        return np.log10(p)
+    @property
+    def unseen(self) -> float:
+        """Probability of an unseen word.  With no training text every word is unseen, and certain."""
+        return self.discount * self.distinct / self.tokens if self.tokens else 1.0
+
+    @property
+    def spare(self) -> int:
+        """Bits that n-gram hashes can do without: the rest mistake one n-gram in a million for another."""
+        return max(0, 64 - 20 - (self.order * self.tokens).bit_length())
 
 
 @dataclass
 class Automaton:
-    """Sorted word hashes, and the sorted n-gram hashes with their counts."""
+    """Contexts as states; state 0 is the empty context, in which every text starts.
 
-    weights: Weights
-    words: np.ndarray
-    codes: np.ndarray
-    counts: np.ndarray
+    An arc's key is its state times the number of words, plus the number of its word.
+    """
 
-    def traverse(self, indexed: list[int]) -> float:
-        """Log10 probability of a sequence of word numbers."""
-        codes, inside = gram_codes(self.words[np.array(indexed, dtype=np.int64)], self.weights.order)
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return float(self.weights.log_probabilities(np.where(self.codes[at] == codes, self.counts[at], 0), inside).sum())
+    order: int
+    unseen: float
+    word_counts: np.ndarray
+    keys: np.ndarray
+    gains: np.ndarray
+    targets: np.ndarray
+    failures: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def build(cls, weights: Weights, tokens: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> Automaton:
+        """The states and arcs that a sequence of tokens can reach.
+
+        ``numbers`` gives each token's word number, and ``counts`` how often each of their distinct n-grams, sorted by
+        hash, occurs in training.
+        """
+        order = weights.order
+        codes, inside = gram_codes(tokens, order, weights.spare)
+        _, first, index = np.unique(codes[inside], return_index=True, return_inverse=True)
+        # An n-gram's state number; 0 is left for the empty context.
+        state = np.zeros(codes.shape, np.int64)
+        state[inside] = index + 1
+        size, at = np.divmod(np.flatnonzero(inside)[first], max(1, len(tokens)))
+        context = np.where(size > 0, state[size - 1, at - 1], 0)
+        shorter = np.where(size > 0, state[size - 1, at], 0)
+        n = np.concatenate([[weights.tokens], counts])
+        p = np.concatenate([[1.0], np.where(n[1:] > 0, (n[1:] - weights.discount) / max(1, weights.tokens), weights.unseen)])
+        for k in range(1, order):
+            of = np.flatnonzero(size == k)
+            p[of + 1] = (n[of + 1] + PRIOR * p[shorter[of]]) / (n[context[of]] + PRIOR)
+        # The longest contexts forget their oldest word before they take the next; the end of a text leads back to the start.
+        target = np.where(size == order - 1, shorter, np.arange(1, len(n)))
+        target[tokens[at] == END] = 0
+        word_counts = np.zeros(numbers.max(initial=0) + 1, np.int64)
+        word_counts[numbers[at[size == 0]]] = counts[size == 0]
+        keys, seen = context * len(word_counts) + numbers[at], np.flatnonzero(n[1:] > 0)
+        seen = seen[np.argsort(keys[seen])]
+        last = np.iinfo(np.int64).max  # no arc has this key, so every search ends at or before it
+        return cls(order, float(np.log10(weights.unseen)), word_counts, np.append(keys[seen], last), np.log10(p[seen + 1]), target[seen],
+                   np.append(0, shorter), np.log10(PRIOR / (n + PRIOR)))
+
+    def walk(self, numbers: np.ndarray, lanes: int = 4096) -> np.ndarray:
+        """Log10 probability of each word of a sequence of word numbers, from left to right.
+
+        A state recalls at most ``order - 1`` words.  The sequence is therefore cut into lanes that start that many words
+        early and take their steps side by side.
+        """
+        length = -(-len(numbers) // lanes)
+        starts = np.arange(0, len(numbers), max(1, length))
+        state, scores = np.zeros(len(starts), np.int64), np.zeros(len(numbers))
+        for step in range(1 - self.order, length):
+            place = starts + step
+            moving = np.flatnonzero((place >= 0) & (place < len(numbers)))
+            score = np.zeros(len(starts))
+            walked = moving
+            while len(moving):
+                key = state[moving] * len(self.word_counts) + numbers[place[moving]]
+                arc = np.searchsorted(self.keys, key)
+                found = self.keys[arc] == key
+                score[moving[found]] += self.gains[arc[found]]
+                state[moving[found]] = self.targets[arc[found]]
+                moving = moving[~found]
+                empty = state[moving] == 0
+                score[moving[empty]] += self.unseen
+                moving = moving[~empty]
+                score[moving] += self.costs[state[moving]]
+                state[moving] = self.failures[state[moving]]
+            if step >= 0:
+                scores[place[walked]] = score[walked]
+        return scores
 
 
 @dataclass
@@ -132,11 +199,11 @@ class LanguageModel(Weights):
 
     @cached_property
     def automaton(self) -> Automaton:
-        """The whole automaton in this process, for training texts that fit in its memory."""
+        """The whole automaton in this process, for training texts that fit in its memory; words are numbered by their hashes."""
         tokens = np.concatenate([np.zeros(0, np.int64), *(token_hashes(r[0]) for r in self.texts.toLocalIterator())])
-        codes, inside = gram_codes(tokens, self.order)
-        return Automaton(Weights(self.order, self.tokens, self.distinct, self.discount), np.unique(tokens),
-                         *np.unique(codes[inside], return_counts=True))
+        codes, inside = gram_codes(tokens, self.order, self.spare)
+        return Automaton.build(self, tokens, np.unique(tokens, return_inverse=True)[1],
+                               np.unique(codes[inside], return_counts=True)[1])
 
 
 def train(texts: DataFrame, *, order: int = 3) -> LanguageModel:
@@ -161,21 +228,23 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["slice", "words", "tokens", "lengths", "doc_ids", "trained"])
 
 
-def _tokens(row: dict) -> np.ndarray:
-    return _unpack(row["words"])[_unpack(row["tokens"]).astype(np.int64)].view(np.int64)
+def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of a slice's texts, and their numbers in its vocabulary."""
+    numbers = _unpack(row["tokens"]).astype(np.int64)
+    return _unpack(row["words"])[numbers].view(np.int64), numbers
 
 
-def _sent(order: int, ranges: int, answered: bool):
+def _sent(weights: Weights, ranges: int, answered: bool):
     """Each slice's distinct n-grams and how often its training texts hold them, cut into ranges of hashes."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([(k << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)
         for row in (r for b in batches for r in b.to_pylist()):
-            codes, inside = gram_codes(_tokens(row), order)
+            codes, inside = gram_codes(_tokens(row)[0], weights.order, weights.spare)
             trained = np.broadcast_to(np.repeat(np.array(row["trained"], bool), row["lengths"]), codes.shape)[inside]
             codes, index = np.unique(codes[inside], return_inverse=True)
             n = np.bincount(index, trained, len(codes)).astype(np.int64)
             cuts = [0, *np.searchsorted(codes, edges).tolist(), len(codes)]
-            for k in range(ranges):
+            for k in np.flatnonzero(np.diff(cuts)).tolist():
                 part = slice(cuts[k], cuts[k + 1])
                 yield pa.RecordBatch.from_pydict({"range": [k], "slice": pa.array([row["slice"] if answered else None], pa.int64()),
                                                   "codes": [_pack(np.diff(codes[part], prepend=np.uint64(0)))], "n": [_pack(n[part])]})
@@ -204,11 +273,11 @@ def score(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text
     and they are not read again for their counts.  ``range_size`` is the number
     of training tokens for each range of n-gram hashes.
     """
-    order, smooth, ranges = model.order, model.tokens + model.distinct + 1, model.tokens // range_size + 1
-    weights = Weights(order, model.tokens, model.distinct, model.discount)
+    smooth, ranges = model.tokens + model.distinct + 1, model.tokens // range_size + 1
+    weights = Weights(model.order, model.tokens, model.distinct, model.discount)
     schema = "slice long, words binary, tokens binary, lengths array<long>, doc_ids array<long>, trained array<boolean>"
     sliced = lambda rows, label: materialize(rows.mapInArrow(_slices, schema), label)
-    sent = lambda slices, answered: slices.mapInArrow(_sent(order, ranges, answered), "range long, slice long, codes binary, n binary")
+    sent = lambda slices, answered: slices.mapInArrow(_sent(weights, ranges, answered), "range long, slice long, codes binary, n binary")
     slices = sliced(docs.select(F.col(doc_id).cast("long"), text, F.lit(False) if trained is None else trained), "slices")
     grams = sent(slices, True)
     if trained is None:
@@ -218,15 +287,15 @@ def score(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text
 
     def scored(slices: pa.Table, answers: pa.Table) -> pa.Table:
         row = slices.to_pylist()[0]
-        codes, inside = gram_codes(_tokens(row), order)
-        counts = np.zeros(codes.shape, np.int64)
+        tokens, numbers = _tokens(row)
         sums = np.concatenate([_unpack(n) for n in answers.sort_by("range")["n"].to_pylist()]).astype(np.int64)
-        counts[inside] = sums[np.unique(codes[inside], return_inverse=True)[1]]
+        automaton = Automaton.build(weights, tokens, numbers, sums)
+        known = automaton.word_counts[numbers]
         starts = np.cumsum([0, *row["lengths"][:-1]])
         of_text = lambda values: np.add.reduceat(values, starts)
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": pa.array(row["lengths"], pa.int64()),
-                         "n_known": of_text((counts[0] > 0).astype(np.int64)), "base_score": of_text(np.log10((counts[0] + 1) / smooth)),
-                         "score": of_text(weights.log_probabilities(counts, inside))})
+                         "n_known": of_text((known > 0).astype(np.int64)), "base_score": of_text(np.log10((known + 1) / smooth)),
+                         "score": of_text(automaton.walk(numbers))})
 
     return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         scored, "doc_id long, n_tokens long, n_known long, base_score double, score double")

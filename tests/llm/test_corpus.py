@@ -190,11 +190,12 @@ def test_neutral_mentions_of_any_form_or_language_raise_no_alarm():
 def test_automaton_is_a_probability(spark):
     texts = spark.createDataFrame([("a b a b c",), ("a b",), ("c c a",), (None,)], "text string")
     model = language_model.train(texts, order=3)
-    words = len(model.automaton.words)
+    automaton = model.automaton
     for context in ([], [0], [1], [0, 1], [1, 0], [2, 2]):
-        start = model.automaton.traverse(context)
-        total = sum(10 ** (model.automaton.traverse([*context, w]) - start) for w in range(words))
+        total = sum(10 ** automaton.walk(np.array([*context, w]))[-1] for w in range(len(automaton.word_counts)))
         assert total + model.discount * model.distinct / model.tokens == pytest.approx(1, abs=0.02)
+    sequence = np.array([0, 1, 2, 2, 1, 3, 0, 2, 1, 1, 0, 3])
+    assert automaton.walk(sequence, lanes=5) == pytest.approx(automaton.walk(sequence, lanes=1))
     scored = language_model.score(texts.selectExpr("1L doc_id", "text"), model).collect()
     assert len(scored) == 4 and all(math.isfinite(r.score) and r.score < 0 for r in scored)
 

@@ -23,13 +23,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulage.workspace import materialize
-
 #: How many occurrences of a context the next shorter context's prediction weighs.
 PRIOR = 100.0
 #: Ends every text; a newline, which no word equals.
@@ -82,6 +81,11 @@ def gram_codes(tokens: np.ndarray, order: int, spare: int = 0) -> tuple[np.ndarr
     return codes, inside
 
 
+def single_and_longer(codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all single words, and those of all longer n-grams."""
+    return codes[0], codes[1:][inside[1:]]
+
+
 def _pack(values: np.ndarray) -> bytes:
     """The number of values, then their bytes with those of the same rank side by side, so that small numbers take little room."""
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -131,15 +135,16 @@ class Automaton:
     costs: np.ndarray
 
     @classmethod
-    def build(cls, weights: Weights, tokens: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> Automaton:
+    def build(cls, weights: Weights, tokens: np.ndarray, numbers: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> Automaton:
         """The states and arcs that a sequence of tokens can reach.
 
-        ``numbers`` gives each token's word number, and ``counts`` how often each of their distinct n-grams, sorted by
-        hash, occurs in training.
+        ``numbers`` gives each token's word number, and ``counts`` how often each of the sorted hashes ``grams`` occurs
+        in training; all n-grams of the sequence are among them.
         """
         order = weights.order
         codes, inside = gram_codes(tokens, order, weights.spare)
-        _, first, index = np.unique(codes[inside], return_index=True, return_inverse=True)
+        own, first, index = np.unique(codes[inside], return_index=True, return_inverse=True)
+        counts = counts[np.searchsorted(grams, own)]
         # An n-gram's state number; 0 is left for the empty context.
         state = np.zeros(codes.shape, np.int64)
         state[inside] = index + 1
@@ -203,7 +208,7 @@ class LanguageModel(Weights):
         tokens = np.concatenate([np.zeros(0, np.int64), *(token_hashes(r[0]) for r in self.texts.toLocalIterator())])
         codes, inside = gram_codes(tokens, self.order, self.spare)
         return Automaton.build(self, tokens, np.unique(tokens, return_inverse=True)[1],
-                               np.unique(codes[inside], return_counts=True)[1])
+                               *np.unique(codes[inside], return_counts=True))
 
 
 def train(texts: DataFrame, *, order: int = 3) -> LanguageModel:
@@ -240,14 +245,15 @@ def _sent(weights: Weights, ranges: int, answered: bool):
         edges = np.array([(k << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)
         for row in (r for b in batches for r in b.to_pylist()):
             codes, inside = gram_codes(_tokens(row)[0], weights.order, weights.spare)
-            trained = np.broadcast_to(np.repeat(np.array(row["trained"], bool), row["lengths"]), codes.shape)[inside]
-            codes, index = np.unique(codes[inside], return_inverse=True)
-            n = np.bincount(index, trained, len(codes)).astype(np.int64)
-            cuts = [0, *np.searchsorted(codes, edges).tolist(), len(codes)]
-            for k in np.flatnonzero(np.diff(cuts)).tolist():
-                part = slice(cuts[k], cuts[k + 1])
-                yield pa.RecordBatch.from_pydict({"range": [k], "slice": pa.array([row["slice"] if answered else None], pa.int64()),
-                                                  "codes": [_pack(np.diff(codes[part], prepend=np.uint64(0)))], "n": [_pack(n[part])]})
+            trained = np.broadcast_to(np.repeat(np.array(row["trained"], bool), row["lengths"]), codes.shape)
+            for longer, (grams, of_trained) in enumerate(zip(single_and_longer(codes, inside), single_and_longer(trained, inside), strict=True)):
+                grams, index = np.unique(grams, return_inverse=True)
+                n = np.bincount(index, of_trained, len(grams)).astype(np.int64)
+                cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
+                for k in np.flatnonzero(np.diff(cuts)).tolist():
+                    part = slice(cuts[k], cuts[k + 1])
+                    yield pa.RecordBatch.from_pydict({"range": [k], "longer": [longer], "slice": pa.array([row["slice"] if answered else None], pa.int64()),
+                                                      "codes": [_pack(np.diff(grams[part], prepend=np.uint64(0)))], "n": [_pack(n[part])]})
     return of
 
 
@@ -257,13 +263,12 @@ def _summed(table: pa.Table) -> pa.Table:
     distinct, index = np.unique(np.concatenate(codes), return_inverse=True)
     sums = np.bincount(index, np.concatenate([_unpack(n) for n in table["n"].to_pylist()]), len(distinct)).astype(np.int64)
     answers = np.split(sums[index], np.cumsum([len(c) for c in codes])[:-1])
-    out = [(s, r, _pack(a)) for s, r, a in zip(table["slice"].to_pylist(), table["range"].to_pylist(), answers, strict=True) if s is not None]
-    return pa.table({"slice": pa.array([x[0] for x in out], pa.int64()), "range": pa.array([x[1] for x in out], pa.int64()),
-                     "n": pa.array([x[2] for x in out], pa.binary())})
+    asked = pa.compute.is_valid(table["slice"])
+    return table.select(["slice", "longer", "range"]).append_column("n", pa.array(map(_pack, answers), pa.binary())).filter(asked)
 
 
 def score(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text: str = "text", trained: Column | None = None,
-          range_size: int = 1 << 20) -> DataFrame:
+          range_size: int = 1 << 20, part_size: int = 1 << 19) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row.
 
     ``score`` is the log10 probability of the whole text and its end.
@@ -271,31 +276,40 @@ def score(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text
     NULL text is empty.  Rows that repeat an id are scored each on its own.
     If the model's training texts are rows of ``docs``, ``trained`` tells which,
     and they are not read again for their counts.  ``range_size`` is the number
-    of training tokens for each range of n-gram hashes.
+    of training tokens for each range of n-gram hashes, and ``part_size`` the
+    number of tokens that one automaton is built for.
     """
     smooth, ranges = model.tokens + model.distinct + 1, model.tokens // range_size + 1
     weights = Weights(model.order, model.tokens, model.distinct, model.discount)
     schema = "slice long, words binary, tokens binary, lengths array<long>, doc_ids array<long>, trained array<boolean>"
-    sliced = lambda rows, label: materialize(rows.mapInArrow(_slices, schema), label)
-    sent = lambda slices, answered: slices.mapInArrow(_sent(weights, ranges, answered), "range long, slice long, codes binary, n binary")
-    slices = sliced(docs.select(F.col(doc_id).cast("long"), text, F.lit(False) if trained is None else trained), "slices")
+    sent = lambda slices, answered: slices.mapInArrow(_sent(weights, ranges, answered), "range long, longer long, slice long, codes binary, n binary")
+    # Both readers of the slices find them in this one shuffle.
+    slices = docs.select(F.col(doc_id).cast("long"), text, F.lit(False) if trained is None else trained).mapInArrow(_slices, schema).repartition("slice")
     grams = sent(slices, True)
     if trained is None:
         own = model.texts.select(F.lit(None).cast("long"), model.texts.columns[0], F.lit(True))
-        grams = grams.unionAll(sent(sliced(own, "training"), False))
-    answers = grams.groupBy("range").applyInArrow(_summed, "slice long, range long, n binary")
+        grams = grams.unionAll(sent(own.mapInArrow(_slices, schema), False))
+    answers = grams.groupBy("range").applyInArrow(_summed, "slice long, longer long, range long, n binary")
 
     def scored(slices: pa.Table, answers: pa.Table) -> pa.Table:
         row = slices.to_pylist()[0]
         tokens, numbers = _tokens(row)
-        sums = np.concatenate([_unpack(n) for n in answers.sort_by("range")["n"].to_pylist()]).astype(np.int64)
-        automaton = Automaton.build(weights, tokens, numbers, sums)
-        known = automaton.word_counts[numbers]
+        answers = answers.sort_by([("longer", "ascending"), ("range", "ascending")])["n"].to_pylist()
+        grams = np.concatenate([np.unique(g) for g in single_and_longer(*gram_codes(tokens, weights.order, weights.spare))])
+        order = np.argsort(grams)
+        grams, sums = grams[order], np.concatenate([_unpack(n) for n in answers]).astype(np.int64)[order]
+        known, scores = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
+        for start in range(0, len(tokens), part_size):
+            # The words before a part lead to the state that it starts in.
+            lead, end = max(0, start - weights.order + 1), start + part_size
+            automaton = Automaton.build(weights, tokens[lead:end], numbers[lead:end], grams, sums)
+            known[start:end] = automaton.word_counts[numbers[start:end]]
+            scores[start:end] = automaton.walk(numbers[lead:end])[start - lead:]
         starts = np.cumsum([0, *row["lengths"][:-1]])
         of_text = lambda values: np.add.reduceat(values, starts)
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": pa.array(row["lengths"], pa.int64()),
                          "n_known": of_text((known > 0).astype(np.int64)), "base_score": of_text(np.log10((known + 1) / smooth)),
-                         "score": of_text(automaton.walk(numbers))})
+                         "score": of_text(scores)})
 
     return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         scored, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -216,7 +216,7 @@ def test_every_ngram_of_the_training_texts_counts(docs):
         return (n[gram] + language_model.PRIOR * probability(gram[1:])) / (n[gram[:-1]] + language_model.PRIOR)
 
     for way in ({"trained": trained}, {}):
-        scored = {r.doc_id: r for r in language_model.score(table, model, range_size=100_000, **way).collect()}
+        scored = {r.doc_id: r for r in language_model.score(table, model, range_size=100_000, part_size=1_000, **way).collect()}
         assert len(scored) == len(texts) + 1
         for r in table.where("length(text) < 1000000 or text is null").collect():
             words = split(r.text)

@@ -268,7 +268,7 @@ def _summed(table: pa.Table) -> pa.Table:
 
 
 def score(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text: str = "text", trained: Column | None = None,
-          range_size: int = 1 << 20, part_size: int = 1 << 19) -> DataFrame:
+          range_size: int = 1 << 20, part_size: int = 1 << 17) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row.
 
     ``score`` is the log10 probability of the whole text and its end.
@@ -295,8 +295,9 @@ def score(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text
         row = slices.to_pylist()[0]
         tokens, numbers = _tokens(row)
         answers = answers.sort_by([("longer", "ascending"), ("range", "ascending")])["n"].to_pylist()
-        grams = np.concatenate([np.unique(g) for g in single_and_longer(*gram_codes(tokens, weights.order, weights.spare))])
-        order = np.argsort(grams)
+        parts = map(np.sort, single_and_longer(*gram_codes(tokens, weights.order, weights.spare)))
+        grams = np.concatenate([g[np.diff(g, prepend=~g[:1]) != 0] for g in parts])
+        order = np.argsort(grams, kind="stable")  # merges the two sorted parts
         grams, sums = grams[order], np.concatenate([_unpack(n) for n in answers]).astype(np.int64)[order]
         known, scores = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
         for start in range(0, len(tokens), part_size):

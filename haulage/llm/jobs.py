@@ -37,10 +37,13 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    """What the mix needs of each document: its sources, its number of words and a key for the seeded order."""
+    """What the mix needs of each document: its sources, its number of words and a key for the seeded order.
+
+    The key holds the text too, so that rows without an id, or with the same one, are chosen one by one.
+    """
     row = F.col("_row")
     return as_row(docs).withColumns({"members": F.array(row["source"]), "size": F.size(words(row["text"])).cast("long"),
-                                     "key": row["doc_id"]})
+                                     "key": F.xxhash64(row["doc_id"], row["text"])})
 
 
 def _source_targets(sized: DataFrame) -> tuple[dict, dict]:
@@ -52,8 +55,7 @@ def _source_targets(sized: DataFrame) -> tuple[dict, dict]:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes, repetitions counted."""
-    sized = materialize(_sized(read_table(spark, tables_dir, "documents")).withColumnRenamed("key", "doc_id")
-                        .select("members", "size", "doc_id", F.col("doc_id").alias("key")), "sized")
+    sized = materialize(_sized(read_table(spark, tables_dir, "documents")).select("members", "size", "_row.doc_id", "key"), "sized")
     sizes, targets = _source_targets(sized)
     plan = mixing.plan_mix(sized, targets)
     mixed = mixing.with_repeats(sized, plan)
@@ -82,7 +84,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without the lines that a smaller document id holds, ``n_chars`` counted anew."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    # The documents' own columns step aside, since some may be named like the line counts.
+    aside = {c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    cleaned = line_dedup.drop_repeated_lines(docs.withColumnsRenamed(aside)).drop("n_lines", "n_dropped")
+    cleaned = cleaned.withColumnsRenamed({new: old for old, new in aside.items()})
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

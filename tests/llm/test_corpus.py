@@ -148,6 +148,21 @@ def test_text_spread_over_sibling_articles():
     assert [x[:6] for x in found.split("\n\n")] == ["Part 1"] * 4 + ["Part 2"] * 4 + ["Part 3"] * 4
 
 
+def test_density_finds_the_text_of_pages_without_telling_names():
+    draw = random.Random(5)
+    sentence = lambda n: " ".join(draw.choice(WORDS) for _ in range(n)) + "."
+    menu = "<div>" + "".join(f"<div><a href=/{w}>{w}</a></div>" for w in WORDS) + "</div>"
+    advert, legal = f"<div>{sentence(6)}</div>", "<div><a href=/terms>Terms</a> All rights reserved.</div>"
+    for sections in (1, 3):
+        texts = [["Title", *(sentence(draw.randint(40, 90)) for _ in range(4)), "The end."] for _ in range(sections)]
+        inner = "".join("<div><h2>" + t[0] + "</h2>" + "".join(f"<p>{x}</p>" for x in t[1:]) + "</div>" for t in texts)
+        expected = "\n\n".join(x for t in texts for x in t)
+        assert html_text.main_text(f"<body>{menu}{advert}<div>{inner}</div>{legal}</body>") == expected
+        assert html_text.main_text(f"<body>{menu}{inner}{legal}</body>") == expected
+    loose = "".join(f"<p>{x}</p>" for x in texts[0][1:])
+    assert html_text.main_text(f"<body>{menu}<h1>Title</h1>{loose}{legal}</body>") == "\n\n".join(texts[0])
+
+
 def test_names_of_elements_tell_text_from_surroundings():
     page = """<div id="header">Site name</div><div id="main-content" class="post comments-open with-sidebar"><p>Long enough text of the post.</p>
         <div class="post-comments"><p>I agree with all of it.</p></div><div class="sidebar content"><p>Latest news here.</p></div>

@@ -85,6 +85,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in a folder, in name order."""
+    fs, hpath = _fs_and_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
 def new_database(spark: SparkSession, label: str) -> str:
     """Create a database whose managed tables live under the checkpoint root."""
     name = f"{label}_{uuid.uuid4().hex[:10]}"

@@ -1,11 +1,16 @@
 """Approximate nearest neighbours by inner product: NN-descent and greedy graph search.
 
-Equal vectors collapse to one node.  Nodes are dealt into shards of bounded
-size, and each shard gets a neighbour graph.  It starts at random and improves
-by NN-descent: a Spark join finds the neighbours of every node's neighbours,
-and the best of them become its neighbours, until few change.  A query starts
-at the best of some entry nodes of every shard and follows the graph to ever
-closer nodes; the shards' results are ranked together.
+Equal vectors collapse to one node.  Nodes of like direction share a cell, and
+a cell is cut into shards of bounded size.  Each shard gets a neighbour graph.
+It starts at random and improves by NN-descent: a Spark join finds the
+neighbours of every node's neighbours, and the best of them become its
+neighbours, until few change.
+
+A query visits only the cells that point its way.  How many it needs follows
+from the data: some queries are compared with all nodes, which shows in which
+cells their true neighbours lie.  In each shard a query starts at the best of
+some entry nodes and follows the graph to ever closer nodes; the shards'
+results are ranked together.
 
 Largest inner products are turned into nearest directions by one more
 component that gives all nodes the same length.
@@ -125,29 +130,99 @@ def greedy_search(points: np.ndarray, near: np.ndarray, queries: np.ndarray, k:
     return ids[:, :k], scores[:, :k]
 
 
+def _centres(nodes: DataFrame, width: int, longest: float, cells: int, *, sample: int = 16, rounds: int = 10) -> np.ndarray:
+    """Directions of the cells, by spherical k-means over ``sample`` nodes for each; vectors come in an order that is random but fixed."""
+    points = _level(_matrix(nodes.orderBy(F.xxhash64("node")).limit(cells * sample).select("vector").toPandas()["vector"], width), longest)
+    centres = points[:cells] / longest
+    for _ in range(rounds):
+        own = np.argmax(points @ centres.T, axis=1)
+        for cell in np.unique(own):
+            middle = points[own == cell].sum(axis=0)
+            centres[cell] = middle / (np.linalg.norm(middle) or 1.0)
+    return centres
+
+
+def _cells_needed(nodes: DataFrame, asked: DataFrame, centres: np.ndarray, width: int, k: int, *, covered: float, sample: int = 256) -> int:
+    """How many cells a query has to visit, best first, to meet the share ``covered`` of its true neighbours.
+
+    ``sample`` queries are compared with every node of ``(cell, vector)``.
+    """
+    queries = _matrix(asked.orderBy(F.xxhash64("query_id")).limit(sample).select("query").toPandas()["query"], width)
+    place = np.argsort(np.argsort(-queries @ centres[:, :width].T, axis=1, kind="stable"), axis=1)
+
+    def compare(parts):
+        for part in parts:
+            scores, cell = queries @ _matrix(part["vector"], width).T, part["cell"].to_numpy()
+            for query, row in enumerate(scores):
+                top = _best(np.arange(len(row)), row, k)
+                yield pd.DataFrame({"query": query, "score": row[top], "place": place[query, cell[top]]})
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"))
+    true = (nodes.select("cell", "vector").mapInPandas(compare, "query int, score double, place int")
+            .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k))
+    found = dict(true.groupBy("place").count().collect())
+    shares = np.cumsum([found.get(p, 0) for p in range(len(centres))]) / (sum(found.values()) or 1)
+    return int(np.searchsorted(shares, covered)) + 1
+
+
+def _route(single: DataFrame, asked: DataFrame, width: int, longest: float, count: int, k: int, *, shard_size: int, most_cells: int,
+           covered: float) -> tuple[DataFrame, DataFrame]:
+    """Nodes with their ``shard``, and queries with every shard that they visit."""
+    cells = min(math.ceil(count / shard_size), most_cells)
+    if cells == 1:
+        shards = math.ceil(count / shard_size)
+        return (single.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")),
+                asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    centres = _centres(single, width, longest, cells)
+
+    @F.pandas_udf("int")
+    def cell_of(vectors: pd.Series) -> pd.Series:
+        return pd.Series(np.argmax(_level(_matrix(vectors, width), longest) @ centres.T, axis=1))
+
+    nodes = materialize(single.withColumn("cell", cell_of("vector")), "cells")
+    # A crowded cell becomes several shards, all visited together.
+    sizes, first, shards = dict(nodes.groupBy("cell").count().collect()), {}, 0
+    for cell, size in sorted(sizes.items()):
+        first[cell], shards = (shards, math.ceil(size / shard_size)), shards + math.ceil(size / shard_size)
+    visits = _cells_needed(nodes, asked, centres, width, k, covered=covered)
+    layout = nodes.sparkSession.createDataFrame([(cell, *place) for cell, place in first.items()], "cell int, first int, parts int")
+
+    @F.pandas_udf("array<int>")
+    def cells_for(queries: pd.Series) -> pd.Series:
+        order = np.argsort(-_matrix(queries, width) @ centres[:, :width].T, axis=1, kind="stable")
+        return pd.Series(list(order[:, :visits].astype(np.int32)))
+
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    routed = asked.withColumn("cell", F.explode(cells_for("query"))).join(layout, "cell")
+    return (nodes.join(layout, "cell").select("node", "vector", (F.col("first") + part).alias("shard")),
+            routed.select("query_id", "query", F.explode(F.expr("sequence(first, first + parts - 1)")).alias("shard")))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 20, shard_size: int = 8192, query_block: int = 1024, degree: int = 20,
-            beam: int = 96, entries: int = 512) -> DataFrame:
+            beam: int = 96, entries: int = 512, most_cells: int = 1024, covered: float = 0.99) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each query the ``k`` vectors found with the largest inner products.
 
     Both tables hold ``vec_id`` and ``vector``, an array of one width.  A row is
     no neighbour of the query with its own id.  Ties go to the smaller id.
-    Vectors that are NULL, zero or not finite take no part on either side.
+    Vectors that are NULL, zero or not finite take no part on either side.  An
+    id with several vectors counts once, with its largest product.
     """
     known = vectors.where(usable(F.col("vector"))).select("vec_id", "vector")
-    asked = queries.where(usable(F.col("vector"))).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    asked = queries.where(usable(F.col("vector"))).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).distinct()
     single = known.groupBy("vector").agg(F.min("vec_id").alias("node"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     single = materialize(single, "nodes")
     count, width, longest = single.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
     if not count:
         return known.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shards = math.ceil(count / shard_size)
-    nodes = materialize(single.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")), "nodes")
+    nodes, routed = _route(single, asked, width, longest, count, k, shard_size=shard_size, most_cells=most_cells, covered=covered)
+    nodes, routed = materialize(nodes, "nodes"), materialize(routed, "routed")
     graph = build_graph(nodes, width, longest, count, degree=degree)
-    blocks = math.ceil(asked.count() / query_block) or 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    sides = (nodes.join(graph, ["shard", "node"]).withColumn("block", every(blocks)),
-             asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn("shard", every(shards)))
+    # A shard with many queries is searched in several tasks, each with a copy of the shard.
+    blocks = materialize(routed.groupBy("shard").agg(F.ceil(F.count("*") / query_block).cast("int").alias("blocks")), "blocks")
+    sides = (nodes.join(graph, ["shard", "node"]).join(blocks, "shard")
+             .select("shard", "node", "vector", "near", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block")),
+             routed.join(blocks, "shard").select("query_id", "query", "shard", F.pmod(F.xxhash64("query_id"), "blocks").cast("int").alias("block")))
 
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(shard) or not len(block):
@@ -170,10 +245,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 20, shard_size:
     hits = sides[0].groupBy("shard", "block").cogroup(sides[1].groupBy("shard", "block")).applyInPandas(
         search, "query_id long, node long, score double")
     ranked = lambda *by: F.row_number().over(Window.partitionBy(*by[0]).orderBy(*by[1]))
-    hits = hits.withColumn("n", ranked(["query_id"], [F.desc("score"), "node"])).where(F.col("n") <= k + 1).drop("n")
+    hits = hits.groupBy("query_id", "node").agg(F.max("score").alias("score")).withColumn("n", ranked(["query_id"], [F.desc("score"), "node"])).where(F.col("n") <= k + 1).drop("n")
     # A node stands for all its copies; more than k + 1 of them can't be among the nearest k.
     copies = (known.join(single.withColumnRenamed("vector", "same"), F.col("vector") == F.col("same")).select("node", "vec_id")
               .withColumn("n", ranked(["node"], ["vec_id"])).where(F.col("n") <= k + 1).drop("n"))
-    return (hits.join(copies, "node").where("vec_id != query_id")
+    return (hits.join(copies, "node").where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", ranked(["query_id"], [F.desc("score"), "vec_id"])).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

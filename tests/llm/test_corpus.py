@@ -255,6 +255,29 @@ def test_neighbours_equal_brute_force(spark):
     assert len(found) == 11 and hits >= 0.9 * 55
 
 
+def test_neighbours_of_repeated_ids(spark):
+    draw = np.random.default_rng(4)
+    rows = [(k, v.tolist()) for k, v in enumerate(draw.normal(size=(60, 4)))]
+    rows += [rows[0], rows[0], (7, rows[1][1]), (7, rows[2][1])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = neighbours.nearest(table, table.where("vec_id in (0, 1, 7)"), k=5).collect()
+    for query in (0, 1, 7):
+        near = [r for r in sorted(found, key=lambda r: r.rank) if r.query_id == query]
+        assert [r.rank for r in near] == [1, 2, 3, 4, 5] and len({r.vec_id for r in near} - {query}) == 5
+
+
+def test_queries_visit_the_cells_that_hold_their_neighbours(spark):
+    """The graph decides: shards are larger than the entry nodes and the beam."""
+    draw = np.random.default_rng(5)
+    middles = draw.normal(size=(12, 16)) * 3
+    matrix = np.concatenate([m + draw.normal(size=(250, 16)) for m in middles])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(matrix)], "vec_id long, vector array<double>")
+    found = neighbours.nearest(table, table.where("vec_id % 30 = 0"), k=10, shard_size=400, entries=32, beam=48).collect()
+    near = {(r.query_id, r.vec_id) for r in found}
+    true = {(q, k) for q in range(0, 3000, 30) for k in [x for x in np.argsort(-matrix @ matrix[q]).tolist() if x != q][:10]}
+    assert len(found) == 1000 and len(near & true) >= 0.9 * len(true)
+
+
 def test_groups_of_near_duplicates_equal_brute_force(spark):
     """Fingerprints by their definition and components by comparing all pairs; near copies change one word of many."""
     draw = random.Random(9)

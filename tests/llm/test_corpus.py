@@ -266,7 +266,7 @@ def test_neighbours_of_repeated_ids(spark):
         assert [r.rank for r in near] == [1, 2, 3, 4, 5] and len({r.vec_id for r in near} - {query}) == 5
 
 
-def test_queries_visit_the_cells_that_hold_their_neighbours(spark):
+def test_neighbours_found_by_following_the_graph(spark):
     """The graph decides: shards are larger than the entry nodes and the beam."""
     draw = np.random.default_rng(5)
     middles = draw.normal(size=(12, 16)) * 3

@@ -25,12 +25,20 @@ from haulage.workspace import materialize, new_database, remove_own_path, scratc
 BREAKS = r"[.,;:!?\x0A-\x0D]"
 #: Slices in which the phrases of one language are ranked before their best ones meet.
 SLICES = 64
+#: Bits that tell frequent phrases from others: so many for each phrase, but no more than this in all.
+BITS_EACH, MOST_BITS = 16, 1 << 29
+#: Parquet keeps places, which rise by small steps, as differences.  The tables take half the room.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary#at": "false", "parquet.enable.dictionary#next": "false"}
 
 
 @contextmanager
 def _joins_of_sorted_buckets(spark: SparkSession) -> Iterator[None]:
-    """Let Spark join tables bucketed by text on text and place without a shuffle, and trust their order."""
-    settings = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+    """Let Spark join tables bucketed by text on text and place without a shuffle, and trust their order.
+
+    Each table is written once, so the shuffle files behind it go as soon as it is there.
+    """
+    settings = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+                "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():
@@ -60,27 +68,41 @@ def _store(occurrences: DataFrame, table: str, folder: str, *orders: str) -> lis
     spark = occurrences.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in occurrences.schema)
+    options = ", ".join(f"'{key}' '{value}'" for key, value in COMPACT.items())
     for order in orders:
-        spark.sql(f"CREATE TABLE {table}_{order} ({columns}) USING parquet CLUSTERED BY (doc) SORTED BY (doc, {order}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+        spark.sql(f"CREATE TABLE {table}_{order} ({columns}) USING parquet OPTIONS ({options}) CLUSTERED BY (doc) SORTED BY (doc, {order}) INTO {buckets} BUCKETS LOCATION '{folder}'")
     occurrences.write.insertInto(f"{table}_{orders[0]}")
     return [spark.table(f"{table}_{order}") for order in orders]
 
 
-def _with_frequent(occurrences: DataFrame, frequent: DataFrame, parts: list[str], broadcast_rows: int) -> tuple[DataFrame, bool]:
-    """Occurrences whose hash of ``parts`` is among the ``_key`` of ``frequent``, and whether they stayed in their buckets."""
-    small = frequent.count() <= broadcast_rows
-    kept = occurrences.withColumn("_key", F.xxhash64(*parts)).join(F.broadcast(frequent) if small else frequent.hint("merge"), "_key", "left_semi")
-    return kept.drop("_key"), small
+def _with_frequent(occurrences: DataFrame, frequent: DataFrame, parts: list[str], broadcast_rows: int) -> DataFrame:
+    """Occurrences whose hash of ``parts`` is among the ``_key`` of ``frequent``; they stay in their buckets.
+
+    If there are more than ``broadcast_rows`` keys, each only sets a bit.  A few
+    occurrences of other phrases then stay too, because they share a bit.
+    """
+    keyed, count = occurrences.withColumn("_key", F.xxhash64(*parts)), frequent.count()
+    if count <= broadcast_rows:
+        return keyed.join(F.broadcast(frequent), "_key", "left_semi").drop("_key")
+    bits = min(MOST_BITS, 1 << max(15, (BITS_EACH * count - 1).bit_length()))
+    # A bitmap holds 2^15 bits; as 512 numbers it can be looked up without a search.
+    block = F.shiftright(F.col("_key").bitwiseAND(bits - 1), 15)
+    bitmaps = (frequent.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(F.col("_key").bitwiseAND(32767)).alias("bitmap"))
+               .select("_block", F.expr("transform(sequence(0, 511), i -> cast(conv(hex(substring(bitmap, 8 * i + 1, 8)), 16, -10) as bigint))").alias("_bits")))
+    # The first of a number's bytes is its highest.
+    is_set = F.expr("getbit(_bits[cast(shiftright(_key & 32767, 6) as int)], cast((_key ^ 56) & 63 as int)) = 1")
+    return keyed.withColumn("_at", block).join(F.broadcast(bitmaps), (F.col("_at") == F.col("_block")) & is_set, "left_semi").drop("_key", "_at")
 
 
 def frequent_phrases(docs: DataFrame, *, longest: int = 3, least: int = 10, lang: str = "lang", text: str = "text",
                      broadcast_rows: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words found at least ``least`` times, and the number of words of each language.
 
-    Returns ``(lang, phrase, size, found)`` and ``(lang, n)``.  Up to
-    ``broadcast_rows`` frequent phrases, 8 bytes each, are sent to all machines
-    to pick their occurrences; more are joined by a shuffle.  Phrases are picked
-    by hash and then counted exactly, so a hash that two of them share does no harm.
+    Returns ``(lang, phrase, size, found)`` and ``(lang, n)``.  The hashes of up
+    to ``broadcast_rows`` frequent phrases are sent to all machines to pick their
+    occurrences; of more phrases only bitmaps are sent, 64 MB at most, so the
+    occurrences never move.  Phrases are picked by hash and then counted exactly,
+    so a hash or a bit that two of them share does no harm.
     """
     spark, counted = docs.sparkSession, []
     database, folder = new_database(spark, "phrases"), scratch_path(spark, "phrases")
@@ -95,15 +117,14 @@ def frequent_phrases(docs: DataFrame, *, longest: int = 3, least: int = 10, lang
     with _joins_of_sorted_buckets(spark):
         found, after = _store(words, f"{database}.words", f"{folder}/words", "next", "at")
         totals = materialize(found.groupBy("lang").agg(F.count("*").alias("n")), "totals")
-        kept, _ = _with_frequent(found.drop("at"), count(found, 1).select(F.xxhash64("lang", "phrase").alias("_key")), parts[:2], broadcast_rows)
+        kept = _with_frequent(found.drop("at"), count(found, 1).select(F.xxhash64("lang", "phrase").alias("_key")), parts[:2], broadcast_rows)
         following = after.select("doc", F.col("at").alias("next"), F.col("phrase").alias("word")).hint("merge")
         for size in range(2, longest + 1):
             longer = kept.join(following, ["doc", "next"])
             joined = lambda df: df.select("doc", (F.col("next") + 1).alias("next"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"))
             if size < longest:
                 often = longer.groupBy(F.xxhash64(*parts).alias("_key")).agg(F.count("*").alias("found")).where(F.col("found") >= least)
-                kept, in_place = _with_frequent(longer, materialize(often.select("_key"), "keys"), parts, broadcast_rows)
-                kept = joined(kept if in_place else kept.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc"))
+                kept = joined(_with_frequent(longer, materialize(often.select("_key"), "keys"), parts, broadcast_rows))
                 kept, = _store(kept, f"{database}.size_{size}", f"{folder}/size_{size}", "next")
                 count(kept, size)
             else:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from haulage.llm.collocations import _weakest_cuts, mine_collocations
+from haulage.llm.collocations import _weakest_cuts, _with_frequent, mine_collocations
 
 
 def mined(rows, longest, least, top):
@@ -47,3 +47,12 @@ def test_scores_are_exact_beyond_64_bits(spark):
     counts = [("en", "a", 1, big), ("en", "b", 1, big + 10), ("en", "a b", 2, big - 7)]
     row = _weakest_cuts(spark.createDataFrame(counts, "lang string, phrase string, size int, found long")).first()
     assert row.score == 10**6 * (big - 7) ** 2 // (big * (big + 10))
+
+
+def test_many_frequent_phrases_are_picked_where_they_lie(spark):
+    occurrences = spark.range(20_000).selectExpr("cast(id % 5000 as string) as phrase")
+    frequent = spark.range(0, 5000, 2).selectExpr("xxhash64(cast(id as string)) as _key")
+    kept = _with_frequent(occurrences, frequent, ["phrase"], broadcast_rows=1)
+    found = Counter(int(r.phrase) % 2 for r in kept.collect())
+    assert found[0] == 10_000 and found[1] < 1000
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
